@@ -23,7 +23,7 @@ LOAD_TS = "2026-01-01T00:00:00Z"
 LOAD_TS2 = "2026-01-02T00:00:00Z"
 EXPORTS = {"first": FIRST_EXPORT, "second": LATER_EXPORT}
 
-_built: dict[tuple, dict[str, DataFrame]] = {}
+_built: dict[tuple, list[str]] = {}
 
 
 class WarehouseBuild:
@@ -56,11 +56,16 @@ class WarehouseBuild:
         return {f"bronze_{which}": bronze, f"quarantine_{which}": quarantine,
                 f"clean_{which}": clean, f"silver_{which}": silver}
 
+    def _tables(self, stage: str, key: tuple) -> dict[str, DataFrame]:
+        """Fresh reads of the tables a stage wrote, so a later rewrite is always seen."""
+        wh = self.warehouse(stage)
+        return {name: wh.read(name) for name in _built[key]}
+
     def layers(self, which: str) -> dict[str, DataFrame]:
         key = self._memo(f"layers-{which}")
         if key not in _built:
-            _built[key] = self.write_layers(self.warehouse("layers"), which)
-        return _built[key]
+            _built[key] = list(self.write_layers(self.warehouse("layers"), which))
+        return self._tables("layers", key)
 
     def clean(self, which: str) -> DataFrame:
         return self.layers(which)[f"clean_{which}"]
@@ -72,8 +77,8 @@ class WarehouseBuild:
     def initial_star(self) -> dict[str, DataFrame]:
         key = self._memo("initial")
         if key not in _built:
-            _built[key] = star.initial_load(self.warehouse("initial"), self.silver("first"), self.load_ts)
-        return _built[key]
+            _built[key] = list(star.initial_load(self.warehouse("initial"), self.silver("first"), self.load_ts))
+        return self._tables("initial", key)
 
     def merged_star(self) -> dict[str, DataFrame]:
         key = self._memo("merged")
@@ -81,8 +86,8 @@ class WarehouseBuild:
             wh = self.warehouse("merged")
             wh.clear_log()
             star.initial_load(wh, self.silver("first"), self.load_ts)
-            _built[key] = star.incremental_load(wh, self.silver("second"), self.load_ts2, batch_id="second")
-        return _built[key]
+            _built[key] = list(star.incremental_load(wh, self.silver("second"), self.load_ts2, batch_id="second"))
+        return self._tables("merged", key)
 
     def gold(self) -> dict[str, DataFrame]:
         key = self._memo("gold")
@@ -90,8 +95,8 @@ class WarehouseBuild:
             tables = self.merged_star()
             wh = self.warehouse("merged")
             star.publish_gold(wh, tables)
-            _built[key] = {name: wh.read(name) for name in star.GOLD_ORDER}
-        return _built[key]
+            _built[key] = list(star.GOLD_ORDER)
+        return self._tables("merged", key)
 
 
 def forget_builds() -> None:
