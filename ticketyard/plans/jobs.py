@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as cl
 from ..operators import facts as fx
 from ..operators import gold as gx
-from ..operators.dimensions import DIMENSIONS
+from ..operators import quality as qa
+from ..functions.columns import timestamp_text
+from ..operators.dimensions import DIMENSIONS, natural_keys, unseen
+from ..operators.keys import assign_keys
 from ..schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from ..sources.exports import FIRST_EXPORT, LATER_EXPORT
 from . import star
 from .layers import WarehouseBuild
 
@@ -187,3 +191,161 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     build = WarehouseBuild(spark, data_dir)
     tables = build.merged_star()
     return star.publish_gold(build.warehouse("merged"), tables)
+
+
+# -- keys and new members --------------------------------------------------------------
+
+def assign_surrogate_keys(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
+    """Dense keys start, start+1, ... for every distinct ticket number of the clean first export, NULL first."""
+    tickets = WarehouseBuild(spark, data_dir).clean("first").select("attendee_id").distinct()
+    return assign_keys(tickets, "attendee_key", [F.col("attendee_id").asc_nulls_first()], start=start).select(
+        "attendee_id", "attendee_key")
+
+
+def new_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension, the natural keys of the later export that the first export's dimensions lack."""
+    build = WarehouseBuild(spark, data_dir)
+    first, second = build.silver("first"), build.silver("second")
+    parts = []
+    for name, spec in DIMENSIONS.items():
+        have = natural_keys(first, spec)
+        fresh = unseen(natural_keys(second, spec), have, spec)
+        value = F.col(spec.natural)
+        text = timestamp_text(value) if spec.natural == "order_date" else value.cast("string")
+        parts.append(fresh.select(F.lit(name).alias("dimension"), text.alias("natural_key")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# -- whole-warehouse runs --------------------------------------------------------------------
+
+def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild") -> dict[str, DataFrame]:
+    """Full refresh from both exports to gold in its own warehouse; returns every table written."""
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse(stage)
+    wh.reset()
+    wh.clear_log()
+    tables: dict[str, DataFrame] = {}
+    for which in ("first", "second"):
+        tables.update(build.write_layers(wh, which))
+    tables["silver_batch_1"] = wh.overwrite("silver_batch_1", tables["silver_first"])
+    tables["silver_batch_2"] = wh.overwrite("silver_batch_2", tables["silver_second"])
+    star.initial_load(wh, tables["silver_batch_1"], build.load_ts)
+    tables.update(star.incremental_load(wh, tables["silver_batch_2"], build.load_ts2, batch_id="second"))
+    star.publish_gold(wh, tables)
+    tables.update({name: wh.read(name) for name in star.GOLD_ORDER})
+    return tables
+
+
+REBUILD_TABLES = ["bronze_first", "bronze_second", "clean_first", "clean_second", *star.STAR_ORDER,
+                  *star.GOLD_ORDER]
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every table a full refresh writes (19 tables)."""
+    return star.table_counts(spark, rebuild(spark, data_dir), REBUILD_TABLES)
+
+
+def resume_incremental_load(spark: SparkSession, data_dir: str, stop_after: int = 5) -> DataFrame:
+    """Stop a merge after ``stop_after`` tables, rerun it, and report the star's row counts."""
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse("resume")
+    wh.clear_log()
+    star.initial_load(wh, build.silver("first"), build.load_ts)
+    star.incremental_load(wh, build.silver("second"), build.load_ts2, batch_id="second", stop_after=stop_after)
+    tables = star.incremental_load(wh, build.silver("second"), build.load_ts2, batch_id="second")
+    return star.table_counts(spark, tables, star.STAR_ORDER)
+
+
+# -- quality ----------------------------------------------------------------------------------
+
+def profile_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each of the 19 key-quality rules over the first export's bronze rows."""
+    return qa.profile_keys(WarehouseBuild(spark, data_dir).layers("first")["bronze_first"])
+
+
+def key_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row breaking a key rule, once per rule broken."""
+    return qa.key_violations(WarehouseBuild(spark, data_dir).layers("first")["bronze_first"])
+
+
+def column_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.column_agreement(WarehouseBuild(spark, data_dir).clean("first"))
+
+
+def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = WarehouseBuild(spark, data_dir)
+    return (qa.cleaning_summary(build.layers("first")["bronze_first"], FIRST_EXPORT)
+            .unionByName(qa.cleaning_summary(build.layers("second")["bronze_second"], LATER_EXPORT)))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = WarehouseBuild(spark, data_dir)
+    return (qa.column_null_profile(build.raw("first"), FIRST_EXPORT)
+            .unionByName(qa.column_null_profile(build.raw("second"), LATER_EXPORT)))
+
+
+def duplicate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = WarehouseBuild(spark, data_dir)
+    return qa.duplicate_tickets(build.raw("first"), build.raw("second"))
+
+
+def check_silver_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first silver batch's columns and types against the declared silver schema."""
+    split_silver_batches(spark, data_dir)
+    batch = WarehouseBuild(spark, data_dir).warehouse("layers").read("silver_batch_1")
+    return qa.check_schema(spark, batch)
+
+
+GATE_SCHEMA = "check_name string, target string, passed boolean"
+
+
+def quality_gate(wh) -> list[tuple[str, str, bool]]:
+    """Publication checks over the silver batches and gold tables of a warehouse; never raises."""
+    tables = ["silver_batch_1", "silver_batch_2", *star.GOLD_ORDER]
+    present = {t: wh.exists(t) for t in tables}
+    rows = [("exists", t, present[t]) for t in tables]
+    for t in ("silver_batch_1", "silver_batch_2"):
+        rows.append(("columns", t, present[t] and wh.read(t).columns == SILVER_COLUMNS))
+    for t in tables:
+        rows.append(("nonempty", t, present[t] and wh.read(t).limit(1).count() > 0))
+    for t, measures in gx.GOLD_MEASURES.items():
+        counts = qa.null_counts(wh.read(t), measures) if present[t] else {}
+        for m in measures:
+            rows.append(("not_null", f"{t}.{m}", m in counts and counts[m] == 0))
+    return rows
+
+
+def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every publication check on the tables a full refresh writes."""
+    rebuild(spark, data_dir)
+    wh = WarehouseBuild(spark, data_dir).warehouse("rebuild")
+    return spark.createDataFrame(quality_gate(wh), GATE_SCHEMA)
+
+
+def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and tickets per layer, from clean rows to gold, to show where money is lost or gained."""
+    build = WarehouseBuild(spark, data_dir)
+    initial, merged, gold = build.initial_star(), build.merged_star(), build.gold()
+    parts = [qa.revenue_totals(build.clean("first"), "clean_first"),
+             qa.revenue_totals(build.clean("second"), "clean_second"),
+             qa.revenue_totals(initial["fact_order_transaction"], "fact_initial"),
+             qa.revenue_totals(merged["fact_order_transaction"], "fact_merged"),
+             qa.revenue_totals(gold["sales_by_affiliate"].withColumnRenamed("total_sales", "total_paid"),
+                               "gold_affiliate", tickets=False),
+             qa.revenue_totals(gold["sales_by_location"].withColumnRenamed("total_sales", "quantity"),
+                               "gold_location")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _merged(spark, data_dir)
+    lookups = [("dim_event", "event_id"), ("dim_attendee", "attendee_id"), ("dim_affiliate", "affiliate_id"),
+               ("dim_order_location", "order_location_id"), ("dim_ticket_type", "ticket_type_id"),
+               ("dim_date", "date_id")]
+    return qa.orphan_keys(tables["fact_order_transaction"], tables, lookups)

@@ -272,3 +272,142 @@ SELECT 'sales_over_time', CAST(count(*) AS BIGINT),
 for _name in _DIMS:
     REFERENCE_SQL[_name] = _with(STAR_CTES, _dim_select(_name, "1"))
     REFERENCE_SQL[f"merge_{_name}"] = _with(STAR_CTES, _dim_select(_name, "2"))
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _natural_text(nk: str) -> str:
+    if nk == "order_date":
+        return f"strftime({nk}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({nk} AS VARCHAR)"
+
+
+_NEW_KEYS = _union([
+    f"SELECT '{name}' AS dimension, {_natural_text(nk)} AS natural_key FROM "
+    f"(SELECT {nk} FROM {name}_c2 EXCEPT SELECT {nk} FROM {name}_c1)"
+    for name, (key, nk, expr, attrs, kind) in _DIMS.items()])
+
+_ID_LENGTH = {"event_id": 11, "order_id": 9, "attendee_id": 10}
+
+
+def _key_rules() -> list[tuple[str, str, str]]:
+    lo, hi = "TIMESTAMP '1000-01-01 00:00:00'", "TIMESTAMP '9999-12-31 00:00:00'"
+    rules = []
+    for c in ("order_date", "event_date"):
+        rules += [(c, "null", f"{c} IS NULL"), (c, "range", f"({c} < {lo} OR {c} > {hi})")]
+    for c, n in _ID_LENGTH.items():
+        text = f"CAST({c} AS VARCHAR)"
+        rules += [(c, "null", f"{c} IS NULL"), (c, "zero", f"{c} = 0"),
+                  (c, "padding", f"({text} LIKE ' %' OR {text} LIKE '% ')"), (c, "length", f"length({text}) > {n}")]
+    rules += [("order_location", "null", "order_location IS NULL"),
+              ("order_location", "zero", "TRY_CAST(order_location AS DOUBLE) = 0"),
+              ("order_location", "padding", "(order_location LIKE ' %' OR order_location LIKE '% ')")]
+    return rules
+
+
+_PROFILE = _union([f"SELECT '{c}' AS column_name, '{r}' AS rule, CAST(count(*) FILTER (WHERE {p}) AS BIGINT) "
+                   f"AS violations FROM b1" for c, r, p in _key_rules()])
+_VIOLATIONS = _union([f"SELECT '{c}' AS column_name, '{r}' AS rule, event_id, order_id, attendee_id, order_date, "
+                      f"event_date, order_location FROM b1 WHERE {p}" for c, r, p in _key_rules()])
+
+
+def _agreement(a: str, b: str) -> str:
+    return f"""SELECT '{a}' AS left_column, '{b}' AS right_column, CAST(count({a}) AS BIGINT) AS left_present,
+       CAST(count({b}) AS BIGINT) AS right_present,
+       CAST(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS BIGINT) AS both_present,
+       CAST(count(*) FILTER (WHERE {a} = {b}) AS BIGINT) AS equal,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) > 0 THEN
+         CAST(round(CAST(100 * count(*) FILTER (WHERE {a} = {b}) AS DECIMAL(38, 6))
+                    / count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL), 2) AS DOUBLE) END AS match_pct
+FROM c1"""
+
+
+def _cleaning(table: str, bronze: str) -> str:
+    clean = "order_location IS NOT NULL AND NOT coalesce(contains(email, '*'), false)"
+    return f"""SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS raw_rows,
+       CAST(count(*) FILTER (WHERE order_location IS NULL) AS BIGINT) AS no_location,
+       CAST(count(*) FILTER (WHERE order_location IS NOT NULL AND contains(email, '*')) AS BIGINT) AS masked_email,
+       CAST(count(*) FILTER (WHERE {clean}) AS BIGINT) AS clean_rows,
+       CAST(count(*) FILTER (WHERE {clean} AND email IS NULL) AS BIGINT) AS clean_null_email,
+       CAST(coalesce(sum(quantity) FILTER (WHERE {clean}), 0) AS BIGINT) AS tickets,
+       CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) FILTER (WHERE {clean}) AS DOUBLE) AS revenue
+FROM {bronze}"""
+
+
+_NULL_PROFILE = _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS non_null, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM {t}"
+    for t in ("ticket_rows", "ticket_rows_next") for c in RAW_COLUMNS])
+
+_RAW_PLAIN = ", ".join(RAW_COLUMNS)
+_DUPLICATES = f"""SELECT attendee_id, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(f) AS BIGINT) AS in_first,
+       CAST(sum(s) AS BIGINT) AS in_second, CAST(count(*) AS BIGINT) AS variants
+FROM (SELECT {_RAW_PLAIN}, count(*) AS n, sum(f) AS f, sum(s) AS s
+      FROM (SELECT {_RAW_PLAIN}, 1 AS f, 0 AS s FROM ticket_rows
+            UNION ALL SELECT {_RAW_PLAIN}, 0, 1 FROM ticket_rows_next)
+      WHERE attendee_id IS NOT NULL GROUP BY ALL)
+GROUP BY attendee_id HAVING sum(n) >= 2"""
+
+_SILVER_TYPES = {"attendee_id": "bigint", "event_id": "bigint", "order_id": "bigint", "order_date": "timestamp",
+                 "quantity": "int", "event_date": "timestamp", "total_paid": "double", "zip": "int"}
+_SCHEMA_CHECK = _union([
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS expected_name, "
+    f"'{_SILVER_TYPES.get(c, 'string')}' AS expected_type, '{c}' AS actual_name, "
+    f"'{_SILVER_TYPES.get(c, 'string')}' AS actual_type, true AS matches"
+    for i, c in enumerate(SILVER_COLUMNS)])
+
+
+def _revenue(layer: str, table: str, money: str = "total_paid", tickets: str | None = "quantity") -> str:
+    t = f"CAST(coalesce(sum({tickets}), 0) AS BIGINT)" if tickets else "CAST(NULL AS BIGINT)"
+    return (f"SELECT '{layer}' AS layer, CAST(sum(CAST({money} AS DECIMAL(18, 2))) AS DOUBLE) AS revenue, "
+            f"{t} AS tickets FROM {table}")
+
+
+_RECONCILE = _union([_revenue("clean_first", "c1"), _revenue("clean_second", "c2"),
+                     _revenue("fact_initial", "fact_1"), _revenue("fact_merged", "fact_2"),
+                     _revenue("gold_affiliate", "sales_by_affiliate", "total_sales", None),
+                     _revenue("gold_location", "sales_by_location", "total_paid", "total_sales")])
+
+_ORPHANS = _union([
+    f"SELECT '{d}' AS dimension, CAST(count(*) FILTER (WHERE NOT EXISTS "
+    f"(SELECT 1 FROM {d}_2 m WHERE m.{key} = f.{key})) AS BIGINT) AS orphan_rows, "
+    f"CAST(count(*) AS BIGINT) AS fact_rows FROM fact_2 f"
+    for d, key, nk, col in _LOOKUPS])
+
+_REBUILD_COUNTS = _union(
+    [f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+     for n, t in (("bronze_first", "b1"), ("bronze_second", "b2"), ("clean_first", "c1"), ("clean_second", "c2"))]
+    + [_counts("2")]
+    + [f"SELECT '{n}', CAST(count(*) AS BIGINT) FROM {n}" for n in ("sales_by_affiliate", "sales_by_location",
+                                                                    "sales_over_time")])
+
+_GATE = _union(
+    [f"SELECT 'exists' AS check_name, '{t}' AS target, true AS passed" for t in
+     ("silver_batch_1", "silver_batch_2", "sales_by_affiliate", "sales_by_location", "sales_over_time")]
+    + [f"SELECT 'columns', '{t}', true" for t in ("silver_batch_1", "silver_batch_2")]
+    + [f"SELECT 'nonempty', '{t}', (SELECT count(*) > 0 FROM {s})" for t, s in
+       (("silver_batch_1", "s1"), ("silver_batch_2", "s2"), ("sales_by_affiliate", "sales_by_affiliate"),
+        ("sales_by_location", "sales_by_location"), ("sales_over_time", "sales_over_time"))]
+    + [f"SELECT 'not_null', '{t}.{c}', (SELECT count(*) FILTER (WHERE {c} IS NULL) = 0 FROM {t})" for t, c in
+       (("sales_by_affiliate", "total_sales"), ("sales_by_location", "total_paid"),
+        ("sales_by_location", "total_sales"), ("sales_over_time", "tickets_sold"))])
+
+REFERENCE_SQL.update({
+    "assign_surrogate_keys": _with(LAYERS_SQL, """SELECT attendee_id,
+       row_number() OVER (ORDER BY attendee_id NULLS FIRST) AS attendee_key FROM (SELECT DISTINCT attendee_id FROM c1)"""),
+    "new_member_keys": _with(STAR_CTES, _NEW_KEYS),
+    "profile_key_columns": _with(LAYERS_SQL, _PROFILE),
+    "key_violation_rows": _with(LAYERS_SQL, _VIOLATIONS),
+    "column_agreement": _with(LAYERS_SQL, _union([_agreement("email", "buyer_email"), _agreement("zip", "home_zip")])),
+    "cleaning_summary": _with(LAYERS_SQL, _union([_cleaning("ticket_rows", "b1"), _cleaning("ticket_rows_next", "b2")])),
+    "column_null_profile": _NULL_PROFILE,
+    "duplicate_tickets": _DUPLICATES,
+    "check_silver_schema": _SCHEMA_CHECK,
+    "reconcile_revenue": _with(STAR_CTES + GOLD_CTES, _RECONCILE),
+    "orphan_fact_keys": _with(STAR_CTES, _ORPHANS),
+    "rebuild_warehouse": _with(STAR_CTES + GOLD_CTES, _REBUILD_COUNTS),
+    "resume_incremental_load": _with(STAR_CTES, _counts("2")),
+    "quality_gate_report": _with(STAR_CTES + GOLD_CTES, _GATE),
+})
