@@ -14,6 +14,7 @@ from ..operators import cleaning as cl
 from ..operators import facts as fx
 from ..operators import gold as gx
 from ..operators import quality as qa
+from ..operators import reports as rp
 from ..functions.columns import timestamp_text
 from ..operators.dimensions import DIMENSIONS, natural_keys, unseen
 from ..operators.keys import assign_keys
@@ -349,3 +350,74 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                ("dim_order_location", "order_location_id"), ("dim_ticket_type", "ticket_type_id"),
                ("dim_date", "date_id")]
     return qa.orphan_keys(tables["fact_order_transaction"], tables, lookups)
+
+
+# -- sales reports -------------------------------------------------------------------------
+
+def _facts(spark, data_dir) -> DataFrame:
+    """The merged transaction fact through natural keys, with event dates."""
+    tables = _merged(spark, data_dir)
+    return rp.fact_with_event_dates(fx.show_transaction_fact(tables["fact_order_transaction"], tables),
+                                    tables["dim_event"])
+
+
+def _both_clean(spark, data_dir) -> DataFrame:
+    build = WarehouseBuild(spark, data_dir)
+    return build.clean("first").unionByName(build.clean("second"))
+
+
+def revenue_by_event_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.revenue_by_event_night(_facts(spark, data_dir))
+
+
+def tickets_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.tickets_by_ticket_type(_facts(spark, data_dir))
+
+
+def monthly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.monthly_sales_totals(_facts(spark, data_dir))
+
+
+def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.weekly_sales_totals(_facts(spark, data_dir))
+
+
+def weekend_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.weekend_weekday_sales(_facts(spark, data_dir))
+
+
+def discount_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.discount_code_usage(_facts(spark, data_dir))
+
+
+def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.order_summary(_facts(spark, data_dir))
+
+
+def purchase_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.purchase_lead_time(_facts(spark, data_dir))
+
+
+def running_tickets_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.running_tickets_by_event(_facts(spark, data_dir))
+
+
+def top_ticket_types_per_event(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return rp.top_ticket_types_per_event(_facts(spark, data_dir), k)
+
+
+def survey_interest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.survey_interest_counts(_both_clean(spark, data_dir))
+
+
+def survey_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.survey_channel_counts(_both_clean(spark, data_dir))
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.repeat_buyers(_both_clean(spark, data_dir))
+
+
+def restated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = WarehouseBuild(spark, data_dir)
+    return rp.restated_tickets(build.clean("first"), build.clean("second"))

@@ -411,3 +411,77 @@ REFERENCE_SQL.update({
     "resume_incremental_load": _with(STAR_CTES, _counts("2")),
     "quality_gate_report": _with(STAR_CTES + GOLD_CTES, _GATE),
 })
+
+
+_FACT_VIEW = f""",
+fact_view AS (
+  SELECT v.*, e.event_date FROM ({_show_fact('fact_2', '2')}) v
+  LEFT JOIN dim_event_2 e ON v.event_number IS NOT DISTINCT FROM e.event_number),
+both_clean AS (SELECT * FROM c1 UNION ALL SELECT * FROM c2)"""
+
+_BOTH = ",\nboth_clean AS (SELECT * FROM c1 UNION ALL SELECT * FROM c2)"
+_TICKETS = "CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets"
+_REVENUE = "CAST(round(sum(CAST(total_paid AS DECIMAL(18, 2))), 2) AS DOUBLE) AS revenue"
+_RAW_COLS = ", ".join(RAW_COLUMNS)
+
+REFERENCE_SQL.update({
+    "revenue_by_event_night": _with(STAR_CTES + _FACT_VIEW, f"""SELECT event_number, event_date, {_TICKETS}, {_REVENUE},
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(DISTINCT attendee_number) AS BIGINT) AS attendees
+FROM fact_view GROUP BY event_number, event_date"""),
+    "tickets_by_ticket_type": _with(STAR_CTES + _FACT_VIEW, f"""SELECT ticket_type, tickets, CAST(rev AS DOUBLE) AS revenue,
+       CASE WHEN tickets <> 0 THEN CAST(round(CAST(rev AS DECIMAL(38, 10)) / tickets, 2) AS DOUBLE) END AS avg_price
+FROM (SELECT ticket_type, {_TICKETS}, round(sum(CAST(total_paid AS DECIMAL(18, 2))), 2) AS rev
+      FROM fact_view GROUP BY ticket_type)"""),
+    "monthly_sales_totals": _with(STAR_CTES + _FACT_VIEW, f"""SELECT CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS fact_rows, {_TICKETS}, {_REVENUE}
+FROM fact_view GROUP BY ALL"""),
+    "weekly_sales_totals": _with(STAR_CTES + _FACT_VIEW, f"""SELECT CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month, CAST((day(order_date) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
+       CAST(count(*) AS BIGINT) AS fact_rows, {_TICKETS}, {_REVENUE}
+FROM fact_view GROUP BY ALL"""),
+    "weekend_weekday_sales": _with(STAR_CTES + _FACT_VIEW, f"""SELECT isodow(order_date) IN (6, 7) AS is_weekend,
+       CAST(count(*) AS BIGINT) AS fact_rows, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {_TICKETS}, {_REVENUE}
+FROM fact_view GROUP BY ALL"""),
+    "discount_code_usage": _with(STAR_CTES + _FACT_VIEW, f"""SELECT discount, CAST(count(*) AS BIGINT) AS fact_rows,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {_TICKETS}, {_REVENUE}
+FROM fact_view WHERE discount <> 'No Discount' GROUP BY discount"""),
+    "order_summary": _with(STAR_CTES + _FACT_VIEW, f"""SELECT order_id, CAST(count(*) AS BIGINT) AS fact_rows, {_TICKETS},
+       {_REVENUE}, CAST(count(DISTINCT event_number) AS BIGINT) AS events, min(order_date) AS order_date
+FROM fact_view WHERE order_id IS NOT NULL GROUP BY order_id"""),
+    "purchase_lead_time": _with(STAR_CTES + _FACT_VIEW, """SELECT event_number,
+       CAST(floor((epoch(event_date) - epoch(order_date)) / 86400) AS INTEGER) AS lead_days,
+       CAST(count(*) AS BIGINT) AS fact_rows, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets
+FROM fact_view WHERE order_date IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL"""),
+    "running_tickets_by_event": _with(STAR_CTES + _FACT_VIEW, f"""SELECT event_number, order_date, tickets,
+       CAST(sum(tickets) OVER (PARTITION BY event_number ORDER BY order_date) AS BIGINT) AS cumulative
+FROM (SELECT event_number, order_date, {_TICKETS} FROM fact_view WHERE order_date IS NOT NULL GROUP BY ALL)"""),
+    "top_ticket_types_per_event": _with(STAR_CTES + _FACT_VIEW, f"""SELECT event_number, rank, ticket_type, tickets FROM (
+  SELECT event_number, ticket_type, tickets, CAST(row_number() OVER (PARTITION BY event_number
+         ORDER BY tickets DESC, ticket_type NULLS FIRST) AS INTEGER) AS rank
+  FROM (SELECT event_number, ticket_type, {_TICKETS} FROM fact_view GROUP BY ALL)) WHERE rank <= 3"""),
+    "survey_interest_counts": _with(LAYERS_SQL + _BOTH,
+        """SELECT choice, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT DISTINCT rid, order_id, trim(c) AS choice
+      FROM (SELECT row_number() OVER () AS rid, order_id, unnest(string_split(survey_excited_for, '|')) AS c
+            FROM both_clean)
+      WHERE trim(c) <> '')
+GROUP BY choice"""),
+    "survey_channel_counts": _with(LAYERS_SQL + _BOTH,
+        """SELECT survey_heard_from, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE survey_attended_last_year = 'Yes') AS BIGINT) AS yes_last_year,
+       CAST(count(survey_attended_last_year) AS BIGINT) AS answered_last_year
+FROM both_clean GROUP BY survey_heard_from"""),
+    "repeat_buyers": _with(LAYERS_SQL + _BOTH,
+        f"""SELECT lower(trim(buyer_email)) AS buyer, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS events, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets
+FROM (SELECT DISTINCT {_RAW_COLS} FROM both_clean) GROUP BY 1 HAVING count(DISTINCT order_id) >= 2"""),
+    "restated_tickets": _with(LAYERS_SQL, f"""SELECT attendee_id,
+       CAST(count(*) FILTER (WHERE a) AS BIGINT) AS first_rows, CAST(count(*) FILTER (WHERE b) AS BIGINT) AS second_rows,
+       CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) FILTER (WHERE a) AS DOUBLE) AS first_paid,
+       CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) FILTER (WHERE b) AS DOUBLE) AS second_paid
+FROM (SELECT {_RAW_COLS}, bool_or(src = 1) AS a, bool_or(src = 2) AS b
+      FROM (SELECT {_RAW_COLS}, 1 AS src FROM c1 UNION ALL SELECT {_RAW_COLS}, 2 FROM c2)
+      WHERE attendee_id IS NOT NULL GROUP BY ALL)
+GROUP BY attendee_id
+HAVING count(*) FILTER (WHERE a) > 0 AND count(*) FILTER (WHERE b) > 0 AND count(*) FILTER (WHERE b AND NOT a) > 0"""),
+})
