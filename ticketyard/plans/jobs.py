@@ -19,7 +19,8 @@ from ..functions.columns import timestamp_text
 from ..operators.dimensions import DIMENSIONS, natural_keys, unseen
 from ..operators.keys import assign_keys
 from ..schema import BRONZE_COLUMNS, SILVER_COLUMNS
-from ..sources.exports import FIRST_EXPORT, LATER_EXPORT
+from ..sources import csv_export as csvx
+from ..sources.exports import CSV_LINES, FIRST_EXPORT, LATER_EXPORT, read_csv_inferred, table_path
 from . import star
 from .layers import WarehouseBuild
 
@@ -421,3 +422,47 @@ def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     build = WarehouseBuild(spark, data_dir)
     return rp.restated_tickets(build.clean("first"), build.clean("second"))
+
+
+# -- CSV exports -------------------------------------------------------------------------------
+
+def _csv_lines(spark, data_dir) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, CSV_LINES))
+
+
+def read_export_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported CSV lines typed by the declared 32-column schema, bound by position."""
+    WarehouseBuild(spark, data_dir)
+    return csvx.read_export_typed(_csv_lines(spark, data_dir))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest exported CSV files into a typed bronze table, each file once; malformed lines are quarantined."""
+    wh = WarehouseBuild(spark, data_dir).warehouse("ingest")
+    return csvx.ingest_export_files(spark, _csv_lines(spark, data_dir), wh.path("bronze_export"),
+                                    wh.path("export_quarantine"), wh.path("ingested_files"))
+
+
+def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the exported files as CSV text and read them with a header, inferring column types."""
+    wh = WarehouseBuild(spark, data_dir).warehouse("landing")
+    landing = csvx.land_export_files(_csv_lines(spark, data_dir), wh.path("ticket_exports"))
+    return read_csv_inferred(spark, landing)
+
+
+EXPORT_SCHEMA = "table_name string, rows_written bigint, matches boolean"
+
+
+def export_gold_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the gold tables as CSV folders with headers and check that each reads back unchanged."""
+    build = WarehouseBuild(spark, data_dir)
+    gold = build.gold()
+    out_dir = (out_dir or build.warehouse("exports").root).rstrip("/")
+    rows = []
+    for name in star.GOLD_ORDER:
+        folder = f"{out_dir}/{name}"
+        csvx.export_csv(gold[name], folder)
+        back = csvx.read_exported_csv(spark, folder, gold[name].schema)
+        same = back.exceptAll(gold[name]).limit(1).count() == 0 and gold[name].exceptAll(back).limit(1).count() == 0
+        rows.append((name, back.count(), same))
+    return spark.createDataFrame(rows, EXPORT_SCHEMA)

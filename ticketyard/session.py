@@ -4,7 +4,7 @@ Calendar attributes and timestamp parsing are defined in UTC, so jobs pin the
 session time zone. Intermediate results that must not be recomputed (keyed
 rows, merge results) are written under the checkpoint folder the cluster names
 in ``spark.checkpoint.dir``; the warehouse tables live under the session's SQL
-warehouse folder unless ``ticketyard.warehouse.dir`` names another one.
+warehouse folder unless ``spark.ticketyard.warehouse.dir`` names another one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "ticketyard.warehouse.dir"
+WAREHOUSE_CONF = "spark.ticketyard.warehouse.dir"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
