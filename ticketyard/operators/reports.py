@@ -150,3 +150,26 @@ def restated_tickets(first_clean: DataFrame, second_clean: DataFrame,
         F.sum(F.when(in_b, F.col("total_paid").cast(MONEY))).cast("double").alias("second_paid"))
     return (per_ticket.filter((F.col("first_rows") > 0) & (F.col("second_rows") > 0) & (F.col("_new") > 0))
                       .select("attendee_id", "first_rows", "second_rows", "first_paid", "second_paid"))
+
+
+def buyer_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each buyer: consecutive order times at most ``gap_minutes`` apart.
+
+    Rows are first reduced to distinct (buyer, order time) moments, so the
+    window that finds session starts runs over at most one row per buyer and
+    second, however many tickets share a moment. Rows then join their session
+    on (buyer, order time), which spreads a busy buyer over many keys.
+    """
+    moments = rows.groupBy("buyer", "order_date").agg(F.count("*").alias("_n"))
+    along = Window.partitionBy("buyer").orderBy("order_date")
+    previous = F.lag("order_date").over(along)
+    gap = F.unix_micros("order_date") - F.unix_micros(previous)
+    starts = moments.withColumn("_start", F.when(previous.isNull() | (gap > gap_minutes * 60 * 1_000_000),
+                                                 F.col("order_date")))
+    marked = starts.withColumn("session_start", F.max("_start").over(
+        along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    located = rows.join(marked.select("buyer", "order_date", "session_start"), ["buyer", "order_date"])
+    return located.groupBy("buyer", "session_start").agg(
+        (F.max("order_date") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count("*").alias("rows"))

@@ -485,3 +485,37 @@ FROM (SELECT {_RAW_COLS}, bool_or(src = 1) AS a, bool_or(src = 2) AS b
 GROUP BY attendee_id
 HAVING count(*) FILTER (WHERE a) > 0 AND count(*) FILTER (WHERE b) > 0 AND count(*) FILTER (WHERE b AND NOT a) > 0"""),
 })
+
+
+_RAW_UTC = ", ".join(f"timezone('UTC', {c}) AS {c}" if c in ("order_date", "event_date") else c for c in RAW_COLUMNS)
+
+_SESSION_CTES = """,
+moments AS (SELECT lower(trim(buyer_email)) AS buyer, order_date, order_id FROM both_clean WHERE order_date IS NOT NULL),
+marks AS (SELECT buyer, order_date,
+                 CASE WHEN lag(order_date) OVER (PARTITION BY buyer ORDER BY order_date) IS NULL
+                        OR order_date - lag(order_date) OVER (PARTITION BY buyer ORDER BY order_date)
+                           > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+          FROM (SELECT DISTINCT buyer, order_date FROM moments)),
+numbered AS (SELECT buyer, order_date,
+                    sum(new_session) OVER (PARTITION BY buyer ORDER BY order_date ROWS UNBOUNDED PRECEDING) AS sid
+             FROM marks)"""
+_SESSIONS = """SELECT m.buyer, min(m.order_date) AS session_start, max(m.order_date) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(DISTINCT m.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS rows
+FROM moments m JOIN numbered n ON m.buyer = n.buyer AND m.order_date = n.order_date
+GROUP BY m.buyer, n.sid"""
+
+REFERENCE_SQL.update({
+    "stream_bronze_ingest": _with(LAYERS_SQL, f"SELECT {', '.join(RAW_COLUMNS)}, order_location FROM b2"),
+    "stream_dedupe_tickets": f"""SELECT DISTINCT * FROM (SELECT {_RAW_UTC} FROM ticket_rows
+UNION ALL SELECT {_RAW_UTC} FROM ticket_rows_next)""",
+    "stream_affiliate_revenue": _with(LAYERS_SQL, """SELECT coalesce(affiliate, 'No Affiliate') AS affiliate,
+       CAST(count(*) AS BIGINT) AS rows, CAST(round(sum(CAST(total_paid AS DECIMAL(18, 2))), 2) AS DOUBLE) AS revenue
+FROM c2 GROUP BY 1"""),
+    "stream_hourly_event_sales": _with(LAYERS_SQL, """SELECT event_id, date_trunc('hour', order_date) AS window_start,
+       date_trunc('hour', order_date) + INTERVAL 1 HOUR AS window_end, CAST(count(*) AS BIGINT) AS rows,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets,
+       CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM c2 WHERE order_date IS NOT NULL GROUP BY ALL"""),
+    "stream_buyer_sessions": _with(LAYERS_SQL + _BOTH + _SESSION_CTES, _SESSIONS),
+    "stream_fact_upsert": REFERENCE_SQL["merge_fact_order_transaction"],
+})

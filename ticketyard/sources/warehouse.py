@@ -10,6 +10,7 @@ finish only the tables it had not reached.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ LOAD_LOG_SCHEMA = T.StructType([
 ])
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme, so 'file:/a', 'file:///a' and '/a' compare equal."""
+    return "/" + re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
+
+
 class Warehouse:
     """The tables of one warehouse, kept as Parquet under ``root``."""
 
@@ -68,8 +74,8 @@ class Warehouse:
 
     # -- writes ------------------------------------------------------------------
     def _reads_itself(self, name: str, df: DataFrame) -> bool:
-        target = self.path(name).split("://")[-1]
-        return any(target in f for f in df.inputFiles())
+        target = _plain(self.path(name)) + "/"
+        return any(_plain(f).startswith(target) for f in df.inputFiles())
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table with ``df`` and return the table as stored."""
