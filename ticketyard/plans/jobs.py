@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import approximate as ax
 from ..operators import cleaning as cl
+from ..operators import identity
 from ..operators import facts as fx
 from ..operators import gold as gx
 from ..operators import quality as qa
@@ -466,3 +468,29 @@ def export_gold_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         same = back.exceptAll(gold[name]).limit(1).count() == 0 and gold[name].exceptAll(back).limit(1).count() == 0
         rows.append((name, back.count(), same))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
+
+
+# -- estimates, samples and links ------------------------------------------------------------
+
+def approx_distinct_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_distinct_attendees(_both_clean(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_price_quantiles(_both_clean(spark, data_dir))
+
+
+def approx_heavy_affiliates(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
+    return ax.heavy_affiliates(_both_clean(spark, data_dir), share)
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return ax.stratified_order_sample(_both_clean(spark, data_dir), fraction, seed)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.price_outliers(_both_clean(spark, data_dir))
+
+
+def buyer_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.identity_links(_both_clean(spark, data_dir))

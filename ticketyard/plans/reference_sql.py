@@ -519,3 +519,23 @@ FROM c2 WHERE order_date IS NOT NULL GROUP BY ALL"""),
     "stream_buyer_sessions": _with(LAYERS_SQL + _BOTH + _SESSION_CTES, _SESSIONS),
     "stream_fact_upsert": REFERENCE_SQL["merge_fact_order_transaction"],
 })
+
+
+_PRICES = """,
+prices AS (SELECT attendee_id, ticket_type, total_paid / quantity AS unit_price FROM both_clean
+           WHERE total_paid IS NOT NULL AND quantity > 0 AND total_paid > 0),
+medians AS (SELECT ticket_type, unit_price AS median FROM (
+              SELECT ticket_type, unit_price,
+                     row_number() OVER (PARTITION BY ticket_type ORDER BY unit_price) AS rn,
+                     count(*) OVER (PARTITION BY ticket_type) AS n FROM prices)
+            WHERE rn = ceil(n / 2.0))"""
+
+REFERENCE_SQL.update({
+    "price_outliers": _with(LAYERS_SQL + _BOTH + _PRICES, """SELECT p.attendee_id, p.ticket_type, p.unit_price, m.median
+FROM prices p JOIN medians m ON p.ticket_type IS NOT DISTINCT FROM m.ticket_type
+WHERE p.unit_price > 2 * m.median OR p.unit_price < 0.5 * m.median"""),
+    "approx_heavy_affiliates": _with(LAYERS_SQL + _BOTH, """SELECT affiliate, share_estimate FROM (
+  SELECT affiliate, n / sum(n) OVER () AS share_estimate
+  FROM (SELECT coalesce(affiliate, 'No Affiliate') AS affiliate, count(*) AS n FROM both_clean GROUP BY 1))
+WHERE share_estimate >= 0.05"""),
+})
