@@ -232,8 +232,8 @@ def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild") -> dict[
     wh.reset()
     wh.clear_log()
     tables: dict[str, DataFrame] = {}
-    for which in ("first", "second"):
-        tables.update(build.write_layers(wh, which))
+    for layers in star.in_parallel({w: (lambda w=w: build.write_layers(wh, w)) for w in ("first", "second")}).values():
+        tables.update(layers)
     tables["silver_batch_1"] = wh.overwrite("silver_batch_1", tables["silver_first"])
     tables["silver_batch_2"] = wh.overwrite("silver_batch_2", tables["silver_second"])
     star.initial_load(wh, tables["silver_batch_1"], build.load_ts)
@@ -366,6 +366,7 @@ def _facts(spark, data_dir) -> DataFrame:
 
 def _both_clean(spark, data_dir) -> DataFrame:
     build = WarehouseBuild(spark, data_dir)
+    build.both_layers()
     return build.clean("first").unionByName(build.clean("second"))
 
 

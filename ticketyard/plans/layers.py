@@ -67,6 +67,11 @@ class WarehouseBuild:
             _built[key] = list(self.write_layers(self.warehouse("layers"), which))
         return self._tables("layers", key)
 
+    def both_layers(self) -> None:
+        """Build the layers of both exports as concurrent jobs."""
+        star.in_parallel({which: (lambda w=which: self.layers(w)) for which in EXPORTS
+                          if self._memo(f"layers-{which}") not in _built})
+
     def clean(self, which: str) -> DataFrame:
         return self.layers(which)[f"clean_{which}"]
 
@@ -85,6 +90,7 @@ class WarehouseBuild:
         if key not in _built:
             wh = self.warehouse("merged")
             wh.clear_log()
+            self.both_layers()
             star.initial_load(wh, self.silver("first"), self.load_ts)
             _built[key] = list(star.incremental_load(wh, self.silver("second"), self.load_ts2, batch_id="second"))
         return self._tables("merged", key)

@@ -1,8 +1,9 @@
 """Loads of the star schema: the initial load, the incremental merge and the gold layer.
 
-Tables are written in a fixed order, each dimension before the facts that
-read it. Every written table is read back from storage before the next table
-uses it, so later plans start from stored rows instead of re-deriving them.
+Dimensions are written before the facts that read them; independent tables
+of one phase load as concurrent Spark jobs. Every written table is read back
+from storage before the next phase uses it, so later plans start from stored
+rows instead of re-deriving them.
 The incremental load records each finished table in the warehouse's load log,
 so a stopped load can be rerun and finishes only what is left.
 """
@@ -10,6 +11,8 @@ so a stopped load can be rerun and finishes only what is left.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +49,30 @@ def _build_one(name: str, batch: DataFrame, tables: dict[str, DataFrame], load_t
     return fx.build_period_fact(batch, tables[spec.dimension.name], spec, load_ts)
 
 
+def in_parallel(work: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table loads as concurrent Spark jobs; their tasks share the cluster."""
+    if len(work) <= 1:
+        return {name: fn() for name, fn in work.items()}
+    with ThreadPoolExecutor(max_workers=min(len(work), 8)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def phases(names: list[str]) -> list[list[str]]:
+    """The tables split into dimensions, then facts, keeping their order."""
+    return [[n for n in names if n in DIMENSIONS], [n for n in names if n in FACTS]]
+
+
 def initial_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime) -> dict[str, DataFrame]:
-    """Build and write every star table from the first batch; one stamp for the whole load."""
+    """Build and write every star table from the first batch; one stamp for the whole load.
+
+    The dimensions are independent of each other and load concurrently; the
+    facts start once every dimension is written.
+    """
     tables: dict[str, DataFrame] = {}
-    for name in STAR_ORDER:
-        tables[name] = wh.overwrite(name, _build_one(name, batch, tables, load_ts))
+    for group in phases(STAR_ORDER):
+        tables.update(in_parallel({
+            name: (lambda n=name: wh.overwrite(n, _build_one(n, batch, tables, load_ts))) for name in group}))
     return tables
 
 
@@ -78,15 +100,17 @@ def incremental_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime
     """
     done = wh.tables_loaded(batch_id)
     tables = read_star(wh)
-    merged = 0
-    for name in STAR_ORDER:
-        if name in done:
-            continue
-        if stop_after is not None and merged >= stop_after:
-            break
-        tables[name] = merge_one(wh, name, batch, tables, load_ts)
-        wh.log_load(name, batch_id, load_ts, tables[name].count())
-        merged += 1
+    pending = [name for name in STAR_ORDER if name not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+
+    def merge_and_log(name: str) -> DataFrame:
+        table = merge_one(wh, name, batch, tables, load_ts)
+        wh.log_load(name, batch_id, load_ts, table.count())
+        return table
+
+    for group in phases(pending):
+        tables.update(in_parallel({name: (lambda n=name: merge_and_log(n)) for name in group}))
     return tables
 
 
@@ -129,8 +153,7 @@ def gold_report(wh: Warehouse, names: list[str] = GOLD_ORDER) -> DataFrame:
 
 def publish_gold(wh: Warehouse, tables: dict[str, DataFrame], fail_on_error: bool = True) -> DataFrame:
     """Rewrite the gold tables, write the check report, then fail if a check failed."""
-    for name, df in build_gold(tables).items():
-        wh.overwrite(name, df)
+    in_parallel({name: (lambda n=name, df=df: wh.overwrite(n, df)) for name, df in build_gold(tables).items()})
     report = wh.overwrite("gold_checks", gold_report(wh))
     if fail_on_error:
         failed = [r["table_name"] for r in report.filter(~F.col("passed")).collect()]

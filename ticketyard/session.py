@@ -51,10 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _RUN_ID = uuid.uuid4().hex[:12]
-_counter = [0]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint folder for one materialised result."""
-    _counter[0] += 1
-    return _join(checkpoint_root(spark), f"materialised-{_RUN_ID}", f"{label}-{_counter[0]:05d}")
+    return _join(checkpoint_root(spark), f"materialised-{_RUN_ID}", f"{label}-{uuid.uuid4().hex[:12]}")

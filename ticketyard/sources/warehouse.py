@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,10 @@ LOAD_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Tables of one load may be written from several threads; catalog updates take turns.
+_CATALOG_LOCK = threading.Lock()
+
+
 def _plain(path: str) -> str:
     """A path without its scheme, so 'file:/a', 'file:///a' and '/a' compare equal."""
     return "/" + re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
@@ -55,11 +61,12 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE {self.database}")
 
     def _register(self, name: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.catalog.refreshTable(self.qualified(name))
-        else:
-            self.spark.catalog.createTable(self.qualified(name), path=self.path(name), source="parquet")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            if self.spark.catalog.tableExists(self.qualified(name)):
+                self.spark.catalog.refreshTable(self.qualified(name))
+            else:
+                self.spark.catalog.createTable(self.qualified(name), path=self.path(name), source="parquet")
 
     # -- reads -------------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -96,16 +103,19 @@ class Warehouse:
         row = self.spark.range(1).select(F.lit(table).alias("table_name"), F.lit(batch_id).alias("batch_id"),
                                          timestamp_literal(load_ts).alias("load_ts"),
                                          F.lit(int(row_count)).cast("bigint").alias("row_count"))
-        row.coalesce(1).write.mode("append").parquet(self.path(LOAD_LOG))
+        # one folder per entry, so loads running side by side never share a commit folder
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path(LOAD_LOG)}/entry-{uuid.uuid4().hex}")
 
     def tables_loaded(self, batch_id: str) -> set[str]:
         """Names of tables that have already absorbed the batch."""
-        if not self.exists(LOAD_LOG):
+        try:
+            log = (self.spark.read.schema(LOAD_LOG_SCHEMA).option("recursiveFileLookup", True)
+                   .parquet(self.path(LOAD_LOG)))
+            rows = log.filter(F.col("batch_id") == batch_id).select("table_name").distinct().collect()
+        except AnalysisException:
             return set()
-        rows = (self.read(LOAD_LOG).filter(F.col("batch_id") == batch_id)
-                .select("table_name").distinct().collect())
         return {r[0] for r in rows}
 
     def clear_log(self) -> None:
         empty = self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-        empty.write.mode("overwrite").parquet(self.path(LOAD_LOG))
+        empty.write.mode("overwrite").parquet(f"{self.path(LOAD_LOG)}")
