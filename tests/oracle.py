@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = ("ticket_rows", "ticket_rows_next", "ticket_csv_lines")
 
@@ -18,43 +19,37 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _cell(v):
+def cell(v) -> str:
+    """A value in a form both engines agree on: integral numbers without a fraction, UTC timestamps."""
     if v is None:
         return "<null>"
-    if isinstance(v, float):
+    if isinstance(v, bool):
+        return str(v)
+    if isinstance(v, (float, decimal.Decimal)):
+        v = float(v)
         if math.isnan(v):
             return "<null>"
         if v.is_integer():
             return str(int(v))
         return f"{round(v, 6):.6f}"
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if v is pd.NaT:
-        return "<null>"
-    if isinstance(v, (bool,)):
-        return str(v)
-    try:
-        if pd.isna(v):
-            return "<null>"
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        v = v.item()
-        return _cell(v)
     return str(v)
 
 
-def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    return sorted(tuple(_cell(v) for v in row) for row in frame.astype(object).itertuples(index=False))
+def rows_of(rows) -> list[tuple]:
+    return sorted(tuple(cell(v) for v in row) for row in rows)
 
 
 def assert_same(spark_df, con, sql: str) -> None:
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
+    got_rows = spark_df.collect()
+    result = con.execute(sql)
+    want_columns = [d[0] for d in result.description]
+    want_rows = result.fetchall()
+    assert spark_df.columns == want_columns, (spark_df.columns, want_columns)
+    g, w = rows_of(got_rows), rows_of(want_rows)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     diff = [(a, b) for a, b in zip(g, w) if a != b]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
