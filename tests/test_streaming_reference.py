@@ -1,4 +1,4 @@
-"""Streaming jobs end with the same tables as the reference SQL, also when run again."""
+"""Streaming jobs end with the same tables as their DuckDB statements, also when run again."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from ticketyard.streaming import jobs as streaming
 from .oracle import assert_same, duck
 
 STREAM_JOBS = ["stream_bronze_ingest", "stream_dedupe_tickets", "stream_affiliate_revenue",
-               "stream_hourly_event_sales", "stream_buyer_sessions", "stream_fact_upsert"]
+               "stream_hourly_event_sales", "stream_buyer_sessions", "stream_fact_upsert",
+               "stream_late_ticket_quarantine"]
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_stream_matches_reference_and_resumes(spark, small_dir, name):
+def test_stream_matches_sql_and_resumes(spark, small_dir, name):
     job = getattr(streaming, name)
     con = duck(small_dir)
     assert_same(job(spark, small_dir), con, REFERENCE_SQL[name])

@@ -2,8 +2,9 @@
 
 The transaction fact holds one row per distinct ticket tuple: six member keys,
 order id, discount, price and quantity. The monthly and weekly facts keep the
-distinct (period member, discount, price, quantity) tuples, as stored by the
-original warehouse: equal tickets collapse and nothing is summed.
+distinct (period member, discount, price, quantity) tuples: equal tickets
+collapse and nothing is summed (true period totals are reports that group the
+transaction fact by calendar parts).
 
 Lookups join the small dimensions first and the attendee dimension, about as
 large as the fact, last. No join is forced to broadcast: adaptive execution
@@ -35,7 +36,6 @@ TRANSACTION_COLUMNS = [TRANSACTION_KEY, *FACT_KEYS, *FACT_VALUES, STAMP]
 # How the transaction fact is shown: each member through its natural key.
 TRANSACTION_VIEW = [TRANSACTION_KEY, "event_number", "attendee_number", "affiliate", "order_location",
                     "ticket_type", "order_date", *FACT_VALUES, STAMP]
-_SPEC_BY_KEY = {s.key: s for s in TRANSACTION_LOOKUPS}
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,12 @@ LATEST = "9999-12-31T00:00:00Z"
 ID_LENGTH = {"event_id": 11, "order_id": 9, "attendee_id": 10}
 
 
+def valid_timestamp(c: str) -> Column:
+    """True for a timestamp inside the accepted range; NULL and out-of-range values are not valid."""
+    lo, hi = F.lit(EARLIEST).cast("timestamp"), F.lit(LATEST).cast("timestamp")
+    return F.coalesce(F.col(c).between(lo, hi), F.lit(False))
+
+
 def key_rules() -> list[tuple[str, str, Column]]:
     """The 19 key-quality rules over the six future key columns: (column, rule, violated?)."""
     lo, hi = F.lit(EARLIEST).cast("timestamp"), F.lit(LATEST).cast("timestamp")

@@ -539,3 +539,13 @@ WHERE p.unit_price > 2 * m.median OR p.unit_price < 0.5 * m.median"""),
   FROM (SELECT coalesce(affiliate, 'No Affiliate') AS affiliate, count(*) AS n FROM both_clean GROUP BY 1))
 WHERE share_estimate >= 0.05"""),
 })
+
+
+_VALID_ORDER_TIME = ("coalesce(order_date BETWEEN TIMESTAMP '1000-01-01 00:00:00' "
+                     "AND TIMESTAMP '9999-12-31 00:00:00', false)")
+
+# The later export arrives as one file, hence one micro-batch: its watermark is the seed from the first export.
+REFERENCE_SQL["stream_late_ticket_quarantine"] = _with(LAYERS_SQL, f"""SELECT {', '.join(RAW_COLUMNS)}, order_location,
+       CASE WHEN NOT {_VALID_ORDER_TIME} THEN 'bad_order_time' ELSE 'late' END AS reason, w.watermark
+FROM c2, (SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w
+WHERE NOT {_VALID_ORDER_TIME} OR order_date < w.watermark""")

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, money
 from ..operators import cleaning as cl
 from ..operators import facts as fx
+from ..operators import quality as qa
 from ..operators import reports as rp
 from ..plans.layers import WarehouseBuild
 from ..plans.star import initial_load, read_star
-from ..schema import NO_AFFILIATE, RAW_COLUMNS
+from ..schema import BRONZE_COLUMNS, NO_AFFILIATE, RAW_COLUMNS
 from ..sources.exports import FIRST_EXPORT, LATER_EXPORT
 from . import sources as ss
-from .state import merge_micro_batch, sessions_for_buyers
+from .state import merge_micro_batch, route_late_rows, sessions_for_buyers
 
 
 def _warehouse(spark, data_dir, name: str):
@@ -137,3 +138,38 @@ def stream_buyer_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
                          .option("checkpointLocation", wh.path("_checkpoint")))
     return spark.read.parquet(wh.path("sessions")).select("buyer", "session_start", "session_end", "orders", "rows")
 
+
+
+def stream_late_ticket_quarantine(spark: SparkSession, data_dir: str, allowed_lateness_hours: int = 72) -> DataFrame:
+    """Route arriving rows of the later export that fall behind the event-time watermark to a quarantine.
+
+    The watermark starts from the sales already loaded from the first export
+    and advances with every micro-batch; on-time rows feed hourly totals per
+    event night (``hourly_partials``, summed per window when read), late rows
+    and rows without a valid order time go to ``late_quarantine`` with their
+    reason.
+    """
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse("stream-late-quarantine")
+    valid = qa.valid_timestamp("order_date")
+    if not wh.exists("progress"):
+        seed = build.clean("first").filter(valid).agg(F.max("order_date").alias("max_order_date"))
+        seed.withColumn("_batch", F.lit(-1).cast("bigint")).write.mode("overwrite").partitionBy("_batch").parquet(
+            wh.path("progress"))
+    clean = _clean_stream(spark, data_dir, [LATER_EXPORT])
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        route_late_rows(wh, batch, batch_id, allowed_lateness_hours * 3600, valid)
+
+    ss.run_to_completion(clean.writeStream.foreachBatch(route)
+                         .option("checkpointLocation", wh.path("_checkpoint")))
+    return spark.read.parquet(wh.path("late_quarantine")).select(*BRONZE_COLUMNS, "reason", "watermark")
+
+
+def late_quarantine_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals per event night of the rows the late-ticket stream accepted."""
+    wh = WarehouseBuild(spark, data_dir).warehouse("stream-late-quarantine")
+    partials = spark.read.parquet(wh.path("hourly_partials"))
+    return partials.groupBy("event_id", "window_start", "window_end").agg(
+        F.sum("rows").alias("rows"), F.sum("tickets").alias("tickets"),
+        F.sum("revenue").cast("double").alias("revenue"))

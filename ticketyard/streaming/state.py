@@ -93,3 +93,42 @@ def sessions_for_buyers(wh: Warehouse, batch: DataFrame, batch_id: int, gap_minu
         kept = current.join(touched, current["buyer"].eqNullSafe(touched["_b"]), "left_anti")
         fresh = kept.unionByName(fresh)
     wh.overwrite("sessions", fresh)
+
+
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's output under its batch number; a replayed batch replaces its own output."""
+    (df.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
+
+
+def route_late_rows(wh: Warehouse, batch: DataFrame, batch_id: int, lateness_seconds: int,
+                    valid: F.Column) -> None:
+    """Quarantine rows behind the watermark, add the others to hourly totals, then advance the watermark.
+
+    The watermark is the latest valid order time seen before this micro-batch
+    (kept per micro-batch in a progress table, seeded with the sales already
+    loaded) minus the allowed lateness. Rows without a valid order time are
+    quarantined too, since no window can take them.
+    """
+    spark = wh.spark
+    progress = spark.read.parquet(wh.path("progress"))
+    latest = progress.filter(F.col("_batch") < batch_id).agg(F.max("max_order_date")).first()[0]
+    watermark = (F.lit(latest).cast("timestamp") - F.make_interval(secs=F.lit(lateness_seconds))
+                 if latest is not None else F.lit(None).cast("timestamp"))
+    rows = batch.withColumn("watermark", watermark)
+    reason = (F.when(~valid, F.lit("bad_order_time"))
+               .when(F.col("order_date") < F.col("watermark"), F.lit("late")))
+    routed = rows.withColumn("reason", reason).persist()
+    try:
+        _write_batch_partition(routed.filter(F.col("reason").isNotNull()), wh.path("late_quarantine"), batch_id)
+        on_time = routed.filter(F.col("reason").isNull())
+        hourly = on_time.groupBy("event_id", F.window("order_date", "1 hour").alias("w")).agg(
+            F.count("*").alias("rows"), F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("tickets"),
+            F.sum(F.col("total_paid").cast("decimal(18,2)")).alias("revenue"))
+        _write_batch_partition(hourly.select("event_id", F.col("w.start").alias("window_start"),
+                                             F.col("w.end").alias("window_end"), "rows", "tickets", "revenue"),
+                               wh.path("hourly_partials"), batch_id)
+        newest = batch.filter(valid).agg(F.max("order_date").alias("max_order_date"))
+        _write_batch_partition(newest, wh.path("progress"), batch_id)
+    finally:
+        routed.unpersist()
