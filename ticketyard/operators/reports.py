@@ -1,11 +1,12 @@
 """Sales reports over the merged transaction fact and over clean export rows.
 
-Reports group by natural keys and calendar parts. Each is a partial aggregate
-followed by one shuffle on the report key; distinct counts are planned by
-Spark as a two-level aggregate, so a hot event night or a box-office e-mail
-that carries a large share of rows is combined before the final step. Ranked
-and cumulative reports apply their window to the aggregated rows (one row per
-group and timestamp), never to raw tickets.
+Fact reports aggregate on the fact's surrogate keys (a partial aggregate
+before the shuffle) and only then attach labels from the small dimensions, so
+the fact-sized attendee dimension is never joined. Distinct counts are planned
+by Spark as a two-level aggregate, so a hot event night or a box-office
+e-mail that carries a large share of rows is combined before the final step.
+Ranked and cumulative reports apply their window to aggregated rows (one row
+per group and timestamp), never to raw tickets.
 """
 
 from __future__ import annotations
@@ -19,86 +20,143 @@ from ..functions.columns import MONEY, is_weekend, money, money_sum, ticket_sum,
 from ..schema import NO_DISCOUNT, RAW_COLUMNS
 
 
-def fact_with_event_dates(view: DataFrame, dim_event: DataFrame) -> DataFrame:
-    """The fact as shown through natural keys, plus each event's date from the event dimension."""
-    dates = dim_event.select(F.col("event_number").alias("_en"), F.col("event_date"))
-    return view.join(dates, view["event_number"].eqNullSafe(dates["_en"]), "left").drop("_en")
+def _members(dim: DataFrame, key: str, *columns: str) -> DataFrame:
+    return dim.select(F.col(key).alias("_sk"), *columns)
+
+
+def _label(aggregated: DataFrame, key: str, dim: DataFrame, *columns: str) -> DataFrame:
+    """Attach member columns to rows already aggregated by a surrogate key."""
+    members = _members(dim, key, *columns)
+    return aggregated.join(members, aggregated[key] == members["_sk"], "left").drop("_sk")
+
+
+def _with_order_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Fact rows with their order timestamp, read from the date dimension (one lookup, no other join)."""
+    return _label(fact, "date_id", dim_date, "order_date")
 
 
 def _measures() -> list:
     return [ticket_sum("quantity").alias("tickets"), money_sum("total_paid").alias("revenue")]
 
 
-def revenue_by_event_night(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("event_number", "event_date").agg(
+def _known_members(dim: DataFrame, key: str, natural: str) -> F.Column:
+    """The surrogate key column, NULL where it stands for the member whose natural key is NULL.
+
+    At most one member has a NULL natural key; its key is read once (one value
+    reaches the driver) so distinct counts of keys can skip it.
+    """
+    found = dim.filter(F.col(natural).isNull()).select(key).limit(1).collect()
+    if not found:
+        return F.col(key)
+    return F.when(F.col(key) != F.lit(found[0][0]), F.col(key))
+
+
+# Reports over the transaction fact aggregate on surrogate keys first and attach
+# natural keys and attributes afterwards; a surrogate key stands for exactly one
+# member, so counting distinct keys counts distinct members. The fact-sized
+# attendee dimension is never joined.
+
+def revenue_by_event_night(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    attendees = _known_members(dims["dim_attendee"], "attendee_id", "attendee_number")
+    per_event = fact.groupBy("event_id").agg(
         *_measures(),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.count_distinct("attendee_number").cast("bigint").alias("attendees"),
-    ).select("event_number", "event_date", "tickets", "revenue", "orders", "attendees")
+        F.count_distinct(attendees).cast("bigint").alias("attendees"))
+    return _label(per_event, "event_id", dims["dim_event"], "event_number", "event_date").select(
+        "event_number", "event_date", "tickets", "revenue", "orders", "attendees")
 
 
-def tickets_by_ticket_type(facts: DataFrame) -> DataFrame:
-    per_type = facts.groupBy("ticket_type").agg(
+def tickets_by_ticket_type(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    per_type = fact.groupBy("ticket_type_id").agg(
         ticket_sum("quantity").alias("tickets"),
         F.round(F.sum(money("total_paid")), 2).alias("_revenue"))
     avg = F.when(F.col("tickets") != 0, F.round(F.col("_revenue") / F.col("tickets"), 2)).cast("double")
-    return per_type.select("ticket_type", "tickets", F.col("_revenue").cast("double").alias("revenue"),
-                           avg.alias("avg_price"))
+    named = _label(per_type, "ticket_type_id", dims["dim_ticket_type"], "ticket_type")
+    return named.select("ticket_type", "tickets", F.col("_revenue").cast("double").alias("revenue"),
+                        avg.alias("avg_price"))
+
+
+def _per_moment(fact: DataFrame, dims: dict[str, DataFrame], *keys: str) -> DataFrame:
+    """Rows, tickets and exact revenue per date member (and extra keys), with the member's timestamp."""
+    partial = fact.groupBy("date_id", *keys).agg(
+        F.count("*").alias("_rows"), F.sum(F.col("quantity").cast("bigint")).alias("_tickets"),
+        F.sum(money("total_paid")).alias("_revenue"))
+    return _label(partial, "date_id", dims["dim_date"], "order_date")
+
+
+def _rollup(per_moment: DataFrame, *groups) -> DataFrame:
+    return per_moment.groupBy(*groups).agg(
+        F.sum("_rows").cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum("_tickets"), F.lit(0)).cast("bigint").alias("tickets"),
+        F.round(F.sum("_revenue"), 2).cast("double").alias("revenue"))
 
 
-def monthly_sales_totals(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
-        F.count("*").alias("fact_rows"), *_measures())
+def monthly_sales_totals(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    return _rollup(_per_moment(fact, dims), F.year("order_date").alias("year"), F.month("order_date").alias("month"))
 
 
-def weekly_sales_totals(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-                         week_of_month("order_date").alias("week_of_month")).agg(
-        F.count("*").alias("fact_rows"), *_measures())
+def weekly_sales_totals(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    return _rollup(_per_moment(fact, dims), F.year("order_date").alias("year"), F.month("order_date").alias("month"),
+                   week_of_month("order_date").alias("week_of_month"))
 
 
-def weekend_weekday_sales(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(is_weekend("order_date").alias("is_weekend")).agg(
+def weekend_weekday_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    dated = _with_order_dates(fact, dims["dim_date"])
+    return dated.groupBy(is_weekend("order_date").alias("is_weekend")).agg(
         F.count("*").alias("fact_rows"), F.count_distinct("order_id").cast("bigint").alias("orders"), *_measures())
 
 
-def discount_code_usage(facts: DataFrame) -> DataFrame:
-    used = facts.filter(F.col("discount") != NO_DISCOUNT)
+def discount_code_usage(fact: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    used = fact.filter(F.col("discount") != NO_DISCOUNT)
     return used.groupBy("discount").agg(
         F.count("*").alias("fact_rows"), F.count_distinct("order_id").cast("bigint").alias("orders"), *_measures())
 
 
-def order_summary(facts: DataFrame) -> DataFrame:
-    return facts.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+def order_summary(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    events = _known_members(dims["dim_event"], "event_id", "event_number")
+    dated = _with_order_dates(fact.filter(F.col("order_id").isNotNull()), dims["dim_date"])
+    return dated.groupBy("order_id").agg(
         F.count("*").alias("fact_rows"), *_measures(),
-        F.count_distinct("event_number").cast("bigint").alias("events"),
+        F.count_distinct(events).cast("bigint").alias("events"),
         F.min("order_date").alias("order_date"))
 
 
-def purchase_lead_time(facts: DataFrame) -> DataFrame:
+def purchase_lead_time(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    per_pair = fact.groupBy("event_id", "date_id").agg(
+        F.count("*").alias("_rows"), F.sum(F.col("quantity").cast("bigint")).alias("_tickets"))
+    dated = _label(_label(per_pair, "date_id", dims["dim_date"], "order_date"),
+                   "event_id", dims["dim_event"], "event_number", "event_date")
+    dated = dated.filter(F.col("order_date").isNotNull() & F.col("event_date").isNotNull())
     seconds = F.unix_seconds("event_date") - F.unix_seconds("order_date")
     lead = F.floor(seconds / F.lit(86400)).cast("int")
-    dated = facts.filter(F.col("order_date").isNotNull() & F.col("event_date").isNotNull())
     return dated.groupBy("event_number", lead.alias("lead_days")).agg(
-        F.count("*").alias("fact_rows"), ticket_sum("quantity").alias("tickets"))
+        F.sum("_rows").cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum("_tickets"), F.lit(0)).cast("bigint").alias("tickets"))
 
 
-def running_tickets_by_event(facts: DataFrame) -> DataFrame:
+def running_tickets_by_event(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Tickets per event and order timestamp, and the event's running total along order time."""
-    per_moment = (facts.filter(F.col("order_date").isNotNull())
-                  .groupBy("event_number", "order_date").agg(ticket_sum("quantity").alias("tickets")))
+    per_pair = fact.groupBy("event_id", "date_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("_tickets"))
+    named = _label(_label(per_pair, "date_id", dims["dim_date"], "order_date"),
+                   "event_id", dims["dim_event"], "event_number")
+    per_moment = (named.filter(F.col("order_date").isNotNull())
+                  .groupBy("event_number", "order_date")
+                  .agg(F.coalesce(F.sum("_tickets"), F.lit(0)).cast("bigint").alias("tickets")))
     along = Window.partitionBy("event_number").orderBy("order_date").rowsBetween(Window.unboundedPreceding,
                                                                                   Window.currentRow)
     return per_moment.select("event_number", "order_date", "tickets",
                              F.sum("tickets").over(along).cast("bigint").alias("cumulative"))
 
 
-def top_ticket_types_per_event(facts: DataFrame, k: int = 3) -> DataFrame:
-    per_type = facts.groupBy("event_number", "ticket_type").agg(ticket_sum("quantity").alias("tickets"))
-    ranked = Window.partitionBy("event_number").orderBy(F.col("tickets").desc(), F.col("ticket_type").asc_nulls_first())
-    return (per_type.withColumn("rank", F.row_number().over(ranked).cast("int"))
-                    .filter(F.col("rank") <= k)
-                    .select("event_number", "rank", "ticket_type", "tickets"))
+def top_ticket_types_per_event(fact: DataFrame, dims: dict[str, DataFrame], k: int = 3) -> DataFrame:
+    per_pair = fact.groupBy("event_id", "ticket_type_id").agg(ticket_sum("quantity").alias("tickets"))
+    named = _label(_label(per_pair, "ticket_type_id", dims["dim_ticket_type"], "ticket_type"),
+                   "event_id", dims["dim_event"], "event_number")
+    ranked = Window.partitionBy("event_number").orderBy(F.col("tickets").desc(),
+                                                        F.col("ticket_type").asc_nulls_first())
+    return (named.withColumn("rank", F.row_number().over(ranked).cast("int"))
+                 .filter(F.col("rank") <= k)
+                 .select("event_number", "rank", "ticket_type", "tickets"))
 
 
 def buyer(c: str = "buyer_email") -> F.Column:

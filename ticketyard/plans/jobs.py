@@ -357,11 +357,10 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sales reports -------------------------------------------------------------------------
 
-def _facts(spark, data_dir) -> DataFrame:
-    """The merged transaction fact through natural keys, with event dates."""
+def _star(spark, data_dir) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The merged transaction fact and its dimensions."""
     tables = _merged(spark, data_dir)
-    return rp.fact_with_event_dates(fx.show_transaction_fact(tables["fact_order_transaction"], tables),
-                                    tables["dim_event"])
+    return tables["fact_order_transaction"], tables
 
 
 def _both_clean(spark, data_dir) -> DataFrame:
@@ -371,43 +370,43 @@ def _both_clean(spark, data_dir) -> DataFrame:
 
 
 def revenue_by_event_night(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.revenue_by_event_night(_facts(spark, data_dir))
+    return rp.revenue_by_event_night(*_star(spark, data_dir))
 
 
 def tickets_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.tickets_by_ticket_type(_facts(spark, data_dir))
+    return rp.tickets_by_ticket_type(*_star(spark, data_dir))
 
 
 def monthly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.monthly_sales_totals(_facts(spark, data_dir))
+    return rp.monthly_sales_totals(*_star(spark, data_dir))
 
 
 def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.weekly_sales_totals(_facts(spark, data_dir))
+    return rp.weekly_sales_totals(*_star(spark, data_dir))
 
 
 def weekend_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.weekend_weekday_sales(_facts(spark, data_dir))
+    return rp.weekend_weekday_sales(*_star(spark, data_dir))
 
 
 def discount_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.discount_code_usage(_facts(spark, data_dir))
+    return rp.discount_code_usage(*_star(spark, data_dir))
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.order_summary(_facts(spark, data_dir))
+    return rp.order_summary(*_star(spark, data_dir))
 
 
 def purchase_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.purchase_lead_time(_facts(spark, data_dir))
+    return rp.purchase_lead_time(*_star(spark, data_dir))
 
 
 def running_tickets_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.running_tickets_by_event(_facts(spark, data_dir))
+    return rp.running_tickets_by_event(*_star(spark, data_dir))
 
 
 def top_ticket_types_per_event(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return rp.top_ticket_types_per_event(_facts(spark, data_dir), k)
+    return rp.top_ticket_types_per_event(*_star(spark, data_dir), k)
 
 
 def survey_interest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
