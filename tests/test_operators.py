@@ -198,3 +198,51 @@ def test_replaying_a_batch_changes_only_stamps(spark):
         return sorted(tuple(r)[:-1] for r in df.collect())
     assert without_stamp(once) == without_stamp(twice)
     assert all(once_dims[n].count() == twice_dims[n].count() for n in once_dims)
+
+
+# -- ordered computations split by day ---------------------------------------------------------
+
+def _brute_sessions(stamps, gap):
+    out, start, last = [], None, None
+    for t in sorted(set(stamps)):
+        if last is None or (t - last) > gap:
+            start = t
+        out.append((t, start))
+        last = t
+    return dict(out)
+
+
+def test_sessions_cross_midnight_and_keep_an_exact_gap_together(spark):
+    from ticketyard.operators.reports import buyer_sessions
+    base = dt.datetime(2025, 12, 20, 23, 20)
+    offsets = [0, 30, 50, 80, 111, 111, 200, 24 * 60 * 3, 24 * 60 * 3 + 29]    # minutes after base
+    rows = [("door@x.test", base + dt.timedelta(minutes=m), 1000 + i) for i, m in enumerate(offsets)]
+    rows += [("solo@x.test", base, 1), ("solo@x.test", base + dt.timedelta(minutes=30, seconds=1), 2)]
+    df = spark.createDataFrame(rows, "buyer string, order_date timestamp, order_id bigint")
+    got = {(r["buyer"], r["session_start"]): (r["session_end"], r["orders"], r["rows"])
+           for r in buyer_sessions(df, 30).collect()}
+    want = {}
+    for who in ("door@x.test", "solo@x.test"):
+        mine = [(t, o) for b, t, o in rows if b == who]
+        starts = _brute_sessions([t for t, _ in mine], dt.timedelta(minutes=30))
+        for start in set(starts.values()):
+            members = [(t, o) for t, o in mine if starts[t] == start]
+            want[(who, start)] = (max(t for t, _ in members) + dt.timedelta(minutes=30),
+                                  len({o for _, o in members}), len(members))
+    assert got == want
+
+
+def test_running_sum_by_group_carries_across_days(spark):
+    from ticketyard.operators.ordered import running_sum_by
+    rows = []
+    for g in (None, 1, 2):
+        for d in range(4):
+            for h in (1, 12, 23):
+                rows.append((g, dt.datetime(2025, 11, 1 + 2 * d, h), (d + h + (g or 0)) % 4 or None))
+    df = spark.createDataFrame(rows, "g bigint, t timestamp, v bigint")
+    got = {(r["g"], r["t"]): r["acc"] for r in running_sum_by(df, ["g"], "t", "v", "acc").collect()}
+    for g in (None, 1, 2):
+        acc = 0
+        for _, t, v in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            acc += v or 0
+            assert got[(g, t)] == acc

@@ -5,8 +5,9 @@ before the shuffle) and only then attach labels from the small dimensions, so
 the fact-sized attendee dimension is never joined. Distinct counts are planned
 by Spark as a two-level aggregate, so a hot event night or a box-office
 e-mail that carries a large share of rows is combined before the final step.
-Ranked and cumulative reports apply their window to aggregated rows (one row
-per group and timestamp), never to raw tickets.
+Ranked reports apply their window to aggregated rows; cumulative ones run
+their window within (group, day) and carry earlier days' totals, so a hot
+group never lands in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, is_weekend, money, money_sum, ticket_sum, week_of_month
 from ..schema import NO_DISCOUNT, RAW_COLUMNS
+from .ordered import running_sum_by, session_starts
 
 
 def _members(dim: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -142,10 +144,8 @@ def running_tickets_by_event(fact: DataFrame, dims: dict[str, DataFrame]) -> Dat
     per_moment = (named.filter(F.col("order_date").isNotNull())
                   .groupBy("event_number", "order_date")
                   .agg(F.coalesce(F.sum("_tickets"), F.lit(0)).cast("bigint").alias("tickets")))
-    along = Window.partitionBy("event_number").orderBy("order_date").rowsBetween(Window.unboundedPreceding,
-                                                                                  Window.currentRow)
-    return per_moment.select("event_number", "order_date", "tickets",
-                             F.sum("tickets").over(along).cast("bigint").alias("cumulative"))
+    return running_sum_by(per_moment, ["event_number"], "order_date", "tickets", "cumulative").select(
+        "event_number", "order_date", "tickets", "cumulative")
 
 
 def top_ticket_types_per_event(fact: DataFrame, dims: dict[str, DataFrame], k: int = 3) -> DataFrame:
@@ -213,19 +213,14 @@ def restated_tickets(first_clean: DataFrame, second_clean: DataFrame,
 def buyer_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each buyer: consecutive order times at most ``gap_minutes`` apart.
 
-    Rows are first reduced to distinct (buyer, order time) moments, so the
-    window that finds session starts runs over at most one row per buyer and
-    second, however many tickets share a moment. Rows then join their session
-    on (buyer, order time), which spreads a busy buyer over many keys.
+    Rows are first reduced to distinct (buyer, order time) moments; session
+    starts are found day by day (see ``ordered.session_starts``), so a buyer
+    with a very large share of rows never lands in a single task. Rows then
+    join their session on (buyer, order time), which spreads a busy buyer over
+    many keys.
     """
     moments = rows.groupBy("buyer", "order_date").agg(F.count("*").alias("_n"))
-    along = Window.partitionBy("buyer").orderBy("order_date")
-    previous = F.lag("order_date").over(along)
-    gap = F.unix_micros("order_date") - F.unix_micros(previous)
-    starts = moments.withColumn("_start", F.when(previous.isNull() | (gap > gap_minutes * 60 * 1_000_000),
-                                                 F.col("order_date")))
-    marked = starts.withColumn("session_start", F.max("_start").over(
-        along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    marked = session_starts(moments, "buyer", "order_date", gap_minutes)
     located = rows.join(marked.select("buyer", "order_date", "session_start"), ["buyer", "order_date"])
     return located.groupBy("buyer", "session_start").agg(
         (F.max("order_date") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
