@@ -21,7 +21,7 @@ from ..operators.dimensions import (DIMENSIONS, STAMP, DimensionSpec, candidate_
                                     nulls_last_key, timestamp_literal)
 from ..operators.merge import upsert
 from ..operators.reports import buyer_sessions
-from ..plans.star import read_star
+from ..plans.star import in_parallel, read_star
 from ..sources.warehouse import Warehouse
 from .sources import read_or_none
 
@@ -58,13 +58,17 @@ def merge_micro_batch(wh: Warehouse, batch: DataFrame, load_ts, batch_id: int) -
     batch = batch.persist()
     try:
         tables = read_star(wh)
-        for name in STREAM_DIMENSIONS:
+
+        def merge_dimension_of(name: str) -> DataFrame:
             spec = DIMENSIONS[name]
+            current = tables[name]
             if spec.from_rows and spec.attributes:
-                refined = refine_members(tables[name], batch, spec, load_ts)
+                refined = refine_members(current, batch, spec, load_ts)
                 if refined is not None:
-                    tables[name] = wh.overwrite(name, refined)
-            tables[name] = wh.append(name, new_members(batch, tables[name], spec, load_ts))
+                    current = wh.overwrite(name, refined)
+            return wh.append(name, new_members(batch, current, spec, load_ts))
+
+        tables.update(in_parallel({name: (lambda n=name: merge_dimension_of(n)) for name in STREAM_DIMENSIONS}))
         fact = tables["fact_order_transaction"]
         source = fx.star_lookup(batch, tables)
         written = (fact.filter(F.col(STAMP) == timestamp_literal(load_ts))
