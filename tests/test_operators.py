@@ -246,3 +246,30 @@ def test_running_sum_by_group_carries_across_days(spark):
         for _, t, v in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
             acc += v or 0
             assert got[(g, t)] == acc
+
+
+# -- key probes --------------------------------------------------------------------------------
+
+def test_key_probes_find_each_planted_defect(spark):
+    from ticketyard.operators import quality as qa
+    good = dict(event_id=38871000011, order_id=100000017, attendee_id=800000043,
+                order_date=ts(2025, 11, 12, 14), event_date=ts(2025, 11, 14, 17),
+                order_city="C", order_state=" S", order_country=" N")
+    rows = [good,
+            {**good, "event_id": 0}, {**good, "order_id": None}, {**good, "attendee_id": 80000004300},
+            {**good, "order_date": ts(9999, 12, 31, 0, 0, 1)}, {**good, "event_date": ts(999, 6, 1)},
+            {**good, "order_date": ts(9999, 12, 31)}, {**good, "order_city": " 0"}, {**good, "order_country": None}]
+    bronze = cl.to_bronze(raw_rows(spark, rows))
+    assert qa.probe_zero(bronze, "event_id").count() == 1
+    assert qa.probe_null(bronze, "order_id").count() == 1
+    assert qa.probe_length(bronze, "attendee_id", 10).count() == 1
+    assert qa.probe_range(bronze, "order_date").count() == 1        # the upper bound itself is allowed
+    assert qa.probe_range(bronze, "event_date").count() == 1
+    assert qa.probe_padding(bronze, "order_location").count() == 1
+    assert qa.probe_null(bronze, "order_location").count() == 1
+    assert qa.probe_padding(bronze, "order_id").count() == 0
+    profile = {(r["column_name"], r["rule"]): r["violations"] for r in qa.profile_keys(bronze).collect()}
+    assert len(profile) == 19 and sum(profile.values()) == 7
+    assert qa.key_violations(bronze).count() == 7
+    assert qa.check_not_null(bronze, ["event_id", "missing"]) == {"event_id": True, "missing": False}
+    assert qa.check_row_bound(bronze, 9) and not qa.check_row_bound(bronze, 8)

@@ -28,23 +28,65 @@ def valid_timestamp(c: str) -> Column:
     return F.coalesce(F.col(c).between(lo, hi), F.lit(False))
 
 
+# Predicates of the key-quality rules; each is TRUE exactly on violating rows.
+
+def null_rule(c: str) -> Column:
+    return F.col(c).isNull()
+
+
+def zero_rule(c: str) -> Column:
+    """The value is 0; text is read as a number first, and unreadable text is no violation."""
+    value = F.col(c)
+    return (value.try_cast("double") == 0) if c == "order_location" else (value == 0)
+
+
+def range_rule(c: str, lo: str = EARLIEST, hi: str = LATEST) -> Column:
+    """A timestamp outside [lo, hi]; NULL is not a violation."""
+    return (F.col(c) < F.lit(lo).cast("timestamp")) | (F.col(c) > F.lit(hi).cast("timestamp"))
+
+
+def padding_rule(c: str) -> Column:
+    """The value's text form starts or ends with a space."""
+    text = text_form(c)
+    return text.startswith(" ") | text.endswith(" ")
+
+
+def length_rule(c: str, max_len: int) -> Column:
+    """The value's decimal text is longer than ``max_len`` characters."""
+    return F.length(text_form(c)) > max_len
+
+
+def probe_null(df: DataFrame, c: str) -> DataFrame:
+    return df.filter(null_rule(c))
+
+
+def probe_zero(df: DataFrame, c: str) -> DataFrame:
+    return df.filter(zero_rule(c))
+
+
+def probe_range(df: DataFrame, c: str, lo: str = EARLIEST, hi: str = LATEST) -> DataFrame:
+    return df.filter(range_rule(c, lo, hi))
+
+
+def probe_padding(df: DataFrame, c: str) -> DataFrame:
+    return df.filter(padding_rule(c))
+
+
+def probe_length(df: DataFrame, c: str, max_len: int) -> DataFrame:
+    return df.filter(length_rule(c, max_len))
+
+
 def key_rules() -> list[tuple[str, str, Column]]:
     """The 19 key-quality rules over the six future key columns: (column, rule, violated?)."""
-    lo, hi = F.lit(EARLIEST).cast("timestamp"), F.lit(LATEST).cast("timestamp")
     rules: list[tuple[str, str, Column]] = []
     for c in ("order_date", "event_date"):
-        rules.append((c, "null", F.col(c).isNull()))
-        rules.append((c, "range", (F.col(c) < lo) | (F.col(c) > hi)))
+        rules += [(c, "null", null_rule(c)), (c, "range", range_rule(c))]
     for c, n in ID_LENGTH.items():
-        text = text_form(c)
-        rules.append((c, "null", F.col(c).isNull()))
-        rules.append((c, "zero", F.col(c) == 0))
-        rules.append((c, "padding", text.startswith(" ") | text.endswith(" ")))
-        rules.append((c, "length", F.length(text) > n))
-    loc = F.col("order_location")
-    rules.append(("order_location", "null", loc.isNull()))
-    rules.append(("order_location", "zero", loc.try_cast("double") == 0))
-    rules.append(("order_location", "padding", loc.startswith(" ") | loc.endswith(" ")))
+        rules += [(c, "null", null_rule(c)), (c, "zero", zero_rule(c)), (c, "padding", padding_rule(c)),
+                  (c, "length", length_rule(c, n))]
+    rules += [("order_location", "null", null_rule("order_location")),
+              ("order_location", "zero", zero_rule("order_location")),
+              ("order_location", "padding", padding_rule("order_location"))]
     return rules
 
 
@@ -162,6 +204,18 @@ def check_schema(spark: SparkSession, table: DataFrame, expected: T.StructType =
     return spark.createDataFrame(rows, SCHEMA_REPORT)
 
 
+def check_row_bound(df: DataFrame, max_rows: int) -> bool:
+    """The table holds at least one row and at most ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).count()
+    return 0 < rows <= max_rows
+
+
+def check_not_null(df: DataFrame, columns: Sequence[str]) -> dict[str, bool]:
+    """Per listed column: present in the table and free of NULLs (a missing column fails)."""
+    counts = null_counts(df, columns)
+    return {c: c in counts and counts[c] == 0 for c in columns}
+
+
 def null_counts(table: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """NULL count of each listed column that exists, in one scan."""
     present = [c for c in columns if c in table.columns]

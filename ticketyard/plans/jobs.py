@@ -316,9 +316,9 @@ def quality_gate(wh) -> list[tuple[str, str, bool]]:
     for t in tables:
         rows.append(("nonempty", t, present[t] and wh.read(t).limit(1).count() > 0))
     for t, measures in gx.GOLD_MEASURES.items():
-        counts = qa.null_counts(wh.read(t), measures) if present[t] else {}
+        clean = qa.check_not_null(wh.read(t), measures) if present[t] else {}
         for m in measures:
-            rows.append(("not_null", f"{t}.{m}", m in counts and counts[m] == 0))
+            rows.append(("not_null", f"{t}.{m}", clean.get(m, False)))
     return rows
 
 
