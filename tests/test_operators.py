@@ -273,3 +273,34 @@ def test_key_probes_find_each_planted_defect(spark):
     assert qa.key_violations(bronze).count() == 7
     assert qa.check_not_null(bronze, ["event_id", "missing"]) == {"event_id": True, "missing": False}
     assert qa.check_row_bound(bronze, 9) and not qa.check_row_bound(bronze, 8)
+
+
+# -- alternative semantics offered by parameters --------------------------------------------------
+
+def test_alternative_semantics(spark):
+    from ticketyard.operators import gold as gx
+    from ticketyard.operators.dimensions import DIM_DATE
+    first = _silver(spark, [dict(attendee_id=i, event_id=5, order_id=i // 2, order_date=ts(2025, 11, 1 + i % 3, 10),
+                                 event_date=ts(2025, 12, 1), total_paid=10.0, quantity=1) for i in range(1, 9)])
+    second = _silver(spark, [dict(attendee_id=20, event_id=6, event_date=ts(2025, 12, 2), order_id=99,
+                                  order_date=ts(2025, 12, 1, 9), total_paid=5.0, quantity=2)])
+    dims = {s.name: build_dimension(first, s, TS1) for s in [*fx.TRANSACTION_LOOKUPS, fx.DIM_MONTH]}
+    # members added with keys only carry no attributes
+    bare = merge_dimension(dims["dim_event"], second, DIM_EVENT, TS2, keys_only=True)
+    assert {r["event_number"]: r["event_date"] for r in bare.collect()}[6] is None
+    # distinct tuples collapse equal tickets; totals add them up
+    distinct = fx.build_period_fact(first, dims["dim_month"], fx.FACT_MONTHLY, TS1)
+    fact = fx.build_transaction_fact(first, dims, TS1)
+    totals = fx.period_totals(fact, dims["dim_date"], dims["dim_month"], fx.FACT_MONTHLY)
+    summed = fx.build_period_fact(first, dims["dim_month"], fx.FACT_MONTHLY, TS1, totals=totals)
+    assert distinct.count() == 3 and sum(r["total_paid"] for r in distinct.collect()) == 30.0
+    assert sum(r["total_paid"] for r in summed.collect()) == 80.0 and sum(r["quantity"] for r in summed.collect()) == 8
+    # matching the stamp makes every merge insert again
+    again = fx.merge_period_fact(distinct, first, dims["dim_month"], fx.FACT_MONTHLY, TS2, match_stamp=True)
+    kept = fx.merge_period_fact(distinct, first, dims["dim_month"], fx.FACT_MONTHLY, TS2)
+    assert again.count() == 6 and kept.count() == 3
+    # the running total can follow member keys instead of time
+    by_key = gx.sales_over_time(fact, dims["dim_date"], order_by="date_id").collect()
+    totals_in_key_order = [r["tickets_sold"] for r in sorted(by_key, key=lambda r: r["date_id"])]
+    assert totals_in_key_order == sorted(totals_in_key_order) and totals_in_key_order[-1] == 8
+    assert DIM_DATE.key == "date_id"

@@ -56,10 +56,6 @@ class DimensionSpec:
         return [self.key, self.natural, *self.attributes, STAMP]
 
 
-def _calendar(*names: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: df.withColumns({n: calendar_columns(F.col("order_date"))[n] for n in names})
-
-
 DIM_AFFILIATE = DimensionSpec("dim_affiliate", "affiliate_id", "affiliate",
                               lambda: F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)),
                               defaults=(NO_AFFILIATE,))
@@ -129,9 +125,17 @@ def max_key(existing: DataFrame | None, key: str) -> int:
 
 
 def new_members(batch: DataFrame, existing: DataFrame | None, spec: DimensionSpec,
-                load_ts: str | dt.datetime) -> DataFrame:
-    """Keyed, stamped members for the natural keys of ``batch`` that ``existing`` lacks."""
-    fresh = unseen(candidate_members(batch, spec), existing, spec).withColumn(STAMP, timestamp_literal(load_ts))
+                load_ts: str | dt.datetime, keys_only: bool = False) -> DataFrame:
+    """Keyed, stamped members for the natural keys of ``batch`` that ``existing`` lacks.
+
+    With ``keys_only`` a new member gets its key, natural key and stamp but no
+    attributes (they stay NULL), for callers that fill attributes elsewhere.
+    """
+    candidates = candidate_members(batch, spec)
+    if keys_only:
+        candidates = candidates.select(spec.natural, *[F.lit(None).cast(candidates.schema[a].dataType).alias(a)
+                                                       for a in spec.attributes])
+    fresh = unseen(candidates, existing, spec).withColumn(STAMP, timestamp_literal(load_ts))
     start = max_key(existing, spec.key) + 1
     keyed = assign_keys(fresh, spec.key, [F.col(spec.natural).asc_nulls_first()], start=start)
     return keyed.select(*spec.columns)
@@ -143,6 +147,6 @@ def build_dimension(batch: DataFrame, spec: DimensionSpec, load_ts: str | dt.dat
 
 
 def merge_dimension(existing: DataFrame, batch: DataFrame, spec: DimensionSpec,
-                    load_ts: str | dt.datetime) -> DataFrame:
+                    load_ts: str | dt.datetime, keys_only: bool = False) -> DataFrame:
     """The whole merged dimension: existing members unchanged, unseen keys added."""
-    return existing.select(*spec.columns).unionByName(new_members(batch, existing, spec, load_ts))
+    return existing.select(*spec.columns).unionByName(new_members(batch, existing, spec, load_ts, keys_only))

@@ -115,16 +115,42 @@ def period_tuples(batch: DataFrame, dim: DataFrame, spec: PeriodFactSpec) -> Dat
     return lookup(rows, dim, spec.dimension).select(spec.foreign_key, *PERIOD_VALUES).distinct()
 
 
-def build_period_fact(batch: DataFrame, dim: DataFrame, spec: PeriodFactSpec, load_ts: str | dt.datetime) -> DataFrame:
-    tuples = period_tuples(batch, dim, spec).withColumn(STAMP, timestamp_literal(load_ts))
+def period_totals(transactions: DataFrame, dim_date: DataFrame, dim: DataFrame, spec: PeriodFactSpec) -> DataFrame:
+    """Summed revenue and tickets per period member and discount, from the transaction fact.
+
+    Unlike the distinct tuples, equal tickets add up here. Sums are exact
+    (decimal) and NULLs are ignored.
+    """
+    per_date = transactions.groupBy("date_id", "discount").agg(
+        F.sum(F.col("total_paid").cast("decimal(18,2)")).alias("total_paid"),
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"))
+    dated = per_date.join(dim_date.select("date_id", "order_date"), "date_id", "left").drop("date_id")
+    located = lookup(dated, dim, spec.dimension)
+    return located.groupBy(spec.foreign_key, "discount").agg(
+        F.sum("total_paid").cast("double").alias("total_paid"), F.sum("quantity").cast("bigint").alias("quantity"))
+
+
+def build_period_fact(batch: DataFrame, dim: DataFrame, spec: PeriodFactSpec, load_ts: str | dt.datetime,
+                      totals: DataFrame | None = None) -> DataFrame:
+    """Distinct (member, discount, price, quantity) tuples of a batch, or, given ``totals``, those sums."""
+    tuples = totals if totals is not None else period_tuples(batch, dim, spec)
+    tuples = tuples.withColumn(STAMP, timestamp_literal(load_ts))
     keyed = assign_keys(tuples, spec.key, _fact_order([spec.foreign_key, *PERIOD_VALUES]))
     return keyed.select(*spec.columns)
 
 
 def merge_period_fact(fact: DataFrame, batch: DataFrame, dim: DataFrame, spec: PeriodFactSpec,
-                      load_ts: str | dt.datetime) -> DataFrame:
-    """Match on every value column but not the stamp: matches are re-stamped, the rest inserted."""
+                      load_ts: str | dt.datetime, match_stamp: bool = False) -> DataFrame:
+    """Match on every value column but not the stamp: matches are re-stamped, the rest inserted.
+
+    With ``match_stamp`` the stamp is part of the match; a new load's stamp
+    never equals an old one, so every source tuple is inserted again.
+    """
     source = period_tuples(batch, dim, spec)
+    if match_stamp:
+        source = source.withColumn(STAMP, timestamp_literal(load_ts))
+        return upsert(fact, source, spec.key, [spec.foreign_key, *PERIOD_VALUES, STAMP], [], load_ts).select(
+            *spec.columns)
     return upsert(fact, source, spec.key, [spec.foreign_key, *PERIOD_VALUES], [], load_ts).select(*spec.columns)
 
 

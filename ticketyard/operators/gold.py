@@ -48,17 +48,18 @@ def sales_by_location(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     return keyed.select(*SALES_BY_LOCATION)
 
 
-def sales_over_time(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def sales_over_time(fact: DataFrame, dim_date: DataFrame, order_by: str = "order_date") -> DataFrame:
     """Cumulative tickets along order time, one row per date member with a timestamp.
 
-    Tickets are summed per date key first, then per timestamp; the running
-    total is computed range-partition by range-partition with carried offsets.
+    Tickets are summed per date key first; the running total is computed
+    range-partition by range-partition with carried offsets. ``order_by``
+    may name ``date_id`` to accumulate in member-key order instead of time.
     """
     per_key = fact.filter(F.col("quantity").isNotNull()).groupBy("date_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("tickets"))
     members = dim_date.filter(F.col("order_date").isNotNull()).select("date_id", "order_date", "shortdate")
     per_member = members.join(per_key, "date_id", "left")
-    return running_total(per_member, [F.col("order_date").asc()], "tickets", "tickets_sold",
+    return running_total(per_member, [F.col(order_by).asc()], "tickets", "tickets_sold",
                          key="sales_over_time_id").select(*SALES_OVER_TIME)
 
 

@@ -10,6 +10,7 @@ NULL), and the source meets the target's match columns in an anti-join:
   largest key.
 
 The source must hold at most one row per match tuple; callers reduce it first.
+When the stamp itself is a match column, only rows stamped alike match.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str, match: Sequence[str],
 
     New rows get keys in ascending order of (match, values), NULL first.
     """
-    columns = [key, *match, *values, STAMP]
+    stamp_matched = STAMP in match
+    columns = [key, *match, *values] + ([] if stamp_matched else [STAMP])
     src = source.select(*[F.col(c).alias(_S + c) for c in (*match, *values)], F.lit(True).alias(_MATCHED))
     stamp = timestamp_literal(load_ts)
     hit = F.col(_MATCHED).isNotNull()
@@ -50,7 +52,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str, match: Sequence[str],
         F.col(key),
         *[F.col(c) for c in match],
         *[F.when(hit, F.col(_S + c)).otherwise(F.col(c)).alias(c) for c in values],
-        F.when(hit, stamp).otherwise(F.col(STAMP)).alias(STAMP),
+        *([] if stamp_matched else [F.when(hit, stamp).otherwise(F.col(STAMP)).alias(STAMP)]),
     )
     # source rows the target lacks; only the target's match columns are shuffled for this
     have = target.select(*[F.col(c).alias("_t_" + c) for c in match])
