@@ -245,3 +245,21 @@ def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame], lookups: Sequence[t
     structs = [F.struct(F.lit(d).alias("dimension"), F.col(f"o{i}").cast("bigint").alias("orphan_rows"),
                         F.col("_rows").cast("bigint").alias("fact_rows")) for i, (d, _) in enumerate(lookups)]
     return counts.select(F.inline(F.array(*structs)))
+
+
+def quarantine_summary(quarantine: DataFrame, table_name: str) -> DataFrame:
+    """Rows, tickets and revenue removed by cleaning, per reason."""
+    return quarantine.groupBy("reason").agg(
+        F.count("*").alias("rows"),
+        F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).cast("bigint").alias("tickets"),
+        F.sum(money("total_paid")).cast("double").alias("revenue")).select(
+        F.lit(table_name).alias("table_name"), "reason", "rows", "tickets", "revenue")
+
+
+def attribute_conflicts(batch: DataFrame, name: str, natural: str, natural_expr: Column,
+                        attributes: Sequence[str]) -> DataFrame:
+    """Natural keys whose rows carry more than one attribute tuple (NULL equal to NULL), with the count."""
+    tuples = batch.select(natural_expr.alias(natural), *attributes).distinct()
+    per_key = tuples.groupBy(natural).agg(F.count("*").alias("variants")).filter(F.col("variants") > 1)
+    return per_key.select(F.lit(name).alias("dimension"), F.col(natural).cast("string").alias("natural_key"),
+                          "variants")

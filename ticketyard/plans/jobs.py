@@ -494,3 +494,24 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_links(_both_clean(spark, data_dir))
+
+
+# -- cleaning and member reports ---------------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each export lost in cleaning, per reason, with their tickets and revenue."""
+    build = WarehouseBuild(spark, data_dir)
+    build.both_layers()
+    return (qa.quarantine_summary(build.layers("first")["quarantine_first"], FIRST_EXPORT)
+            .unionByName(qa.quarantine_summary(build.layers("second")["quarantine_second"], LATER_EXPORT)))
+
+
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural keys of the first export whose rows disagree on member attributes; the member keeps one tuple."""
+    silver = WarehouseBuild(spark, data_dir).silver("first")
+    parts = [qa.attribute_conflicts(silver, spec.name, spec.natural, spec.natural_expr(), spec.attributes)
+             for spec in DIMENSIONS.values() if spec.from_rows and spec.attributes]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

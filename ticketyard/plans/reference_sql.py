@@ -549,3 +549,25 @@ REFERENCE_SQL["stream_late_ticket_quarantine"] = _with(LAYERS_SQL, f"""SELECT {'
        CASE WHEN NOT {_VALID_ORDER_TIME} THEN 'bad_order_time' ELSE 'late' END AS reason, w.watermark
 FROM c2, (SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w
 WHERE NOT {_VALID_ORDER_TIME} OR order_date < w.watermark""")
+
+
+def _quarantine(table: str, bronze: str) -> str:
+    return f"""SELECT '{table}' AS table_name, reason, CAST(count(*) AS BIGINT) AS rows,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets,
+       CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM (SELECT *, CASE WHEN order_location IS NULL THEN 'no_location' ELSE 'masked_email' END AS reason
+      FROM {bronze} WHERE order_location IS NULL OR contains(email, '*'))
+GROUP BY reason"""
+
+
+def _conflicts(name: str) -> str:
+    key, nk, expr, attrs, kind = _DIMS[name]
+    return (f"SELECT '{name}' AS dimension, CAST({nk} AS VARCHAR) AS natural_key, CAST(count(*) AS BIGINT) AS variants "
+            f"FROM (SELECT DISTINCT {expr} AS {nk}, {', '.join(attrs)} FROM s1) GROUP BY {nk} HAVING count(*) > 1")
+
+
+REFERENCE_SQL.update({
+    "quarantine_summary": _with(LAYERS_SQL, _union([_quarantine("ticket_rows", "b1"),
+                                                    _quarantine("ticket_rows_next", "b2")])),
+    "dimension_conflicts": _with(LAYERS_SQL, _union([_conflicts(n) for n, v in _DIMS.items() if v[4] == "rows"])),
+})
