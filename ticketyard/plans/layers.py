@@ -91,7 +91,9 @@ class WarehouseBuild:
             wh = self.warehouse("merged")
             wh.clear_log()
             self.both_layers()
-            star.initial_load(wh, self.silver("first"), self.load_ts)
+            # start from the stored initial star instead of computing its keys again
+            initial = self.initial_star()
+            star.in_parallel({name: (lambda n=name: wh.overwrite(n, initial[n])) for name in star.STAR_ORDER})
             _built[key] = list(star.incremental_load(wh, self.silver("second"), self.load_ts2, batch_id="second"))
         return self._tables("merged", key)
 
