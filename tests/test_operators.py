@@ -1,4 +1,7 @@
-"""Operators on small hand-made tables, including the awkward rows real exports contain."""
+"""Operators on small hand-made tables, including the awkward rows real exports contain.
+
+Every row, e-mail address and amount in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from ticketyard.functions.columns import calendar_columns, location_label
 from ticketyard.operators import cleaning as cl
