@@ -4,12 +4,16 @@
 rows and quarantine, silver, the initial star from the first export, the merge
 of the later export, and the gold tables. Queries that need a layer ask for
 it; a layer already built in this process for the same exports and stamps is
-reused instead of being rebuilt.
+reused instead of being rebuilt. Stored state that outlives a process
+(streaming checkpoints, the ingest log) sits under a folder named after the
+exports, the stamps and the package's code, so a changed job never resumes
+state another version wrote.
 """
 
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +30,19 @@ EXPORTS = {"first": FIRST_EXPORT, "second": LATER_EXPORT}
 _built: dict[tuple, list[str]] = {}
 
 
+def _code_fingerprint() -> str:
+    """A digest of this package's source, so state written by other code is never resumed."""
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:8]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 class WarehouseBuild:
     """Layers of the warehouse over the exports in ``data_dir``."""
 
@@ -33,7 +50,7 @@ class WarehouseBuild:
                  load_ts: str = LOAD_TS, load_ts2: str = LOAD_TS2):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
-        digest = hashlib.sha1(f"{self.data_dir}|{load_ts}|{load_ts2}".encode()).hexdigest()[:10]
+        digest = hashlib.sha1(f"{self.data_dir}|{load_ts}|{load_ts2}|{CODE_FINGERPRINT}".encode()).hexdigest()[:10]
         self.root = f"{(root or warehouse_root(spark)).rstrip('/')}/build-{digest}"
         self.load_ts = load_ts
         self.load_ts2 = load_ts2
