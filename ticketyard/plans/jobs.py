@@ -225,6 +225,10 @@ def new_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- whole-warehouse runs --------------------------------------------------------------------
 
+# Warehouses a full refresh has rebuilt in this process.
+_refreshed: set[str] = set()
+
+
 def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild") -> dict[str, DataFrame]:
     """Full refresh from both exports to gold in its own warehouse; returns every table written."""
     build = WarehouseBuild(spark, data_dir)
@@ -240,6 +244,7 @@ def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild") -> dict[
     tables.update(star.incremental_load(wh, tables["silver_batch_2"], build.load_ts2, batch_id="second"))
     star.publish_gold(wh, tables)
     tables.update({name: wh.read(name) for name in star.GOLD_ORDER})
+    _refreshed.add(wh.root)
     return tables
 
 
@@ -323,9 +328,13 @@ def quality_gate(wh) -> list[tuple[str, str, bool]]:
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of every publication check on the tables a full refresh writes."""
-    rebuild(spark, data_dir)
+    """Outcome of every publication check on the tables a full refresh writes.
+
+    Runs the full refresh first unless this process already ran it for the same exports.
+    """
     wh = WarehouseBuild(spark, data_dir).warehouse("rebuild")
+    if wh.root not in _refreshed:
+        rebuild(spark, data_dir)
     return spark.createDataFrame(quality_gate(wh), GATE_SCHEMA)
 
 
