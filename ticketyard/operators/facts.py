@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..schema import NO_AFFILIATE, NO_DISCOUNT
 from .dimensions import (DIM_AFFILIATE, DIM_ATTENDEE, DIM_DATE, DIM_EVENT, DIM_MONTH, DIM_ORDER_LOCATION,
-                         DIM_TICKET_TYPE, DIM_WEEK, STAMP, DimensionSpec, timestamp_literal)
+                         DIM_TICKET_TYPE, DIM_WEEK, STAMP, DimensionSpec, max_key, timestamp_literal)
 from .keys import assign_keys
 from .merge import upsert
 
@@ -109,6 +109,32 @@ def merge_transaction_fact(fact: DataFrame, batch: DataFrame, dims: dict[str, Da
     return upsert(fact, source, TRANSACTION_KEY, FACT_KEYS, FACT_VALUES, load_ts).select(*TRANSACTION_COLUMNS)
 
 
+def touched_values(source: DataFrame, column: str) -> list:
+    """Distinct values of a partition column in a merge source (one per event night: a short list)."""
+    return [r[0] for r in source.select(column).distinct().collect()]
+
+
+def in_values(column: str, values: list):
+    """TRUE for rows whose column holds one of ``values``; a None in the list matches NULL."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    return cond | F.col(column).isNull() if None in values else cond
+
+
+def merge_transaction_partitions(fact_with_partitions: DataFrame, partition: str, source: DataFrame,
+                                 load_ts: str | dt.datetime, start: int) -> DataFrame:
+    """The merged rows of just the partitions the source touches.
+
+    ``fact_with_partitions`` carries the partition folder column, so the filter
+    on it prunes the scan to the touched folders. A source tuple can only
+    match target rows with the same event key, which live in those folders.
+    """
+    touched = touched_values(source, "event_id")
+    part = fact_with_partitions.filter(in_values(partition, touched)).select(*TRANSACTION_COLUMNS)
+    return upsert(part, source, TRANSACTION_KEY, FACT_KEYS, FACT_VALUES, load_ts, start=start).select(
+        *TRANSACTION_COLUMNS)
+
+
 def period_tuples(batch: DataFrame, dim: DataFrame, spec: PeriodFactSpec) -> DataFrame:
     rows = batch.select("order_date", F.coalesce(F.col("discount"), F.lit(NO_DISCOUNT)).alias("discount"),
                         "total_paid", "quantity")

@@ -29,10 +29,12 @@ _MATCHED = "_src_present"
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str, match: Sequence[str], values: Sequence[str],
-           load_ts: str | dt.datetime) -> DataFrame:
+           load_ts: str | dt.datetime, start: int | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` on ``match``; returns the whole merged table.
 
-    New rows get keys in ascending order of (match, values), NULL first.
+    New rows get keys in ascending order of (match, values), NULL first,
+    from ``start`` (by default one past the target's largest key; pass it when
+    ``target`` is only the part of a table the source can match).
     """
     stamp_matched = STAMP in match
     columns = [key, *match, *values] + ([] if stamp_matched else [STAMP])
@@ -58,6 +60,6 @@ def upsert(target: DataFrame, source: DataFrame, key: str, match: Sequence[str],
     have = target.select(*[F.col(c).alias("_t_" + c) for c in match])
     src_rows = source.select(*match, *values)
     fresh = src_rows.join(have, on(src_rows, have, "_t_"), "left_anti").withColumn(STAMP, stamp)
-    start = max_key(target, key) + 1
+    start = max_key(target, key) + 1 if start is None else start
     inserted = assign_keys(fresh, key, [F.col(c).asc_nulls_first() for c in (*match, *values)], start=start)
     return kept.unionByName(inserted.select(*columns))

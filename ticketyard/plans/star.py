@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..operators import facts as fx
 from ..operators import gold as gx
 from ..operators.dimensions import DIMENSIONS, build_dimension, new_members
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import Warehouse, partition_column
 
 FACTS = {"fact_order_transaction": None, "fact_monthly_sales": fx.FACT_MONTHLY,
          "fact_weekly_sales": fx.FACT_WEEKLY}
@@ -86,11 +86,23 @@ def merge_one(wh: Warehouse, name: str, batch: DataFrame, tables: dict[str, Data
         # insert-only: appending the unseen members is safe to repeat
         return wh.append(name, new_members(batch, tables[name], DIMENSIONS[name], load_ts))
     if name == "fact_order_transaction":
-        return wh.overwrite(name, fx.merge_transaction_fact(tables[name], batch, tables, load_ts))
+        return merge_fact_partitions(wh, batch, tables, load_ts)
     spec = FACTS[name]
     return wh.overwrite(name, fx.merge_period_fact(tables[name], batch, tables[spec.dimension.name], spec, load_ts))
 
 
+def merge_fact_partitions(wh: Warehouse, batch: DataFrame, tables: dict[str, DataFrame], load_ts,
+                          source: DataFrame | None = None) -> DataFrame:
+    """Upsert a batch into the transaction fact, rewriting only the event partitions it touches."""
+    name = "fact_order_transaction"
+    if source is None:
+        source = fx.reduce_transaction_source(fx.star_lookup(batch, tables))
+    start = fx.max_key(tables[name], fx.TRANSACTION_KEY) + 1
+    column = partition_column(wh.partitioned[name])
+    merged = fx.merge_transaction_partitions(wh.read_with_partitions(name), column, source, load_ts, start)
+    return wh.overwrite_partitions(name, merged)
+
+
 def incremental_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime, batch_id: str,
                      stop_after: int | None = None) -> dict[str, DataFrame]:
     """Merge a batch into every star table, skipping tables the load log shows as done.

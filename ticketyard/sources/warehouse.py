@@ -40,8 +40,23 @@ def _plain(path: str) -> str:
     return "/" + re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
 
 
+PART_PREFIX = "_part_"
+
+
+def partition_column(column: str) -> str:
+    """The directory column that partitions a table by ``column`` (the data column itself stays)."""
+    return PART_PREFIX + column
+
+
 class Warehouse:
-    """The tables of one warehouse, kept as Parquet under ``root``."""
+    """The tables of one warehouse, kept as Parquet under ``root``.
+
+    A table listed in ``partitioned`` is stored in one folder per value of its
+    partition column, so a merge can rewrite only the partitions it touches.
+    """
+
+    # table name -> column whose values name its partition folders
+    partitioned = {"fact_order_transaction": "event_id"}
 
     def __init__(self, spark: SparkSession, root: str, database: str = "ticket_warehouse"):
         self.spark = spark
@@ -77,8 +92,19 @@ class Warehouse:
             return False
 
     def read(self, name: str) -> DataFrame:
+        table = self.read_with_partitions(name)
+        return table.drop(*[c for c in table.columns if c.startswith(PART_PREFIX)])
+
+    def read_with_partitions(self, name: str) -> DataFrame:
+        """The table including its partition folder column, for filters that prune folders."""
         return self.spark.read.parquet(self.path(name))
 
+    def _writer(self, name: str, df: DataFrame):
+        column = self.partitioned.get(name)
+        if column is None:
+            return df.write
+        return df.withColumn(partition_column(column), F.col(column)).write.partitionBy(partition_column(column))
+
     # -- writes ------------------------------------------------------------------
     def _reads_itself(self, name: str, df: DataFrame) -> bool:
         target = _plain(self.path(name)) + "/"
@@ -88,13 +114,25 @@ class Warehouse:
         """Replace a table with ``df`` and return the table as stored."""
         if self.exists(name) and self._reads_itself(name, df):
             df = materialise(df, f"next-{name}")
-        df.write.mode("overwrite").parquet(self.path(name))
+        self._writer(name, df).mode("overwrite").parquet(self.path(name))
+        self._register(name)
+        return self.read(name)
+
+    def overwrite_partitions(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace only the partitions ``df`` has rows for; other partitions stay as they are.
+
+        New files are committed after the job has read its input, so ``df``
+        may be computed from the partitions it replaces, and a failed job
+        leaves the old partitions in place.
+        """
+        (self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .parquet(self.path(name)))
         self._register(name)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if needed, and return the whole table."""
-        df.write.mode("append").parquet(self.path(name))
+        self._writer(name, df).mode("append").parquet(self.path(name))
         self._register(name)
         return self.read(name)
 

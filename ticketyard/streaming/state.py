@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from ..operators import facts as fx
 from ..operators.dimensions import (DIMENSIONS, STAMP, DimensionSpec, candidate_members, new_members,
                                     nulls_last_key, timestamp_literal)
-from ..operators.merge import upsert
 from ..operators.reports import buyer_sessions
-from ..plans.star import in_parallel, read_star
+from ..plans.star import in_parallel, merge_fact_partitions, read_star
 from ..sources.warehouse import Warehouse
 from .sources import read_or_none
 
@@ -76,8 +75,7 @@ def merge_micro_batch(wh: Warehouse, batch: DataFrame, load_ts, batch_id: int) -
         touched = source.select(*[F.col(k).alias("_s_" + k) for k in fx.FACT_KEYS])
         written = written.join(touched, _null_safe(written, touched, fx.FACT_KEYS, "_s_"), "left_semi")
         combined = fx.reduce_transaction_source(source.unionByName(written))
-        merged = upsert(fact, combined, fx.TRANSACTION_KEY, fx.FACT_KEYS, fx.FACT_VALUES, load_ts)
-        wh.overwrite("fact_order_transaction", merged.select(*fx.TRANSACTION_COLUMNS))
+        merge_fact_partitions(wh, batch, tables, load_ts, source=combined)
     finally:
         batch.unpersist()
 
