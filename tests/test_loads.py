@@ -48,3 +48,20 @@ def test_plans_have_no_python_code_and_no_single_task_windows(spark, small_dir,
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
     # no step gathers every row into one task
     assert "SinglePartition" not in plan, plan
+
+
+def test_partition_overwrite_keeps_untouched_partitions(spark, tmp_path):
+    from ticketyard.sources.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = [(1, 10, "a"), (2, 10, "b"), (3, 20, "c"), (4, None, "d")]
+    df = spark.createDataFrame(rows, "order_transaction_id bigint, event_id bigint, v string")
+    wh.overwrite("fact_order_transaction", df)
+    before = {r[0] for r in wh.read("fact_order_transaction").filter("event_id = 20").select("order_transaction_id")
+              .collect()}
+    current = wh.read("fact_order_transaction")
+    changed = current.filter("event_id = 10").selectExpr("order_transaction_id", "event_id", "upper(v) AS v")
+    wh.overwrite_partitions("fact_order_transaction", changed)
+    after = {r["order_transaction_id"]: (r["event_id"], r["v"]) for r in wh.read("fact_order_transaction").collect()}
+    assert after == {1: (10, "A"), 2: (10, "B"), 3: (20, "c"), 4: (None, "d")}
+    assert before == {3}
+    assert wh.read("fact_order_transaction").columns == ["order_transaction_id", "event_id", "v"]
