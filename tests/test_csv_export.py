@@ -105,3 +105,18 @@ def test_gold_tables_round_trip_through_csv(spark, small_dir):
     report = {r["table_name"]: r for r in jobs.export_gold_tables(spark, small_dir, out).collect()}
     assert set(report) == {"sales_by_affiliate", "sales_by_location", "sales_over_time"}
     assert all(r["matches"] and r["rows_written"] > 0 for r in report.values())
+
+
+def test_typed_csv_read_binds_by_position_whatever_the_header(spark, tmp_path):
+    from ticketyard.sources.exports import read_csv_typed
+    names = [n for n, _ in RAW_FIELDS]
+    header = ",".join(["buyer_email" if n == "email" else "email" if n == "buyer_email" else n for n in names])
+    row = _fields(event_id="38871000011", email="attendee@x.test", buyer_email="buyer@x.test", quantity="2",
+                  total_paid="12.5", zip="2134")
+    path = tmp_path / "export.csv"
+    path.write_text(header + "\r\n" + _line(row) + "\r\n")
+    got = read_csv_typed(spark, str(path)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["event_id"], r["email"], r["buyer_email"], r["quantity"], r["total_paid"], r["zip"]) == \
+        (38871000011, "attendee@x.test", "buyer@x.test", 2, 12.5, 2134)

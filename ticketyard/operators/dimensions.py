@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import calendar_columns, nulls_last_key, unpack_nulls_last
+from ..functions.columns import calendar_columns, fill_default, nulls_last_key, unpack_nulls_last
 from ..schema import NO_AFFILIATE
 from .keys import assign_keys
 
@@ -57,7 +57,7 @@ class DimensionSpec:
 
 
 DIM_AFFILIATE = DimensionSpec("dim_affiliate", "affiliate_id", "affiliate",
-                              lambda: F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)),
+                              lambda: fill_default("affiliate", NO_AFFILIATE),
                               defaults=(NO_AFFILIATE,))
 DIM_TICKET_TYPE = DimensionSpec("dim_ticket_type", "ticket_type_id", "ticket_type", lambda: F.col("ticket_type"))
 DIM_EVENT = DimensionSpec("dim_event", "event_id", "event_number", lambda: F.col("event_id"),

@@ -20,9 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import fill_default
 from ..schema import NO_AFFILIATE, NO_DISCOUNT
 from .dimensions import (DIM_AFFILIATE, DIM_ATTENDEE, DIM_DATE, DIM_EVENT, DIM_MONTH, DIM_ORDER_LOCATION,
-                         DIM_TICKET_TYPE, DIM_WEEK, STAMP, DimensionSpec, max_key, timestamp_literal)
+                         DIM_TICKET_TYPE, DIM_WEEK, STAMP, DimensionSpec, timestamp_literal)
 from .keys import assign_keys
 from .merge import upsert
 
@@ -63,9 +64,9 @@ def natural_rows(batch: DataFrame) -> DataFrame:
     return batch.select(
         F.col("event_id").alias("event_number"),
         F.col("attendee_id").alias("attendee_number"),
-        F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)).alias("affiliate"),
+        fill_default("affiliate", NO_AFFILIATE).alias("affiliate"),
         "order_location", "ticket_type", "order_date", "order_id",
-        F.coalesce(F.col("discount"), F.lit(NO_DISCOUNT)).alias("discount"),
+        fill_default("discount", NO_DISCOUNT).alias("discount"),
         "total_paid", "quantity",
     )
 
@@ -136,7 +137,7 @@ def merge_transaction_partitions(fact_with_partitions: DataFrame, partition: str
 
 
 def period_tuples(batch: DataFrame, dim: DataFrame, spec: PeriodFactSpec) -> DataFrame:
-    rows = batch.select("order_date", F.coalesce(F.col("discount"), F.lit(NO_DISCOUNT)).alias("discount"),
+    rows = batch.select("order_date", fill_default("discount", NO_DISCOUNT).alias("discount"),
                         "total_paid", "quantity")
     return lookup(rows, dim, spec.dimension).select(spec.foreign_key, *PERIOD_VALUES).distinct()
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators import facts as fx
 from ..operators import gold as gx
-from ..operators.dimensions import DIMENSIONS, build_dimension, new_members
+from ..operators.dimensions import DIMENSIONS, build_dimension, max_key, new_members
 from ..sources.warehouse import Warehouse, partition_column
 
 FACTS = {"fact_order_transaction": None, "fact_monthly_sales": fx.FACT_MONTHLY,
@@ -97,7 +97,7 @@ def merge_fact_partitions(wh: Warehouse, batch: DataFrame, tables: dict[str, Dat
     name = "fact_order_transaction"
     if source is None:
         source = fx.reduce_transaction_source(fx.star_lookup(batch, tables))
-    start = fx.max_key(tables[name], fx.TRANSACTION_KEY) + 1
+    start = max_key(tables[name], fx.TRANSACTION_KEY) + 1
     column = partition_column(wh.partitioned[name])
     merged = fx.merge_transaction_partitions(wh.read_with_partitions(name), column, source, load_ts, start)
     return wh.overwrite_partitions(name, merged)
