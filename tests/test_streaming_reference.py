@@ -11,7 +11,7 @@ from .oracle import assert_same, duck
 
 STREAM_JOBS = ["stream_bronze_ingest", "stream_dedupe_tickets", "stream_affiliate_revenue",
                "stream_hourly_event_sales", "stream_buyer_sessions", "stream_fact_upsert",
-               "stream_late_ticket_quarantine"]
+               "stream_late_ticket_quarantine", "stream_on_time_hourly_sales"]
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)

@@ -571,3 +571,11 @@ REFERENCE_SQL.update({
                                                     _quarantine("ticket_rows_next", "b2")])),
     "dimension_conflicts": _with(LAYERS_SQL, _union([_conflicts(n) for n, v in _DIMS.items() if v[4] == "rows"])),
 })
+
+REFERENCE_SQL["stream_on_time_hourly_sales"] = _with(LAYERS_SQL, f"""SELECT event_id,
+       date_trunc('hour', order_date) AS window_start, date_trunc('hour', order_date) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS rows, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets,
+       CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM c2, (SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w
+WHERE {_VALID_ORDER_TIME} AND order_date >= w.watermark
+GROUP BY ALL""")

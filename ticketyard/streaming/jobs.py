@@ -166,10 +166,14 @@ def stream_late_ticket_quarantine(spark: SparkSession, data_dir: str, allowed_la
     return spark.read.parquet(wh.path("late_quarantine")).select(*BRONZE_COLUMNS, "reason", "watermark")
 
 
-def late_quarantine_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals per event night of the rows the late-ticket stream accepted."""
+def stream_on_time_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals per event night of the rows the late-ticket stream accepted (not behind its watermark).
+
+    Runs the stream first, so the totals include every arrived file.
+    """
+    stream_late_ticket_quarantine(spark, data_dir)
     wh = WarehouseBuild(spark, data_dir).warehouse("stream-late-quarantine")
     partials = spark.read.parquet(wh.path("hourly_partials"))
     return partials.groupBy("event_id", "window_start", "window_end").agg(
-        F.sum("rows").alias("rows"), F.sum("tickets").alias("tickets"),
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("tickets").cast("bigint").alias("tickets"),
         F.sum("revenue").cast("double").alias("revenue"))
