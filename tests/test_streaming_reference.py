@@ -21,3 +21,49 @@ def test_stream_matches_sql_and_resumes(spark, small_dir, name):
     assert_same(job(spark, small_dir), con, REFERENCE_SQL[name])
     # a second run resumes from the checkpoint and must not add or change rows
     assert_same(job(spark, small_dir), con, REFERENCE_SQL[name])
+
+
+def test_dedupe_passes_each_row_once_when_the_later_export_arrives_after_a_restart(spark, small_dir, tmp_path):
+    import shutil
+    arrivals = tmp_path / "exports"
+    arrivals.mkdir()
+    shutil.copy(f"{small_dir}/ticket_rows.parquet", arrivals / "ticket_rows.parquet")
+    first = streaming.stream_dedupe_tickets(spark, str(arrivals)).count()
+    shutil.copy(f"{small_dir}/ticket_rows_next.parquet", arrivals / "ticket_rows_next.parquet")
+    final = streaming.stream_dedupe_tickets(spark, str(arrivals))
+    con = duck(small_dir)
+    assert first == con.execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM read_parquet("
+                                f"'{small_dir}/ticket_rows.parquet'))").fetchall()[0][0]
+    assert_same(final, con, REFERENCE_SQL["stream_dedupe_tickets"])
+
+
+@pytest.mark.parametrize("order", ["odd_first", "even_first"])
+def test_micro_batch_merges_end_as_one_merge_whatever_the_split(spark, small_dir, order):
+    from pyspark.sql import functions as F
+
+    from ticketyard.operators import facts as fx
+    from ticketyard.plans import star
+    from ticketyard.plans.layers import WarehouseBuild
+    from ticketyard.streaming.state import STREAM_DIMENSIONS, merge_micro_batch
+
+    build = WarehouseBuild(spark, small_dir)
+    complete = build.merged_star()
+    wh = build.warehouse(f"split-test-{order}")
+    star.initial_load(wh, build.silver("first"), build.load_ts)
+    second = build.silver("second")
+    odd = second.filter(F.pmod(F.xxhash64(*second.columns), F.lit(2)) == 1)
+    even = second.filter(F.pmod(F.xxhash64(*second.columns), F.lit(2)) == 0)
+    parts = [odd, even] if order == "odd_first" else [even, odd]
+    for i, part in enumerate(parts):
+        merge_micro_batch(wh, part, build.load_ts2, i)
+    merged = star.read_star(wh)
+
+    def natural(df, drop):
+        return sorted(map(repr, df.drop(*drop).collect()))
+    view_drop = ["order_transaction_id", "last_updated_on"]
+    assert natural(fx.show_transaction_fact(merged["fact_order_transaction"], merged), view_drop) == \
+        natural(fx.show_transaction_fact(complete["fact_order_transaction"], complete), view_drop)
+    from ticketyard.operators.dimensions import DIMENSIONS
+    for name in STREAM_DIMENSIONS:
+        drop = [DIMENSIONS[name].key, "last_updated_on"]
+        assert natural(merged[name], drop) == natural(complete[name], drop), name
