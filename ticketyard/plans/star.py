@@ -127,9 +127,10 @@ def incremental_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime
 
 
 def table_counts(spark, tables: dict[str, DataFrame], order: list[str]) -> DataFrame:
-    """One row per table with its row count (each count reads Parquet footers or one column)."""
-    rows = [(name, int(tables[name].count())) for name in order]
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
+    """One row per table with its row count; the counts run as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = dict(zip(order, pool.map(lambda name: int(tables[name].count()), order)))
+    return spark.createDataFrame([(name, counts[name]) for name in order], COUNT_SCHEMA)
 
 
 def build_gold(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
