@@ -524,3 +524,16 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def additive_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and tickets summed per month member and discount over the merged transaction fact.
+
+    Unlike the monthly fact, which keeps distinct (member, discount, price, quantity) tuples, equal tickets
+    add up here.
+    """
+    fact, dims = _star(spark, data_dir)
+    totals = fx.period_totals(fact, dims["dim_date"], dims["dim_month"], fx.FACT_MONTHLY)
+    members = dims["dim_month"].select(F.col("month_id").alias("_m"), "order_date")
+    return totals.join(members, totals["month_id"] == members["_m"], "left").select(
+        "order_date", "discount", "total_paid", "quantity")

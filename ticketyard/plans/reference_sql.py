@@ -579,3 +579,8 @@ REFERENCE_SQL["stream_on_time_hourly_sales"] = _with(LAYERS_SQL, f"""SELECT even
 FROM c2, (SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w
 WHERE {_VALID_ORDER_TIME} AND order_date >= w.watermark
 GROUP BY ALL""")
+
+REFERENCE_SQL["additive_period_sales"] = _with(STAR_CTES, """SELECT d.order_date, f.discount,
+       CAST(sum(CAST(f.total_paid AS DECIMAL(18, 2))) AS DOUBLE) AS total_paid, CAST(sum(f.quantity) AS BIGINT) AS quantity
+FROM fact_2 f LEFT JOIN dim_date_2 d ON f.date_id = d.date_id
+GROUP BY d.order_date, f.discount""")
