@@ -89,3 +89,13 @@ def test_identity_links_match_union_find(spark, medium_dir, clean_rows):
     got = {r["email"]: (r["identity"], r["members"]) for r in jobs.buyer_identity_links(spark, medium_dir).collect()}
     assert got == want
     assert any(size > 1 for _, size in want.values())
+
+
+def test_long_chains_of_addresses_end_in_one_identity(spark):
+    from ticketyard.operators.identity import connected_labels
+    n = 1000  # made-up addresses, each linked to the next
+    nodes = spark.range(n).selectExpr("format_string('%04d@x', id) AS node")
+    edges = spark.range(n - 1).selectExpr("format_string('%04d@x', id) AS a", "format_string('%04d@x', id + 1) AS b")
+    labels = connected_labels(nodes, edges)
+    assert labels.select("label").distinct().collect() == [("0000@x",)]
+    assert labels.count() == n

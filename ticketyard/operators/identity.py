@@ -1,13 +1,7 @@
 """Linking e-mail addresses into identities: connected components of the e-mail graph.
 
 Two addresses are linked when one row carries them as attendee and buyer
-e-mail. Components are found by label propagation with pointer jumping:
-every address starts labelled with itself; each round takes the smallest
-label among an address's neighbours and then the label of that label, which
-halves long chains, until no label changes. Each round is a join and a
-grouped minimum (a partial aggregate, so a box-office address linked to
-thousands of attendees is combined map-side), written to the checkpoint
-folder to keep the plan short.
+e-mail; an identity is a group of addresses reachable from each other.
 """
 
 from __future__ import annotations
@@ -15,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .keys import materialise
-
-MAX_ROUNDS = 64
+from .components import component_labels
 
 
 def normalise_email(c: str) -> F.Column:
@@ -25,11 +17,10 @@ def normalise_email(c: str) -> F.Column:
 
 
 def email_edges(clean: DataFrame) -> DataFrame:
-    """Distinct links between two different addresses, in both directions."""
-    pairs = (clean.select(normalise_email("email").alias("a"), normalise_email("buyer_email").alias("b"))
-                  .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-                  .distinct())
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    """Distinct links between two different addresses."""
+    return (clean.select(normalise_email("email").alias("a"), normalise_email("buyer_email").alias("b"))
+                 .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+                 .distinct())
 
 
 def email_nodes(clean: DataFrame) -> DataFrame:
@@ -38,26 +29,10 @@ def email_nodes(clean: DataFrame) -> DataFrame:
     return nodes.filter(F.col("node").isNotNull()).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label = the smallest node of the node's component."""
-    labels = materialise(nodes.select("node", F.col("node").alias("label")), "identity-labels")
-    edges = materialise(edges, "identity-edges")
-    for _ in range(max_rounds):
-        # smallest label among each node's neighbours, and its own
-        offered = edges.join(labels, edges["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # pointer jumping: adopt the label of one's label
-        parent = proposed.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (proposed.join(parent, proposed["label"] == parent["_p"], "left")
-                          .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label")))
-                                  .alias("label")))
-        jumped = materialise(jumped, "identity-labels")
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-                         .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"e-mail components did not settle within {max_rounds} rounds")
+    linked = component_labels(edges, "a", "b", "identity")
+    return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def identity_links(clean: DataFrame) -> DataFrame:

@@ -192,9 +192,7 @@ def location_sales_named(spark: SparkSession, data_dir: str, ids=CHOSEN_LOCATION
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the gold tables over the merged star and return the publication report."""
-    build = WarehouseBuild(spark, data_dir)
-    tables = build.merged_star()
-    return star.publish_gold(build.warehouse("merged"), tables)
+    return WarehouseBuild(spark, data_dir).publish_gold()
 
 
 # -- keys and new members --------------------------------------------------------------
@@ -229,7 +227,8 @@ def new_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 _refreshed: set[str] = set()
 
 
-def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild") -> dict[str, DataFrame]:
+def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild",
+            fail_on_error: bool = True) -> dict[str, DataFrame]:
     """Full refresh from both exports to gold in its own warehouse; returns every table written."""
     build = WarehouseBuild(spark, data_dir)
     wh = build.warehouse(stage)
@@ -242,7 +241,7 @@ def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild") -> dict[
     tables["silver_batch_2"] = wh.overwrite("silver_batch_2", tables["silver_second"])
     star.initial_load(wh, tables["silver_batch_1"], build.load_ts)
     tables.update(star.incremental_load(wh, tables["silver_batch_2"], build.load_ts2, batch_id="second"))
-    star.publish_gold(wh, tables)
+    star.publish_gold(wh, tables, fail_on_error)
     tables.update({name: wh.read(name) for name in star.GOLD_ORDER})
     _refreshed.add(wh.root)
     return tables
@@ -334,7 +333,7 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = WarehouseBuild(spark, data_dir).warehouse("rebuild")
     if wh.root not in _refreshed:
-        rebuild(spark, data_dir)
+        rebuild(spark, data_dir, fail_on_error=False)
     return spark.createDataFrame(quality_gate(wh), GATE_SCHEMA)
 
 
@@ -449,7 +448,7 @@ def read_export_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest exported CSV files into a typed bronze table, each file once; malformed lines are quarantined."""
-    wh = WarehouseBuild(spark, data_dir).warehouse("ingest")
+    wh = WarehouseBuild(spark, data_dir).state("ingest")
     return csvx.ingest_export_files(spark, _csv_lines(spark, data_dir), wh.path("bronze_export"),
                                     wh.path("export_quarantine"), wh.path("ingested_files"))
 

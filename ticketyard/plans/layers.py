@@ -4,21 +4,21 @@
 rows and quarantine, silver, the initial star from the first export, the merge
 of the later export, and the gold tables. Queries that need a layer ask for
 it; a layer already built in this process for the same exports and stamps is
-reused instead of being rebuilt. Stored state that outlives a process
-(streaming checkpoints, the ingest log) sits under a folder named after the
-exports, the stamps and the package's code, so a changed job never resumes
-state another version wrote.
+reused instead of being rebuilt. Every process builds in a folder of its own,
+so jobs started side by side over the same exports never write into each
+other's tables. Only state that must outlive a process (streaming checkpoints
+with their tables, the ingest log) sits under a fixed folder, named after the
+exports, the stamps and ``STATE_FORMAT``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_rows, project_silver, quarantined_rows, to_bronze
-from ..session import prepare_session, warehouse_root
+from ..session import RUN_ID, prepare_session, warehouse_root
 from ..sources.exports import FIRST_EXPORT, LATER_EXPORT, read_export
 from ..sources.warehouse import Warehouse
 from . import star
@@ -30,17 +30,8 @@ EXPORTS = {"first": FIRST_EXPORT, "second": LATER_EXPORT}
 _built: dict[tuple, list[str]] = {}
 
 
-def _code_fingerprint() -> str:
-    """A digest of this package's source, so state written by other code is never resumed."""
-    package = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        digest.update(path.relative_to(package).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:8]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+# Raised by hand when the layout of stored streaming or ingest state changes.
+STATE_FORMAT = 2
 
 
 class WarehouseBuild:
@@ -50,14 +41,20 @@ class WarehouseBuild:
                  load_ts: str = LOAD_TS, load_ts2: str = LOAD_TS2):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
-        digest = hashlib.sha1(f"{self.data_dir}|{load_ts}|{load_ts2}|{CODE_FINGERPRINT}".encode()).hexdigest()[:10]
-        self.root = f"{(root or warehouse_root(spark)).rstrip('/')}/build-{digest}"
+        digest = hashlib.sha1(f"{self.data_dir}|{load_ts}|{load_ts2}|{STATE_FORMAT}".encode()).hexdigest()[:10]
+        base = (root or warehouse_root(spark)).rstrip("/")
+        self.root = f"{base}/run-{RUN_ID}/build-{digest}"
+        self.state_root = f"{base}/state-{digest}"
         self.load_ts = load_ts
         self.load_ts2 = load_ts2
 
     def warehouse(self, stage: str) -> Warehouse:
         return Warehouse(self.spark, f"{self.root}/{stage}")
 
+    def state(self, name: str) -> Warehouse:
+        """Tables and checkpoints that a later process resumes from."""
+        return Warehouse(self.spark, f"{self.state_root}/{name}")
+
     def _memo(self, stage: str):
         return (self.root, stage)
 
@@ -119,10 +116,18 @@ class WarehouseBuild:
         if key not in _built:
             tables = self.merged_star()
             wh = self.warehouse("merged")
-            star.publish_gold(wh, tables)
+            # readers get the totals as they are; only publishing fails on a failed check
+            star.publish_gold(wh, tables, fail_on_error=False)
             _built[key] = list(star.GOLD_ORDER)
         return self._tables("merged", key)
 
+    def publish_gold(self) -> DataFrame:
+        """Rebuild the gold tables, keep them for later readers, and fail if a publication check fails."""
+        tables = self.merged_star()
+        report = star.publish_gold(self.warehouse("merged"), tables)
+        _built[self._memo("gold")] = list(star.GOLD_ORDER)
+        return report
+
 
 def forget_builds() -> None:
     """Drop the in-process record of built layers, so the next request rebuilds them."""

@@ -50,9 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-_RUN_ID = uuid.uuid4().hex[:12]
+# Names the folders this process writes; no other process uses them.
+RUN_ID = uuid.uuid4().hex[:12]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint folder for one materialised result."""
-    return _join(checkpoint_root(spark), f"materialised-{_RUN_ID}", f"{label}-{uuid.uuid4().hex[:12]}")
+    return _join(checkpoint_root(spark), f"materialised-{RUN_ID}", f"{label}-{uuid.uuid4().hex[:12]}")

@@ -20,8 +20,8 @@ TIMESTAMP_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _FIELDS = [f"_f{i}" for i in range(len(RAW_FIELDS))]
 _TEXT_SCHEMA = ", ".join(f"{f} STRING" for f in _FIELDS)
-# A double-quoted field, with "" standing for one quote inside it.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted piece; a field with doubled quotes inside is several such pieces in a row.
+_QUOTED = r'"[^"]*"'
 
 
 def field_count(text: str | Column) -> Column:

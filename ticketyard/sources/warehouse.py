@@ -71,17 +71,18 @@ class Warehouse:
         return f"{self.database}.{name}"
 
     def reset(self) -> None:
-        """Recreate the catalog database; table files are replaced as each table is rewritten."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
-        self.spark.sql(f"CREATE DATABASE {self.database}")
+        """Make sure the catalog database exists; each table's name follows its latest write."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
     def _register(self, name: str) -> None:
+        """Point the table's name at the files just written, partitions included."""
+        table = self.qualified(name)
         with _CATALOG_LOCK:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-            if self.spark.catalog.tableExists(self.qualified(name)):
-                self.spark.catalog.refreshTable(self.qualified(name))
-            else:
-                self.spark.catalog.createTable(self.qualified(name), path=self.path(name), source="parquet")
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # external: its files stay
+            self.spark.catalog.createTable(table, path=self.path(name), source="parquet")
+            if name in self.partitioned:
+                self.spark.catalog.recoverPartitions(table)
 
     # -- reads -------------------------------------------------------------------
     def exists(self, name: str) -> bool:

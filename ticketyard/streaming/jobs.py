@@ -22,11 +22,11 @@ from ..plans.star import initial_load, read_star
 from ..schema import BRONZE_COLUMNS, NO_AFFILIATE, RAW_COLUMNS
 from ..sources.exports import FIRST_EXPORT, LATER_EXPORT
 from . import sources as ss
-from .state import merge_micro_batch, route_late_rows, sessions_for_buyers
+from .state import hourly_sums, merge_micro_batch, route_late_rows, sessions_for_buyers, write_batch_partition
 
 
 def _warehouse(spark, data_dir, name: str):
-    return WarehouseBuild(spark, data_dir).warehouse(f"stream-{name}")
+    return WarehouseBuild(spark, data_dir).state(f"stream-{name}")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,56 +56,49 @@ def _clean_stream(spark, data_dir, names) -> DataFrame:
 
 
 def stream_affiliate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live revenue total per affiliate, kept in streaming state and upserted after each micro-batch."""
-    ss.use_disk_state(spark)
+    """A live revenue total per affiliate: partial sums stored per micro-batch, added up on reading.
+
+    A replayed micro-batch replaces its own partial sums, so a crash at any
+    point loses no total and counts no row twice.
+    """
     wh = _warehouse(spark, data_dir, "affiliate-revenue")
     clean = _clean_stream(spark, data_dir, [LATER_EXPORT])
-    totals = clean.groupBy(F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)).alias("affiliate")).agg(
-        F.count("*").alias("rows"), F.sum(money("total_paid")).alias("_revenue"))
-    out = wh.path("affiliate_revenue")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        ss.upsert_rows(spark, batch, out, ["affiliate"], f"affiliate-revenue-{batch_id}")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy(F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)).alias("affiliate")).agg(
+            F.count("*").alias("rows"), F.sum(money("total_paid")).alias("revenue"))
+        write_batch_partition(partial, wh.path("partials"), batch_id)
 
-    ss.run_to_completion(totals.writeStream.outputMode("update").foreachBatch(publish)
+    ss.run_to_completion(clean.writeStream.foreachBatch(store)
                          .option("checkpointLocation", wh.path("_checkpoint")))
-    stored = spark.read.parquet(out)
-    return stored.select("affiliate", "rows", F.round(F.col("_revenue"), 2).cast("double").alias("revenue"))
+    return spark.read.parquet(wh.path("partials")).groupBy("affiliate").agg(
+        F.sum("rows").alias("rows"), F.round(F.sum("revenue"), 2).cast("double").alias("revenue"))
 
 
-def stream_hourly_event_sales(spark: SparkSession, data_dir: str, allowed_lateness: str = "400 days") -> DataFrame:
+def stream_hourly_event_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets and revenue per event night and hour of order time, maintained as rows arrive.
 
-    The watermark trails the latest order time by ``allowed_lateness``, longer
-    than a season, so no sale is dropped as late while windows older than
-    that are eventually released from state.
+    Each micro-batch stores its own hourly sums and the reader adds them up.
+    No watermark is involved, so no sale is dropped however late it arrives
+    and however far in the future another row's order time lies.
     """
-    ss.use_disk_state(spark)
     wh = _warehouse(spark, data_dir, "hourly-event-sales")
     clean = _clean_stream(spark, data_dir, [LATER_EXPORT]).filter(F.col("order_date").isNotNull())
-    hourly = (clean.withWatermark("order_date", allowed_lateness)
-                   .groupBy("event_id", F.window("order_date", "1 hour"))
-                   .agg(F.count("*").alias("rows"),
-                        F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("tickets"),
-                        F.sum(money("total_paid")).alias("_revenue"))
-                   .select("event_id", F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"), "rows", "tickets", "_revenue"))
-    out = wh.path("hourly_event_sales")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        ss.upsert_rows(spark, batch, out, ["event_id", "window_start"], f"hourly-{batch_id}")
-
-    ss.run_to_completion(hourly.writeStream.outputMode("update").foreachBatch(publish)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(hourly_sums(batch), wh.path("partials"), batch_id)
+
+    ss.run_to_completion(clean.writeStream.foreachBatch(store)
                          .option("checkpointLocation", wh.path("_checkpoint")))
-    stored = spark.read.parquet(out)
-    return stored.select("event_id", "window_start", "window_end", "rows", "tickets",
-                         F.col("_revenue").cast(MONEY).cast("double").alias("revenue"))
+    return spark.read.parquet(wh.path("partials")).groupBy("event_id", "window_start", "window_end").agg(
+        F.sum("rows").alias("rows"), F.sum("tickets").alias("tickets"),
+        F.sum("revenue").cast(MONEY).cast("double").alias("revenue"))
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later export into the star micro-batch by micro-batch: dimensions first, then the fact."""
     build = WarehouseBuild(spark, data_dir)
-    wh = build.warehouse("stream-star")
+    wh = build.state("stream-star")
     if not wh.exists("fact_order_transaction"):
         initial_load(wh, build.silver("first"), build.load_ts)
     silver = cl.project_silver(_clean_stream(spark, data_dir, [LATER_EXPORT]))
@@ -150,7 +143,7 @@ def stream_late_ticket_quarantine(spark: SparkSession, data_dir: str, allowed_la
     reason.
     """
     build = WarehouseBuild(spark, data_dir)
-    wh = build.warehouse("stream-late-quarantine")
+    wh = build.state("stream-late-quarantine")
     valid = qa.valid_timestamp("order_date")
     if not wh.exists("progress"):
         seed = build.clean("first").filter(valid).agg(F.max("order_date").alias("max_order_date"))
@@ -172,7 +165,7 @@ def stream_on_time_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame
     Runs the stream first, so the totals include every arrived file.
     """
     stream_late_ticket_quarantine(spark, data_dir)
-    wh = WarehouseBuild(spark, data_dir).warehouse("stream-late-quarantine")
+    wh = WarehouseBuild(spark, data_dir).state("stream-late-quarantine")
     partials = spark.read.parquet(wh.path("hourly_partials"))
     return partials.groupBy("event_id", "window_start", "window_end").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("tickets").cast("bigint").alias("tickets"),

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.keys import materialise
 from ..sources.exports import bind_by_position, table_path
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,11 +32,11 @@ def use_disk_state(spark: SparkSession) -> None:
 def export_stream(spark: SparkSession, data_dir: str, names: Sequence[str], files_per_trigger: int = 1) -> DataFrame:
     """Rows of the named exports in ``data_dir`` as a stream, typed by position."""
     schema = spark.read.parquet(table_path(data_dir, names[0])).schema
+    # an export is one file or a folder of part files; the path pattern matches both
     pattern = "{" + ",".join(f"{n}.parquet" for n in names) + "}"
     stream = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(data_dir))
+              .parquet(f"{data_dir.rstrip('/')}/{pattern}"))
     return bind_by_position(stream)
 
 
@@ -54,24 +53,3 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
-
-
-def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], label: str) -> None:
-    """Replace the stored rows whose key appears in ``rows`` (NULL equals NULL), keep the others.
-
-    Used for running aggregates emitted in update mode: each emitted row is
-    the current value of its group, so replaying a micro-batch writes the same
-    values again.
-    """
-    current = read_or_none(spark, path)
-    if current is None:
-        merged = rows
-    else:
-        cond = None
-        for k in keys:
-            term = current[k].eqNullSafe(rows[k])
-            cond = term if cond is None else cond & term
-        merged = current.join(rows, cond, "left_anti").unionByName(rows)
-        merged = materialise(merged, label)
-    merged.write.mode("overwrite").parquet(path)
-

@@ -97,12 +97,21 @@ def sessions_for_buyers(wh: Warehouse, batch: DataFrame, batch_id: int, gap_minu
     wh.overwrite("sessions", fresh)
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Store a micro-batch's output under its batch number; a replayed batch replaces its own output."""
     (df.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
 
+def hourly_sums(rows: DataFrame) -> DataFrame:
+    """Rows, tickets and revenue per event night and hour of order time."""
+    hourly = rows.groupBy("event_id", F.window("order_date", "1 hour").alias("w")).agg(
+        F.count("*").alias("rows"), F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("tickets"),
+        F.sum(F.col("total_paid").cast("decimal(18,2)")).alias("revenue"))
+    return hourly.select("event_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "rows", "tickets", "revenue")
+
+
 def route_late_rows(wh: Warehouse, batch: DataFrame, batch_id: int, lateness_seconds: int,
                     valid: F.Column) -> None:
     """Quarantine rows behind the watermark, add the others to hourly totals, then advance the watermark.
@@ -122,15 +131,10 @@ def route_late_rows(wh: Warehouse, batch: DataFrame, batch_id: int, lateness_sec
                .when(F.col("order_date") < F.col("watermark"), F.lit("late")))
     routed = rows.withColumn("reason", reason).persist()
     try:
-        _write_batch_partition(routed.filter(F.col("reason").isNotNull()), wh.path("late_quarantine"), batch_id)
+        write_batch_partition(routed.filter(F.col("reason").isNotNull()), wh.path("late_quarantine"), batch_id)
         on_time = routed.filter(F.col("reason").isNull())
-        hourly = on_time.groupBy("event_id", F.window("order_date", "1 hour").alias("w")).agg(
-            F.count("*").alias("rows"), F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("tickets"),
-            F.sum(F.col("total_paid").cast("decimal(18,2)")).alias("revenue"))
-        _write_batch_partition(hourly.select("event_id", F.col("w.start").alias("window_start"),
-                                             F.col("w.end").alias("window_end"), "rows", "tickets", "revenue"),
-                               wh.path("hourly_partials"), batch_id)
+        write_batch_partition(hourly_sums(on_time), wh.path("hourly_partials"), batch_id)
         newest = batch.filter(valid).agg(F.max("order_date").alias("max_order_date"))
-        _write_batch_partition(newest, wh.path("progress"), batch_id)
+        write_batch_partition(newest, wh.path("progress"), batch_id)
     finally:
         routed.unpersist()
