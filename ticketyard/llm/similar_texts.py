@@ -35,8 +35,10 @@ from .shingles import mix, shingle_sets
 PIECES = 3
 PART_LOAD = 5.5
 #: Signatures that a task gathers before it passes them on, and members of one signature compared at a time.
-SIGNATURES_AT_ONCE = 2_000_000
+SIGNATURES_AT_ONCE = 1_000_000
 BLOCK = 1000
+#: Members of a shared signature that one stored row lists.
+LISTED = 10_000
 SKETCH_BITS = (64, 8192)
 
 
@@ -152,14 +154,26 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     sizes = np.diff(starts, append=len(key))
     names = np.add.reduceat(mix(doc.view(np.uint64) + np.uint64(1)), starts).view(np.int64)
-    several = np.repeat(sizes > 1, sizes)
-    return pd.DataFrame({"name": np.repeat(names, sizes)[several], "size": np.repeat(sizes, sizes)[several],
-                         "head": np.repeat(doc[starts], sizes)[several], "doc": doc[several]})
+    rows = [(name, at // LISTED, size, doc[start], doc[start + at:start + min(at + LISTED, size)])
+            for name, start, size in zip(names, starts, sizes) if size > 1 for at in range(0, size, LISTED)]
+    found = pd.DataFrame(rows, columns=["name", "list", "size", "head", "docs"])
+    return found.drop_duplicates(["name", "list"])
 
 
-def _link_test(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough, first by sketch, then by the whole sets."""
-    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first, made, sizes in shingle_sets(batch["text"]):
+            ends = np.cumsum(sizes)
+            yield pd.DataFrame({"doc": batch["doc_id"].iloc[first:first + len(sizes)],
+                                "shingles": [made[a:b].tobytes() for a, b in zip(ends - sizes, ends)]})
+
+
+def _link_test(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough.
+
+    Sketches rule out most pairs; only texts of pairs that are left are read again for their whole sets.
+    """
+    def joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("doc").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
         return pairs
@@ -175,10 +189,14 @@ def _link_test(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             both = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * both >= 75 * (len(x) + len(y) - both)
         return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
-    possible = joined(pairs, "sketch", "n").filter(
+    sketches = described.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
+    possible = joined(pairs, sketches, "sketch", "n").filter(
         (4 * F.col("n_a") >= 3 * F.col("n_b")) & (4 * F.col("n_b") >= 3 * F.col("n_a")))
-    possible = possible.filter(may_link("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b")
-    return joined(possible, "shingles").filter(link("shingles_a", "shingles_b")).select("a", "b")
+    possible = materialise(possible.filter(may_link("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b"), "possible")
+    ends = possible.select(F.col("a").alias("doc")).unionByName(possible.select(F.col("b").alias("doc"))).distinct()
+    sets = materialise(docs.join(ends, F.col("doc_id") == F.col("doc"), "left_semi")
+                       .mapInPandas(_full_sets, "doc long, shingles binary"), "shingles")
+    return joined(possible, sets, "shingles").filter(link("shingles_a", "shingles_b")).select("a", "b")
 
 
 def _across(block: pd.DataFrame) -> pd.DataFrame:
@@ -212,33 +230,23 @@ def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "
                 total = [np.concatenate([[np.uint64(0)], np.cumsum(x)]).astype(np.uint64)
                          for x in (made, mix(made + np.uint64(7)))]
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:first + len(sizes)], "n_shingles": sizes,
+                                    "sketch": [parity_sketch(made[a:b]) for a, b in zip(ends - sizes, ends)],
                                     **{f"h{i}": (t[ends] - t[ends - sizes]).view(np.int64) for i, t in enumerate(total)}})
-    described_docs = materialise(docs.mapInPandas(described, "doc_id long, n_shingles long, h0 long, h1 long"), "sets")
+    described_docs = materialise(docs.mapInPandas(described, "doc_id long, n_shingles long, sketch binary, h0 long, h1 long"), "sets")
     equal = described_docs.filter("n_shingles > 0").groupBy("h0", "h1", "n_shingles").agg(F.min("doc_id").alias("a"))
     equal = described_docs.join(equal, ["h0", "h1", "n_shingles"]).filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
 
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = materialise(
         docs.mapInPandas(_signature_rows(buckets), "bucket long, keys binary, docs binary")
-        .groupBy("bucket").applyInPandas(_shared, "name long, size long, head long, doc long").distinct(), "signatures")
-    members = groups.select("doc").distinct()
-
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, made, sizes in shingle_sets(batch["text"]):
-                ends = np.cumsum(sizes)
-                own = [made[a:b] for a, b in zip(ends - sizes, ends)]
-                yield pd.DataFrame({"doc": batch["doc_id"].iloc[first:first + len(sizes)], "n": sizes,
-                                    "sketch": [parity_sketch(x) for x in own], "shingles": [x.tobytes() for x in own]})
-    sets = materialise(docs.join(members, F.col("doc_id") == F.col("doc"), "left_semi")
-                       .mapInPandas(full_sets, "doc long, n long, sketch binary, shingles binary"), "shingles")
-
-    stars = groups.filter("head != doc").select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
-    links = materialise(_link_test(stars, sets).unionByName(equal), "links")
+        .groupBy("bucket").applyInPandas(_shared, "name long, list long, size long, head long, docs array<long>")
+        .dropDuplicates(["name", "list"]), "signatures")
+    stars = groups.select(F.col("head").alias("a"), F.explode("docs").alias("b")).filter("a != b").distinct()
+    links = materialise(_link_test(stars, described_docs, docs).unionByName(equal), "links")
     labels = component_labels(links, "a", "b", "similar")
 
     # members of one signature that are in different groups so far
-    own = (groups.filter("size > 2").select("name", "size", "doc").distinct()
+    own = (groups.filter("size > 2").select("name", "size", F.explode("docs").alias("doc"))
            .join(labels.withColumnRenamed("node", "doc"), "doc", "left")
            .withColumn("label", F.coalesce("label", "doc")))
     mixed = own.groupBy("name").agg((F.min("label") < F.max("label")).alias("mixed")).filter("mixed").select("name")
@@ -246,10 +254,10 @@ def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "
     spread = (own.join(mixed, "name").withColumn("x", block)
               .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / BLOCK) - 1)))
               .withColumn("side", F.when(F.col("x") == F.col("y"), 1).when(F.col("x") < F.col("y"), 0).otherwise(2))
-              .join(sets.select("doc", "n", "sketch"), "doc")
+              .join(described_docs.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch"), "doc")
               .select("name", F.least("x", "y").alias("p"), F.greatest("x", "y").alias("q"), "side", "doc", "label", "n", "sketch"))
     more = spread.groupBy("name", "p", "q").applyInPandas(_across, "a long, b long").distinct()
-    more = materialise(_link_test(more, sets), "links")
+    more = materialise(_link_test(materialise(more, "pairs"), described_docs, docs), "links")
     if more.limit(1).count():
         labels = component_labels(links.unionByName(more), "a", "b", "similar")
     return described_docs.join(labels, F.col("doc_id") == F.col("node"), "left").select(
