@@ -63,6 +63,8 @@ def test_removed_bytes_equal_a_plain_search(spark, tmp_path, monkeypatch, sorted
 def test_a_text_longer_than_a_stretch(monkeypatch):
     r = random.Random(1)
     text = bytes(r.choice(b"abcdefgh") for _ in range(5000))
-    whole = [x.tolist() for x in repeated_text.anchors(text)]
+    whole = set(repeated_text.anchors(text)[0].tolist())
     monkeypatch.setattr(repeated_text, "BYTES_AT_ONCE", 700)
-    assert [x.tolist() for x in repeated_text.anchors(text)] == whole
+    place, begin, end = repeated_text.anchors(text)[:3]
+    assert set(place.tolist()) == whole
+    assert sum(end - begin - LENGTH + 1) == len(text) - LENGTH + 1

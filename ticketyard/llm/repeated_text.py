@@ -6,11 +6,11 @@ document of smaller key. Such strings are found over all documents as follows.
 1. From every string of that length the smallest of its ``GRAM``-byte pieces
    is chosen as an anchor, so equal strings have equal anchors in equal
    places. About one byte in seventeen starts an anchor.
-2. Around an anchor lies its context: all strings of the length that hold it.
-   Where an earlier document has the same context, it is removed whole; only
-   the first document with each context needs a closer look.
-3. Where an anchor has several contexts, the first document with each sends
-   its bytes. The contexts of an anchor are joined and suffix-sorted (see
+2. Around an anchor lies its context: all strings that chose it. Where an
+   earlier document has the same context, it is removed whole; only the first
+   document with each context needs a closer look.
+3. Where contexts of an anchor differ but agree for some way to its left or
+   right, the first document with each sends its bytes. The contexts of an anchor are joined and suffix-sorted (see
    ``suffix_groups``); strings of the length then stand side by side, and the
    smallest key among equals decides.
 """
@@ -29,7 +29,7 @@ from .shingles import mix
 from .suffix_groups import suffix_array
 
 LENGTH, GRAM = 50, 18
-REACH = LENGTH - GRAM  # how far a context extends to either side of its anchor
+REACH = LENGTH - GRAM  # what a string has beside its anchor, so at least half of it on one side
 ANCHORS_AT_ONCE = 1_000_000
 BYTES_AT_ONCE = 1_000_000
 #: Contexts are suffix-sorted in runs of about so many bytes. An anchor with more than that many bytes of
@@ -53,33 +53,37 @@ class Hashes:
         return mix((self.sums[ends] - self.sums[starts]) * _BACK[starts])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of a text's anchors, the hash of each, and the hash of its context."""
+def anchors(text: bytes) -> tuple[np.ndarray, ...]:
+    """A text's anchors: place, begin and end of the context, and hashes of the anchor, the context and either side.
+
+    A side reaches half of ``REACH`` beyond the anchor; its hash is 0 where the text ends before that.
+    """
     data = np.frombuffer(text, dtype=np.uint8)
     found = []
-    for at in range(0, max(len(data) - LENGTH + 1, 0), BYTES_AT_ONCE - 2 * LENGTH):
-        # neighbouring stretches share what an anchor near their border needs
-        low, high = max(0, at - LENGTH), min(len(data), at + BYTES_AT_ONCE - LENGTH)
+    for low in range(0, max(len(data) - LENGTH + 1, 0), BYTES_AT_ONCE):
+        # a stretch chooses the anchors of the strings that start in it
+        high = min(len(data), low + BYTES_AT_ONCE + LENGTH - 1)
         hashes = Hashes(data[low:high])
         starts = np.arange(high - low - GRAM + 1)
         value = hashes.of(starts, starts + GRAM)
-        # the smallest of each run of pieces, the first of equals: values carry their place in the low bits
-        least = (value & ~np.uint64(0xFFFFF)) | starts.astype(np.uint64)
+        # the smallest piece of each string, the first of equals: values carry their place in the low bits
+        least = (value & ~np.uint64(0xFFFFFF)) | starts.astype(np.uint64)
         width = 1
         while width < REACH + 1:
             step = min(width, REACH + 1 - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
-        place = np.unique(least & np.uint64(0xFFFFF)).astype(np.int64)
-        own = (place + low >= at) | (at == 0)
-        inner = (place + low < at + BYTES_AT_ONCE - 2 * LENGTH) | (high == len(data))
-        place = place[own & inner]
-        begin, end = np.maximum(place - REACH, 0), np.minimum(place + LENGTH, high - low)
+        place = (least & np.uint64(0xFFFFFF)).astype(np.int64)
+        begin = np.flatnonzero(np.diff(place, prepend=-1))
+        end = np.append(begin[1:], len(place)) - 1 + LENGTH
+        place = place[begin]
         context = hashes.of(begin, end) + mix(((place - begin) * LENGTH * 2 + end - place).astype(np.uint64))
-        found.append((place + low, value[place], context))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found))
+        left, right = np.maximum(place - REACH // 2, 0), np.minimum(place + GRAM + REACH // 2, high - low)
+        sides = [np.where(fits, hashes.of(x, y) | np.uint64(1), np.uint64(0)).astype(np.uint32) for x, y, fits in (
+            (left, place, place >= REACH // 2), (place, right, right == place + GRAM + REACH // 2))]
+        found.append((place + low, begin + low, end + low, value[place], context, *sides))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (
+        *[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.uint32)] * 2)
 
 
 def _anchor_rows(buckets: int):
@@ -87,20 +91,23 @@ def _anchor_rows(buckets: int):
         held, size = [], 0
 
         def flushed() -> pd.DataFrame:
-            key, context, doc = (np.concatenate(x) for x in zip(*held))
+            key, context, left, right, doc = (np.concatenate(x) for x in zip(*held))
             bucket = (key % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((doc, bucket))
-            bucket, key, context, doc = bucket[order], (key[order] // np.uint64(buckets)).astype(np.uint32), context[order], doc[order]
+            bucket, key = bucket[order], (key[order] // np.uint64(buckets)).astype(np.uint32)
+            context, left, right, doc = (x[order] for x in (context, left, right, doc))
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
             ends = [*cuts[1:].tolist(), len(key)]
             return pd.DataFrame({"bucket": bucket[cuts], "keys": [key[a:b].tobytes() for a, b in zip(cuts, ends)],
                                  "contexts": [context[a:b].tobytes() for a, b in zip(cuts, ends)],
+                                 "lefts": [left[a:b].tobytes() for a, b in zip(cuts, ends)],
+                                 "rights": [right[a:b].tobytes() for a, b in zip(cuts, ends)],
                                  "docs": [np.diff(doc[a:b], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
                                           for a, b in zip(cuts, ends)]})
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                _, key, context = anchors((text or "").encode())
-                held.append((key, context, np.full(len(key), doc, dtype=np.int64)))
+                *_, key, context, left, right = anchors(text.encode())
+                held.append((key, context, left, right, np.full(len(key), doc, dtype=np.int64)))
                 size += len(key)
                 if size >= ANCHORS_AT_ONCE:
                     yield flushed()
@@ -114,6 +121,7 @@ def _judged(group: pd.DataFrame) -> pd.DataFrame:
     """Per document of a bucket, contexts that an earlier document has, and contexts to compare with others."""
     key = np.concatenate([np.frombuffer(k, np.uint32) for k in group["keys"]])
     context = np.concatenate([np.frombuffer(c, np.uint64) for c in group["contexts"]])
+    sides = [np.concatenate([np.frombuffer(c, np.uint32) for c in group[side]]) for side in ("lefts", "rights")]
     doc = np.concatenate([np.cumsum(np.frombuffer(d, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
                           for d in group["docs"]])
     order = np.lexsort((doc, context, key))
@@ -122,8 +130,13 @@ def _judged(group: pd.DataFrame) -> pd.DataFrame:
     new_context = new_key | np.concatenate([[True], context[1:] != context[:-1]])
     first = doc[np.flatnonzero(new_context)][np.cumsum(new_context) - 1]
     repeated = doc > first
-    several = np.bincount(np.cumsum(new_key) - 1, weights=new_context)[np.cumsum(new_key) - 1] > 1
-    compared = several & new_context
+    heads = np.flatnonzero(new_context)
+    compared = np.zeros(len(key), dtype=bool)
+    for side in sides:
+        side = side[order][heads]
+        by = np.lexsort((side, key[heads]))
+        same = (key[heads][by][1:] == key[heads][by][:-1]) & (side[by][1:] == side[by][:-1]) & (side[by][1:] > 0)
+        compared[heads[by[1:][same]]] = compared[heads[by[:-1][same]]] = True
     kept = repeated | compared
     order = np.lexsort((context[kept], doc[kept]))
     doc, context, compared = doc[kept][order], context[kept][order], compared[kept][order]
@@ -135,17 +148,20 @@ def _judged(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of the contexts that a document has to compare."""
+    """The bytes of the contexts that documents have to compare."""
+    names = ["anchor", "doc", "begin", "lead", "bytes"]
     for batch in batches:
+        rows = []
         for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["marks"]):
             data = text.encode()
-            place, key, context = anchors(data)
+            place, begin, end, key, context, *_ = anchors(data)
             asked = np.isin(context, np.frombuffer(b"".join(wanted), np.uint64))
-            place, key = place[asked], key[asked]
-            if len(place):
-                yield pd.DataFrame({"anchor": key.view(np.int64), "doc": doc, "begin": np.maximum(place - REACH, 0),
-                                    "lead": np.minimum(place, REACH),
-                                    "bytes": [data[max(p - REACH, 0):p + LENGTH] for p in place.tolist()]})
+            rows += [(k, doc, b, p - b, data[b:e]) for k, p, b, e in zip(*(
+                x[asked].tolist() for x in (key.view(np.int64), place, begin, end)))]
+            if len(rows) >= 20_000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
 
 
 def _smaller_elsewhere(contexts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,11 +231,11 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
 
 def removed_bytes(text: bytes, repeated: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each byte of a text, whether it goes."""
-    place, _, context = anchors(text)
-    place = place[np.isin(context, repeated)]
+    _, begin, end, _, context, *_ = anchors(text)
+    found = np.isin(context, repeated)
     edges = np.zeros(len(text) + 1, dtype=np.int64)
-    np.add.at(edges, np.concatenate([np.maximum(place - REACH, 0), starts]), 1)
-    np.add.at(edges, np.concatenate([np.minimum(place + LENGTH, len(text)), starts + LENGTH]), -1)
+    np.add.at(edges, np.concatenate([begin[found], starts]), 1)
+    np.add.at(edges, np.concatenate([end[found], starts + LENGTH]), -1)
     return np.cumsum(edges)[:-1] > 0
 
 
@@ -231,7 +247,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     spark = documents.sparkSession
     docs = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marks = materialise(docs.mapInPandas(_anchor_rows(buckets), "bucket long, keys binary, contexts binary, docs binary")
+    marks = materialise(docs.mapInPandas(_anchor_rows(buckets), "bucket long, keys binary, contexts binary, lefts binary, rights binary, docs binary")
                         .groupBy("bucket").applyInPandas(_judged, "doc long, repeated binary, compared binary"), "marks")
 
     def gathered(rows: DataFrame, column: str, name: str) -> DataFrame:
