@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-import pytest
+import numpy as np
 
 from ticketyard.llm import repeated_text
 from ticketyard.llm.repeated_text import LENGTH, repeats_removed, without_repeated_passages
@@ -36,18 +36,29 @@ def made_up_texts():
     return dict(zip(r.sample(range(1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("sorted_at_once", [repeated_text.SORTED_AT_ONCE, 0])
-def test_removed_bytes_equal_a_plain_search(spark, tmp_path, monkeypatch, sorted_at_once):
+def test_both_comparisons_of_contexts_find_the_same_strings():
+    r = random.Random(3)
+    for letters in ("ab", "abcdefgh"):
+        for _ in range(100):
+            contexts, leads = [], []
+            plain_text = [r.choice(letters) for _ in range(82)]
+            for _ in range(r.randrange(1, 12)):
+                changed = plain_text.copy()
+                for _ in range(r.randrange(4)):
+                    changed[r.choice([*range(32), *range(50, 82)])] = r.choice(letters)
+                lead, after = r.randrange(33), r.randrange(50, 83)
+                after = max(after, 32 - lead + 50)
+                contexts.append("".join(changed[32 - lead:after]).encode())
+                leads.append(lead)
+            docs, leads = np.array([r.randrange(9) for _ in contexts]), np.array(leads)
+            sorted_, hashed = (sorted(zip(*map(np.ndarray.tolist, f))) for f in (
+                repeated_text._smaller_elsewhere(contexts, leads, np.full(len(contexts), 7), docs),
+                repeated_text._smaller_by_hash(contexts, leads, docs)))
+            assert sorted_ == hashed
+
+
+def test_removed_bytes_equal_a_plain_search(spark, tmp_path):
     texts = made_up_texts()
-    if not sorted_at_once:
-        # the comparison by hashes, on one task's worth of contexts
-        contexts = [b"x" * 10 + bytes([65 + i % 3]) + b"y" * 71 for i in range(9)]
-        import numpy as np
-        docs, leads = np.arange(9) + 3, np.full(9, 32)
-        found = [sorted(zip(*map(np.ndarray.tolist, f))) for f in (
-            repeated_text._smaller_elsewhere(contexts, docs), repeated_text._smaller_by_hash(contexts, leads, docs))]
-        assert found[0] == found[1]
-        return
     spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, kept string").repartition(
         4).write.parquet(f"{tmp_path}/documents.parquet")
     out = {r["doc_id"]: tuple(r)[1:] for r in repeats_removed(spark, str(tmp_path)).collect()}

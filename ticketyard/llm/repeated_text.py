@@ -10,9 +10,10 @@ document of smaller key. Such strings are found over all documents as follows.
    earlier document has the same context, it is removed whole; only the first
    document with each context needs a closer look.
 3. Where contexts of an anchor differ but agree for some way to its left or
-   right, the first document with each sends its bytes. The contexts of an anchor are joined and suffix-sorted (see
-   ``suffix_groups``); strings of the length then stand side by side, and the
-   smallest key among equals decides.
+   right, the first document with each sends its bytes. Stretches of text that
+   the same contexts share become one letter each, and the texts of these
+   letters are joined and suffix-sorted (see ``suffix_groups``). Equal strings
+   then stand side by side, and the smallest key among equals decides.
 """
 
 from __future__ import annotations
@@ -164,24 +165,56 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=names)
 
 
-def _smaller_elsewhere(contexts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(context, start) of every string of the length that also starts in a context of a smaller document."""
-    joined = b"".join(contexts)
+def _stretches(contexts: list[bytes], leads: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Contexts cut where the set of those they agree with changes: context, start, end and a number for every stretch.
+
+    Contexts lie side by side by their anchors, so strings can only be equal in equal places. Stretches have equal
+    numbers if their bytes and places are equal; a string that contexts share runs over whole stretches of both.
+    """
     size = np.array([len(c) for c in contexts])
-    begins = np.cumsum(size) - size
     of = np.repeat(np.arange(len(contexts)), size)
-    at = np.arange(len(joined)) - begins[of]
-    order = np.array(suffix_array(joined), dtype=np.int64)
-    order = order[at[order] + LENGTH <= size[of[order]]]
-    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), LENGTH)
-    same = np.zeros(len(order), dtype=bool)
-    for i in range(1, len(order), 1 << 16):
-        here = order[i:i + (1 << 16)]
-        same[i:i + len(here)] = (strings[here] == strings[order[i - 1:i - 1 + len(here)]]).all(axis=1)
-    runs = np.flatnonzero(~same)
-    least = np.repeat(np.minimum.reduceat(docs[of[order]], runs), np.diff(runs, append=len(order)))
-    gone = order[docs[of[order]] > least]
-    return of[gone], at[gone]
+    place = np.arange(len(of)) - (np.cumsum(size) - size + leads)[of] + REACH
+    letters = np.zeros((REACH + LENGTH, len(contexts)), dtype=np.int64)  # 0 where a context does not reach
+    letters[place, of] = np.frombuffer(b"".join(contexts), np.uint8).astype(np.int64) + 1
+    every, anchor = np.unique(anchor, return_inverse=True)
+    own, total = mix(np.arange(1, len(contexts) + 1, dtype=np.uint64)), np.zeros(257 * len(every), dtype=np.uint64)
+    agreeing = np.zeros(letters.shape, dtype=np.uint64)  # a hash of the set of contexts with the same letter here
+    for row, sets in zip(letters, agreeing):
+        same = anchor * 257 + row
+        np.add.at(total, same, own)
+        sets[:] = total[same]
+        total[same] = 0
+    cut = letters > 0
+    cut[1:] &= (agreeing[1:] != agreeing[:-1]) | (letters[:-1] == 0)
+    of, place = np.nonzero(cut.T)
+    number = np.unique(agreeing[place, of] + mix(place.astype(np.uint64)), return_inverse=True)[1]
+    start = place - REACH + leads[of]
+    end = np.where(np.diff(of, append=-1) == 0, np.append(start[1:], 0), size[of])
+    return of, start, end, number
+
+
+def _smaller_elsewhere(contexts: list[bytes], leads: np.ndarray, anchor: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(context, start) of every string of the length that also starts in a context of a smaller document."""
+    of, start, end, number = _stretches(contexts, leads, anchor)
+    order = np.array(suffix_array(number), dtype=np.int64)
+    after = np.searchsorted(of, of, side="right") - np.arange(len(of))  # stretches from here to the context's end
+    run, shared = np.zeros(len(of), dtype=np.int64), np.zeros(len(of), dtype=np.int64)
+    taken = 0
+    while len(order):
+        # suffixes with equal beginnings stand side by side; one more stretch divides their runs further
+        here, last = run[order], number[order + taken]
+        new = np.concatenate([[True], (here[1:] != here[:-1]) | (last[1:] != last[:-1])])
+        runs = np.flatnonzero(new)
+        here = run[order] = np.cumsum(new) - 1
+        gone = order[docs[of[order]] > np.minimum.reduceat(docs[of[order]], runs)[here]]
+        shared[gone] = end[gone + taken] - start[gone]
+        taken += 1
+        order = order[(np.diff(runs, append=len(order))[here] > 1) & (after[order] > taken)]
+    long = np.flatnonzero(shared >= LENGTH)
+    strings = shared[long] - LENGTH + 1
+    step = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    found = np.unique(np.stack([np.repeat(of[long], strings), np.repeat(start[long], strings) + step]), axis=1)
+    return found[0], found[1]
 
 
 def _smaller_by_hash(contexts: list[bytes], leads: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +243,7 @@ def _smaller_by_hash(contexts: list[bytes], leads: np.ndarray, docs: np.ndarray)
 def _compared(group: pd.DataFrame) -> pd.DataFrame:
     """Starts, per document, of strings that also start in an earlier one, by the contexts of a bucket's anchors."""
     group = group.sort_values(["anchor", "doc", "begin"], ignore_index=True)
-    doc, begin, lead = (group[c].to_numpy() for c in ("doc", "begin", "lead"))
+    anchor, doc, begin, lead = (group[c].to_numpy() for c in ("anchor", "doc", "begin", "lead"))
     data, size = group["bytes"].tolist(), group["bytes"].map(len).to_numpy()
     cuts = [*np.flatnonzero(group["anchor"].diff().ne(0)).tolist(), len(group)]
     found, low = [np.zeros((0, 2), dtype=np.int64)], 0
@@ -222,7 +255,8 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
         if b == len(group) and b > low:
             runs.append((low, b, False))
         for x, y, hashed in runs:
-            of, at = _smaller_by_hash(data[x:y], lead[x:y], doc[x:y]) if hashed else _smaller_elsewhere(data[x:y], doc[x:y])
+            of, at = _smaller_by_hash(data[x:y], lead[x:y], doc[x:y]) if hashed else _smaller_elsewhere(
+                data[x:y], lead[x:y], anchor[x:y], doc[x:y])
             found.append(np.stack([doc[x:y][of], begin[x:y][of] + at], axis=1))
     every = np.unique(np.concatenate(found), axis=0)
     cuts = np.flatnonzero(np.diff(every[:, 0], prepend=every[0, 0] - 1 if len(every) else 0))

@@ -14,12 +14,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(text: bytes) -> list[int]:
-    """The starts of all suffixes of ``text`` in ascending order; a suffix sorts before those it begins."""
-    letters = np.frombuffer(text, dtype=np.uint8)
+def suffix_array(letters: np.ndarray) -> list[int]:
+    """The starts of all suffixes of a text in ascending order; a suffix sorts before those it begins.
+
+    Letters are whole numbers from 0, best without large gaps.
+    """
     n = len(letters)
     first = np.argsort(letters, kind="stable")
-    counts = np.bincount(letters, minlength=256)
+    counts = np.bincount(letters)
     members = first.tolist()  # suffixes group by group
     place = np.argsort(first).tolist()  # where a suffix stands in it
     group = (np.cumsum(counts) - counts)[letters].tolist()  # where its group begins
