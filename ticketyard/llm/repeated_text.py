@@ -53,6 +53,10 @@ class Hashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * _BACK[starts])
 
+    def pieces(self) -> np.ndarray:
+        """An unmixed hash of the ``GRAM`` bytes from every place on; its upper bits are well spread."""
+        return (self.sums[GRAM:] - self.sums[:-GRAM]) * _BACK[:len(self.sums) - GRAM]
+
 
 def anchors(text: bytes) -> tuple[np.ndarray, ...]:
     """A text's anchors: place, begin and end of the context, and hashes of the anchor, the context and either side.
@@ -65,24 +69,24 @@ def anchors(text: bytes) -> tuple[np.ndarray, ...]:
         # a stretch chooses the anchors of the strings that start in it
         high = min(len(data), low + BYTES_AT_ONCE + LENGTH - 1)
         hashes = Hashes(data[low:high])
-        starts = np.arange(high - low - GRAM + 1)
-        value = hashes.of(starts, starts + GRAM)
+        value = hashes.pieces()
         # the smallest piece of each string, the first of equals: values carry their place in the low bits
-        least = (value & ~np.uint64(0xFFFFFF)) | starts.astype(np.uint64)
+        least = value & ~np.uint64(0xFFFFFF)
+        least |= np.arange(len(value), dtype=np.uint64)
         width = 1
         while width < REACH + 1:
             step = min(width, REACH + 1 - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
         place = (least & np.uint64(0xFFFFFF)).astype(np.int64)
-        begin = np.flatnonzero(np.diff(place, prepend=-1))
+        begin = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
         end = np.append(begin[1:], len(place)) - 1 + LENGTH
         place = place[begin]
         context = hashes.of(begin, end) + mix(((place - begin) * LENGTH * 2 + end - place).astype(np.uint64))
         left, right = np.maximum(place - REACH // 2, 0), np.minimum(place + GRAM + REACH // 2, high - low)
         sides = [np.where(fits, hashes.of(x, y) | np.uint64(1), np.uint64(0)).astype(np.uint32) for x, y, fits in (
             (left, place, place >= REACH // 2), (place, right, right == place + GRAM + REACH // 2))]
-        found.append((place + low, begin + low, end + low, value[place], context, *sides))
+        found.append((place + low, begin + low, end + low, mix(value[place]), context, *sides))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (
         *[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.uint32)] * 2)
 
@@ -196,8 +200,15 @@ def _stretches(contexts: list[bytes], leads: np.ndarray, anchor: np.ndarray) ->
 def _smaller_elsewhere(contexts: list[bytes], leads: np.ndarray, anchor: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(context, start) of every string of the length that also starts in a context of a smaller document."""
     of, start, end, number = _stretches(contexts, leads, anchor)
+    # equal strings lie in runs of stretches that other contexts have too; shorter runs than the length hold none
+    common = np.bincount(number)[number] > 1
+    run = np.cumsum(~common | np.concatenate([[True], (of[1:] != of[:-1]) | ~common[:-1]])) - 1
+    heads = np.flatnonzero(np.diff(run, prepend=-1))
+    common &= (np.maximum.reduceat(end, heads) - start[heads] >= LENGTH)[run]
+    of, start, end, run = of[common], start[common], end[common], run[common]
+    number = np.unique(number[common], return_inverse=True)[1]
     order = np.array(suffix_array(number), dtype=np.int64)
-    after = np.searchsorted(of, of, side="right") - np.arange(len(of))  # stretches from here to the context's end
+    after = np.searchsorted(run, run, side="right") - np.arange(len(run))  # stretches from here to the run's end
     run, shared = np.zeros(len(of), dtype=np.int64), np.zeros(len(of), dtype=np.int64)
     taken = 0
     while len(order):

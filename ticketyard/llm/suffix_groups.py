@@ -30,8 +30,23 @@ def suffix_array(letters: np.ndarray) -> list[int]:
     end = n
     while end:
         start = group[members[end - 1]]
+        if end - start == 1:  # a suffix alone in its group moves at most one other
+            i, end = members[start], start
+            j = i - 1
+            while j >= 0 and group[j] >= start:
+                j = before[j]
+            before[i] = j
+            if j >= 0:
+                own, at = group[j], place[j]
+                size[own] -= 1
+                last = own + size[own]
+                other = members[last]
+                members[last], members[at] = j, other
+                place[j], place[other] = last, at
+                group[j], size[last] = last, 1
+            continue
         pointed: dict[int, int] = {}
-        for i in sorted(members[start:end]) if end - start > 1 else members[start:end]:
+        for i in sorted(members[start:end]):
             j = i - 1
             while j >= 0 and group[j] >= start:
                 j = before[j]
