@@ -74,8 +74,9 @@ def test_removed_bytes_equal_a_plain_search(spark, tmp_path):
 def test_a_text_longer_than_a_stretch(monkeypatch):
     r = random.Random(1)
     text = bytes(r.choice(b"abcdefgh") for _ in range(5000))
-    whole = set(repeated_text.anchors(text)[0].tolist())
+    whole = {p for found in repeated_text.anchors([text]) for p in found[1].tolist()}
     monkeypatch.setattr(repeated_text, "BYTES_AT_ONCE", 700)
-    place, begin, end = repeated_text.anchors(text)[:3]
-    assert set(place.tolist()) == whole
-    assert sum(end - begin - LENGTH + 1) == len(text) - LENGTH + 1
+    number, place, begin, end = (np.concatenate(x) for x in list(zip(*repeated_text.anchors([b"short", text, text[:60]])))[:4])
+    assert set(place[number == 1].tolist()) == whole
+    for i, length in ((1, len(text)), (2, 60)):
+        assert sum((end - begin - LENGTH + 1)[number == i]) == length - LENGTH + 1

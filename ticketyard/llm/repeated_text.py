@@ -18,7 +18,7 @@ document of smaller key. Such strings are found over all documents as follows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,19 +32,20 @@ from .suffix_groups import suffix_array
 LENGTH, GRAM = 50, 18
 REACH = LENGTH - GRAM  # what a string has beside its anchor, so at least half of it on one side
 ANCHORS_AT_ONCE = 1_000_000
-BYTES_AT_ONCE = 1_000_000
+#: Texts are joined up to so many bytes for hashing; a longer one is hashed in stretches.
+BYTES_AT_ONCE = 250_000
 #: Contexts are suffix-sorted in runs of about so many bytes. An anchor with more than that many bytes of
 #: different contexts has its strings compared by 64-bit hashes instead, which needs no text in memory twice.
 SORTED_AT_ONCE = 200_000
 
 _STEP = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
-_POWER = np.cumprod(np.full(BYTES_AT_ONCE + LENGTH, _STEP, dtype=np.uint64), dtype=np.uint64)
-_BACK = np.cumprod(np.full(BYTES_AT_ONCE + LENGTH, pow(_STEP, -1, 1 << 64), dtype=np.uint64), dtype=np.uint64)
+_POWER = np.cumprod(np.full(2 * BYTES_AT_ONCE + LENGTH, _STEP, dtype=np.uint64), dtype=np.uint64)
+_BACK = np.cumprod(np.full(2 * BYTES_AT_ONCE + LENGTH, pow(_STEP, -1, 1 << 64), dtype=np.uint64), dtype=np.uint64)
 
 
 class Hashes:
-    """Hashes of any stretch of some bytes, at most ``BYTES_AT_ONCE`` and a context of them."""
+    """Hashes of any stretch of some bytes, at most twice ``BYTES_AT_ONCE`` and a string of them."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -58,37 +59,66 @@ class Hashes:
         return (self.sums[GRAM:] - self.sums[:-GRAM]) * _BACK[:len(self.sums) - GRAM]
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, ...]:
-    """A text's anchors: place, begin and end of the context, and hashes of the anchor, the context and either side.
+def anchors(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The anchors of texts in order, for runs of them: number of the text, place, begin and end of the context,
+    and hashes of the anchor, the context and either side.
 
     A side reaches half of ``REACH`` beyond the anchor; its hash is 0 where the text ends before that.
     """
-    data = np.frombuffer(text, dtype=np.uint8)
-    found = []
-    for low in range(0, max(len(data) - LENGTH + 1, 0), BYTES_AT_ONCE):
-        # a stretch chooses the anchors of the strings that start in it
-        high = min(len(data), low + BYTES_AT_ONCE + LENGTH - 1)
-        hashes = Hashes(data[low:high])
-        value = hashes.pieces()
-        # the smallest piece of each string, the first of equals: values carry their place in the low bits
-        least = value & ~np.uint64(0xFFFFFF)
-        least |= np.arange(len(value), dtype=np.uint64)
-        width = 1
-        while width < REACH + 1:
-            step = min(width, REACH + 1 - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
-        place = (least & np.uint64(0xFFFFFF)).astype(np.int64)
-        begin = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
-        end = np.append(begin[1:], len(place)) - 1 + LENGTH
-        place = place[begin]
-        context = hashes.of(begin, end) + mix(((place - begin) * LENGTH * 2 + end - place).astype(np.uint64))
-        left, right = np.maximum(place - REACH // 2, 0), np.minimum(place + GRAM + REACH // 2, high - low)
-        sides = [np.where(fits, hashes.of(x, y) | np.uint64(1), np.uint64(0)).astype(np.uint32) for x, y, fits in (
-            (left, place, place >= REACH // 2), (place, right, right == place + GRAM + REACH // 2))]
-        found.append((place + low, begin + low, end + low, mix(value[place]), context, *sides))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (
-        *[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.uint32)] * 2)
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        for low in range(0, len(text) - LENGTH + 1, BYTES_AT_ONCE):
+            # a stretch chooses the anchors of the strings that start in it
+            held.append((number, low, text[low:low + BYTES_AT_ONCE + LENGTH - 1]))
+            size += len(held[-1][2])
+            if size >= BYTES_AT_ONCE:
+                yield _anchors(held)
+                held, size = [], 0
+    if held:
+        yield _anchors(held)
+
+
+def _anchors(stretches: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
+    number, low, parts = zip(*stretches)
+    stop = np.cumsum([len(p) for p in parts])
+    first = np.concatenate([[0], stop[:-1]])
+    hashes = Hashes(np.frombuffer(b"".join(parts), dtype=np.uint8))
+    value = hashes.pieces()
+    # the smallest piece of each string, the first of equals: values carry their place in the low bits
+    least = value & ~np.uint64(0xFFFFFF)
+    least |= np.arange(len(value), dtype=np.uint64)
+    width = 1
+    while width < REACH + 1:
+        step = min(width, REACH + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    new = np.ones(len(least), dtype=bool)
+    new[1:] = least[1:] != least[:-1]
+    new[first] = True
+    for end in stop[:-1].tolist():
+        new[end - LENGTH + 1:end] = False  # strings that would run into the next stretch
+    begin = np.flatnonzero(new)
+    of = np.searchsorted(stop, begin, side="right")
+    place = (least[begin] & np.uint64(0xFFFFFF)).astype(np.int64)
+    end = np.minimum(np.append(begin[1:], len(least)), stop[of] - LENGTH + 1) - 1 + LENGTH
+    context = hashes.of(begin, end) + mix(((place - begin) * LENGTH * 2 + end - place).astype(np.uint64))
+    left, right = place - REACH // 2, place + GRAM + REACH // 2
+    sides = [np.where(fits, hashes.of(np.where(fits, x, 0), np.where(fits, y, 0)) | np.uint64(1), np.uint64(0)).astype(np.uint32)
+             for x, y, fits in ((left, place, left >= first[of]), (place, right, right <= stop[of]))]
+    shift = (np.array(low) - first)[of]
+    return np.array(number)[of], place + shift, begin + shift, end + shift, mix(value[place]), context, *sides
+
+
+def _asked(number: np.ndarray, context: np.ndarray, marks: list[np.ndarray]) -> np.ndarray:
+    """For each context of some texts in order, whether it is among the marks of its text."""
+    low, high = int(number[0]), int(number[-1]) + 1
+    every = np.repeat(np.arange(low, high), [len(m) for m in marks[low:high]])
+    return np.isin(context ^ mix(number.astype(np.uint64) + np.uint64(1)),
+                   np.concatenate(marks[low:high]) ^ mix(every.astype(np.uint64) + np.uint64(1)))
+
+
+def _joined(parts: Iterable[bytes] | None, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts) if parts is not None else b"", dtype=kind)
 
 
 def _anchor_rows(buckets: int):
@@ -110,10 +140,10 @@ def _anchor_rows(buckets: int):
                                  "docs": [np.diff(doc[a:b], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
                                           for a, b in zip(cuts, ends)]})
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                *_, key, context, left, right = anchors(text.encode())
-                held.append((key, context, left, right, np.full(len(key), doc, dtype=np.int64)))
-                size += len(key)
+            docs = batch["doc_id"].to_numpy()
+            for number, _, _, _, *hashes in anchors([t.encode() for t in batch["text"]]):
+                held.append((*hashes, docs[number]))
+                size += len(number)
                 if size >= ANCHORS_AT_ONCE:
                     yield flushed()
                     held, size = [], 0
@@ -154,19 +184,14 @@ def _judged(group: pd.DataFrame) -> pd.DataFrame:
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the contexts that documents have to compare."""
-    names = ["anchor", "doc", "begin", "lead", "bytes"]
     for batch in batches:
-        rows = []
-        for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["marks"]):
-            data = text.encode()
-            place, begin, end, key, context, *_ = anchors(data)
-            asked = np.isin(context, np.frombuffer(b"".join(wanted), np.uint64))
-            rows += [(k, doc, b, p - b, data[b:e]) for k, p, b, e in zip(*(
-                x[asked].tolist() for x in (key.view(np.int64), place, begin, end)))]
-            if len(rows) >= 20_000:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-        yield pd.DataFrame(rows, columns=names)
+        docs, texts = batch["doc_id"].to_numpy(), [t.encode() for t in batch["text"]]
+        marks = [_joined(m, np.uint64) for m in batch["marks"]]
+        for number, place, begin, end, key, context, *_ in anchors(texts):
+            asked = _asked(number, context, marks)
+            number, place, begin, end, key = (x[asked] for x in (number, place, begin, end, key))
+            yield pd.DataFrame({"anchor": key.view(np.int64), "doc": docs[number], "begin": begin, "lead": place - begin,
+                                "bytes": [texts[i][a:b] for i, a, b in zip(number.tolist(), begin.tolist(), end.tolist())]})
 
 
 def _stretches(contexts: list[bytes], leads: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -274,14 +299,18 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": every[cuts, 0], "starts": [s.tobytes() for s in np.split(every[:, 1], cuts[1:])] if len(cuts) else []})
 
 
-def removed_bytes(text: bytes, repeated: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each byte of a text, whether it goes."""
-    _, begin, end, _, context, *_ = anchors(text)
-    found = np.isin(context, repeated)
-    edges = np.zeros(len(text) + 1, dtype=np.int64)
-    np.add.at(edges, np.concatenate([begin[found], starts]), 1)
-    np.add.at(edges, np.concatenate([end[found], starts + LENGTH]), -1)
-    return np.cumsum(edges)[:-1] > 0
+def removed_bytes(texts: list[bytes], repeated: list[np.ndarray], starts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each text, whether each of its bytes goes: by repeated contexts and by the starts of repeated strings."""
+    found = [np.zeros((3, 0), dtype=np.int64)]
+    for number, _, begin, end, _, context, *_ in anchors([t if len(r) else b"" for t, r in zip(texts, repeated)]):
+        found.append(np.stack([number, begin, end])[:, _asked(number, context, repeated)])
+    number, begin, end = np.concatenate(found, axis=1)
+    cuts = np.searchsorted(number, np.arange(len(texts) + 1)).tolist()
+    for text, own, a, b in zip(texts, starts, cuts, cuts[1:]):
+        edges = np.zeros(len(text) + 1, dtype=np.int32)
+        np.add.at(edges, np.concatenate([begin[a:b], own]), 1)
+        np.add.at(edges, np.concatenate([end[a:b], own + LENGTH]), -1)
+        yield np.cumsum(edges[:-1]) > 0
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -303,17 +332,14 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         .groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInPandas(_compared, "doc long, starts binary"), "starts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        joined = lambda x, kind: np.frombuffer(b"".join(x) if x is not None else b"", dtype=kind)
         for batch in batches:
+            texts = [t.encode() for t in batch["text"]]
+            repeated, own = [_joined(r, np.uint64) for r in batch["repeated"]], [_joined(o, np.int64) for o in batch["own"]]
             rows = []
-            for doc, text, repeated, own in zip(batch["doc_id"], batch["text"], batch["repeated"], batch["own"]):
-                data, gone = text.encode(), np.zeros(0, dtype=bool)
-                if repeated is not None or own is not None:
-                    gone = removed_bytes(data, joined(repeated, np.uint64), joined(own, np.int64))
-                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                else:
-                    kept = data
-                rows.append((doc, len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept))
+            for doc, text, gone in zip(batch["doc_id"], texts, removed_bytes(texts, repeated, own)):
+                n = int(np.count_nonzero(gone))
+                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0]) if n else 0
+                rows.append((doc, len(text), n, spans, np.frombuffer(text, np.uint8)[~gone].tobytes() if n else text))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     found = gathered(marks, "repeated", "repeated").join(
         gathered(starts, "starts", "own").withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc"), "full").select(
