@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.keys import materialise
 from ..session import scratch_path
-from .pieces import read_vocabulary, text_encoder
+from .pieces import library_tokenizer, read_vocabulary, text_encoder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -94,69 +95,68 @@ class FrequencyTable:
         return self.ids[places]
 
 
-def count_ids(documents: DataFrame, vocabulary_path: str, text: str = "text", end_id: int = END_ID) -> DataFrame:
-    """(id, n): how often each id occurs in all documents, end ids included."""
-    shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(documents.sparkSession, vocabulary_path))
+def encode_ids(documents: DataFrame, vocabulary_path: str, key: str, text: str, end_id: int) -> tuple[DataFrame, str]:
+    """(key, ids) of all documents, each closed by ``end_id``, and the numpy type of the ids: two bytes if all fit."""
+    vocabulary = read_vocabulary(documents.sparkSession, vocabulary_path)
+    largest = max(end_id, *library_tokenizer(vocabulary).get_vocab().values())
+    kind, shared = "<u2" if largest < 1 << 16 else "<u4", documents.sparkSession.sparkContext.broadcast(vocabulary)
+    end = np.asarray([end_id], dtype=kind).tobytes()
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        every = text_encoder(shared.value).encode_all(texts)
+        return pd.Series([np.frombuffer(ids, dtype="<u4").astype(kind).tobytes() + end for ids in every], dtype=object)
+    return documents.select(F.col(key).alias("key"), encode(F.col(text)).alias("ids")), kind
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, held, size = np.zeros(end_id + 1, dtype=np.int64), [], 0
 
-        def added() -> np.ndarray:
-            found = np.bincount(np.frombuffer(b"".join(held), dtype="<u4"), minlength=len(counts))
-            found[:len(counts)] += counts
-            return found
+def count_ids(encoded: DataFrame, kind: str) -> DataFrame:
+    """(id, n): how often each id occurs in all documents."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            counts[end_id] += len(batch)
-            for ids in text_encoder(shared.value).encode_all(batch["text"]):
-                held.append(ids)
-                size += len(ids)
-                if size >= 4 * BLOCK_IDS:
-                    counts, held, size = added(), [], 0
-        counts = added()
+            for i in range(0, len(batch), 1000):
+                found = np.bincount(np.frombuffer(b"".join(batch["ids"][i:i + 1000]), dtype=kind), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"id": used, "n": counts[used]})
-    found = documents.select(F.col(text).alias("text")).mapInPandas(count, "id long, n long")
-    return found.groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_coded(documents: DataFrame, path: str, vocabulary_path: str, key: str = "doc_id", text: str = "text",
                 end_id: int = END_ID) -> None:
     """Write the ids of all documents, each closed by ``end_id``, in ascending order of ``key``.
 
-    Texts are sorted by key and encoded where they lie after that, once to
-    count and once to write; ids are never moved between machines.
+    Texts are encoded once. Their ids, far smaller than the texts, are stored, counted, sorted by key and coded.
     """
     spark = documents.sparkSession
-    count_ids(documents, vocabulary_path, text, end_id).coalesce(1).write.parquet(f"{path}/frequencies")
-    table = read_frequencies(spark, path)
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(spark, vocabulary_path))
-    frequencies = spark.sparkContext.broadcast(table)
-    end = np.asarray([end_id], dtype="<u4").tobytes()
+    encoded, kind = encode_ids(documents, vocabulary_path, key, text, end_id)
+    encoded = materialise(encoded, "plain-ids")
+    count_ids(encoded, kind).coalesce(1).write.parquet(f"{path}/frequencies")
+    frequencies = spark.sparkContext.broadcast(read_frequencies(spark, path))
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, block, first = TaskContext.get().partitionId(), 0, 0
         keys, parts, size = [], [], 0
 
         def closed() -> pd.DataFrame:
-            joined = b"".join(parts)
-            ids = np.frombuffer(joined, dtype="<u4")
+            ids = np.frombuffer(b"".join(parts), dtype=kind).astype("<u4")
             checkpoint, coded = frequencies.value.encode(ids)
             return pd.DataFrame([{"shard": shard, "block": block, "first_id": first, "n_ids": len(ids), "doc_ids": keys,
-                                  "lengths": [len(p) // 4 for p in parts], "checkpoint": checkpoint, "coded": coded,
-                                  "crc32": zlib.crc32(joined)}])
+                                  "lengths": [len(p) // np.dtype(kind).itemsize for p in parts],
+                                  "checkpoint": checkpoint, "coded": coded, "crc32": zlib.crc32(ids.tobytes())}])
         for batch in batches:
-            for doc, ids in zip(batch["key"], text_encoder(vocabulary.value).encode_all(batch["text"])):
+            for doc, ids in zip(batch["key"], batch["ids"]):
                 keys.append(doc)
-                parts.append(ids + end)
-                size += len(parts[-1]) // 4
+                parts.append(ids)
+                size += len(ids) // np.dtype(kind).itemsize
                 if size >= BLOCK_IDS:
                     yield closed()
                     keys, parts, block, first, size = [], [], block + 1, first + size, 0
         if parts:
             yield closed()
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-     .repartitionByRange(shards, "key").sortWithinPartitions("key")
+    (encoded.repartitionByRange(shards, "key").sortWithinPartitions("key")
      .mapInPandas(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
 
 
