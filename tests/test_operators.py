@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Row
 
 from ticketyard.functions.columns import calendar_columns, location_label
+from ticketyard.operators import reports
 from ticketyard.operators import cleaning as cl
 from ticketyard.operators import facts as fx
 from ticketyard.operators.dimensions import (DIM_AFFILIATE, DIM_ATTENDEE, DIM_EVENT, build_dimension,
@@ -306,3 +307,12 @@ def test_alternative_semantics(spark):
     totals_in_key_order = [r["tickets_sold"] for r in sorted(by_key, key=lambda r: r["date_id"])]
     assert totals_in_key_order == sorted(totals_in_key_order) and totals_in_key_order[-1] == 8
     assert DIM_DATE.key == "date_id"
+
+
+def test_an_order_just_after_the_start_counts_as_a_day_late(spark):
+    fact = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, None)], "event_id long, date_id long, quantity int")
+    dates = spark.sql("SELECT * FROM VALUES (1L, TIMESTAMP'2025-05-01 20:00:00.5'), (2L, TIMESTAMP'2025-05-01 20:00:00'), "
+                      "(3L, TIMESTAMP'2025-04-30 19:59:59.999999') AS d(date_id, order_date)")
+    events = spark.sql("SELECT 1L AS event_id, 7L AS event_number, TIMESTAMP'2025-05-01 20:00:00' AS event_date")
+    out = reports.purchase_lead_time(fact, {"dim_date": dates, "dim_event": events}).collect()
+    assert sorted(map(tuple, out)) == [(7, -1, 1, 2), (7, 0, 1, 3), (7, 1, 1, 0)]

@@ -124,13 +124,15 @@ def order_summary(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def purchase_lead_time(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Rows and tickets per event and whole days from order to event night; below 0 from the moment it has begun."""
     per_pair = fact.groupBy("event_id", "date_id").agg(
         F.count("*").alias("_rows"), F.sum(F.col("quantity").cast("bigint")).alias("_tickets"))
     dated = _label(_label(per_pair, "date_id", dims["dim_date"], "order_date"),
                    "event_id", dims["dim_event"], "event_number", "event_date")
     dated = dated.filter(F.col("order_date").isNotNull() & F.col("event_date").isNotNull())
-    seconds = F.unix_seconds("event_date") - F.unix_seconds("order_date")
-    lead = F.floor(seconds / F.lit(86400)).cast("int")
+    day = F.lit(86_400_000_000)
+    apart = F.unix_micros("event_date") - F.unix_micros("order_date")
+    lead = ((apart - F.pmod(apart, day)) / day).cast("int")
     return dated.groupBy("event_number", lead.alias("lead_days")).agg(
         F.sum("_rows").cast("bigint").alias("fact_rows"),
         F.coalesce(F.sum("_tickets"), F.lit(0)).cast("bigint").alias("tickets"))
