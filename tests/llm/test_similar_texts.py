@@ -3,7 +3,9 @@
 import random
 import re
 
-from ticketyard.llm.similar_texts import one_of_each_group, similar_text_groups
+import numpy as np
+
+from ticketyard.llm.similar_texts import one_of_each_group, signatures, similar_text_groups
 
 from .conftest import ODD_TEXTS
 
@@ -56,3 +58,12 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert similar_text_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similar_sets_that_fill_one_part_share_a_signature():
+    r = np.random.default_rng(4)
+    for size in range(3, 60):
+        for _ in range(20):
+            larger = r.integers(0, 1 << 34, size + size // 3, dtype=np.uint64)  # the upper bits, all 0, choose the part
+            keys, of = signatures(np.concatenate([larger[:size], larger]), np.array([size, len(larger)]))
+            assert len(np.intersect1d(keys[of == 0], keys[of == 1])), size

@@ -6,11 +6,12 @@ compared within bands of similar set size. A band splits the domain of all
 shingles into parts, about one per five shingles of its largest sets, and each
 part into three pieces. For every part a set has three signatures: its
 shingles there without those of one piece. If two sets differ by at most one
-shingle in a part, one of these signatures is equal. A set with more than
-|A| / 7 parts in which each signature holds something must meet every similar,
-not larger set that way, since the differences cannot reach two in all of
-them. The few sets with fewer such parts also use single shingles as
-signatures, so no pair is lost.
+shingle in a part, one of these signatures is equal. If in a band either of
+two similar sets has more parts in which each signature holds something than
+half the largest difference to any partner there, the two must meet that way,
+since the differences cannot reach two in all of these parts. The few sets
+with fewer such parts in a band they sign in also use single shingles as
+signatures. Two such sets meet by a shingle they share, so no pair is lost.
 
 Texts that share a signature are first compared with one of them only;
 what is verified is joined into groups, and members of different groups that
@@ -69,6 +70,7 @@ def signatures(made: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     every = np.repeat(np.arange(len(sizes)), sizes)
     # a partner may be larger by a third and so lie in the next band
     reaches = (4 * sizes >= 3 * (2 << band)) & (sizes > 0)
+    unsure = np.zeros(len(sizes), dtype=bool)
     for above, chosen in ((0, sizes > 0), (1, reaches)):
         sets = np.flatnonzero(chosen)
         if not len(sets):
@@ -80,11 +82,10 @@ def signatures(made: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
         keys, owner, full = _level_signatures(made[mine], number[every[mine]], parts, level)
         found.append(keys)
         of.append(sets[owner])
-        if not above:
-            unsure = np.zeros(len(sizes), dtype=bool)
-            unsure[sets] = 2 * full <= 2 * sizes[sets] // 7
-            found.append(made[unsure[every]])
-            of.append(every[unsure[every]])
+        largest = np.minimum(4 * sizes[sets] // 3, (2 << level) - 1)  # partner that is compared at this band
+        unsure[sets] |= 2 * full <= (sizes[sets] + largest) // 7
+    found.append(made[unsure[every]])
+    of.append(every[unsure[every]])
     return np.concatenate([*found, np.zeros(0, np.uint64)]), np.concatenate([*of, np.zeros(0, np.int64)])
 
 
