@@ -71,6 +71,23 @@ def test_removed_bytes_equal_a_plain_search(spark, tmp_path):
     assert without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_no_group_holds_all_contexts_of_a_line_with_many_continuations(spark, tmp_path, monkeypatch):
+    r = random.Random(6)
+    letters = lambda n: "".join(r.choice("abcdefgh") for _ in range(n))
+    line = letters(90)
+    texts = {i: letters(r.randrange(40)) + line + letters(60) for i in range(300)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    most, compared = 5000, repeated_text._compared
+
+    def limited(group):
+        assert group["bytes"].map(len).groupby(group["anchor"]).sum().max() <= most
+        return compared(group)
+    monkeypatch.setattr(repeated_text, "SPREAD_FROM", most, raising=False)
+    monkeypatch.setattr(repeated_text, "_compared", limited)
+    out = {row["doc_id"]: tuple(row)[1:] for row in repeats_removed(spark, str(tmp_path)).collect()}
+    assert out == plain(texts)
+
+
 def test_a_text_longer_than_a_stretch(monkeypatch):
     r = random.Random(1)
     text = bytes(r.choice(b"abcdefgh") for _ in range(5000))

@@ -14,6 +14,9 @@ document of smaller key. Such strings are found over all documents as follows.
    the same contexts share become one letter each, and the texts of these
    letters are joined and suffix-sorted (see ``suffix_groups``). Equal strings
    then stand side by side, and the smallest key among equals decides.
+4. An anchor in very many different contexts, such as one in a line that many
+   documents continue differently, is not gathered in one place. Its strings
+   are dealt out by their hashes, and the smallest key of each is joined back.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ BYTES_AT_ONCE = 250_000
 #: Contexts are suffix-sorted in runs of about so many bytes. An anchor with more than that many bytes of
 #: different contexts has its strings compared by 64-bit hashes instead, which needs no text in memory twice.
 SORTED_AT_ONCE = 200_000
+#: An anchor with more bytes of different contexts has its strings dealt out one by one, so no task holds them all.
+SPREAD_FROM = 2_000_000
 
 _STEP = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -253,8 +258,8 @@ def _smaller_elsewhere(contexts: list[bytes], leads: np.ndarray, anchor: np.ndar
     return found[0], found[1]
 
 
-def _smaller_by_hash(contexts: list[bytes], leads: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same for the contexts of one anchor, where strings can only be equal in equal places around it."""
+def _string_hashes(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, start and hash of every string of the length."""
     which, start, value = [], [], []
     for i in range(0, len(contexts), 4096):
         part = contexts[i:i + 4096]
@@ -267,7 +272,12 @@ def _smaller_by_hash(contexts: list[bytes], leads: np.ndarray, docs: np.ndarray)
         which.append(of[fits] + i)
         start.append(at[fits])
         value.append(Hashes(np.frombuffer(b"".join(part), np.uint8)).of(where, where + LENGTH))
-    which, start, value = (np.concatenate(x) for x in (which, start, value))
+    return np.concatenate(which), np.concatenate(start), np.concatenate(value)
+
+
+def _smaller_by_hash(contexts: list[bytes], leads: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the contexts of one anchor, where strings can only be equal in equal places around it."""
+    which, start, value = _string_hashes(contexts)
     order = np.lexsort((docs[which], value, start - leads[which]))
     which, start, value = which[order], start[order], value[order]
     place = start - leads[which]
@@ -276,6 +286,13 @@ def _smaller_by_hash(contexts: list[bytes], leads: np.ndarray, docs: np.ndarray)
     return which[gone], start[gone]
 
 
+def _by_document(strings: np.ndarray) -> pd.DataFrame:
+    """Starts of strings per document, from rows of a document and a start."""
+    every = np.unique(strings, axis=0)
+    cuts = np.flatnonzero(np.diff(every[:, 0], prepend=every[0, 0] - 1 if len(every) else 0))
+    return pd.DataFrame({"doc": every[cuts, 0], "starts": [s.tobytes() for s in np.split(every[:, 1], cuts[1:])] if len(cuts) else []})
+
+
 def _compared(group: pd.DataFrame) -> pd.DataFrame:
     """Starts, per document, of strings that also start in an earlier one, by the contexts of a bucket's anchors."""
     group = group.sort_values(["anchor", "doc", "begin"], ignore_index=True)
@@ -294,9 +311,27 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
             of, at = _smaller_by_hash(data[x:y], lead[x:y], doc[x:y]) if hashed else _smaller_elsewhere(
                 data[x:y], lead[x:y], anchor[x:y], doc[x:y])
             found.append(np.stack([doc[x:y][of], begin[x:y][of] + at], axis=1))
-    every = np.unique(np.concatenate(found), axis=0)
-    cuts = np.flatnonzero(np.diff(every[:, 0], prepend=every[0, 0] - 1 if len(every) else 0))
-    return pd.DataFrame({"doc": every[cuts, 0], "starts": [s.tobytes() for s in np.split(every[:, 1], cuts[1:])] if len(cuts) else []})
+    return _by_document(np.concatenate(found))
+
+
+def _spread_out(contexts: DataFrame) -> DataFrame:
+    """The same as ``_compared`` for anchors with any number of contexts: no task needs all strings of one."""
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                which, start, value = _string_hashes(batch["bytes"].tolist())
+                anchor, doc, begin, lead = (batch[c].to_numpy()[which] for c in ("anchor", "doc", "begin", "lead"))
+                yield pd.DataFrame({"anchor": anchor, "place": start - lead, "string": value.view(np.int64),
+                                    "doc": doc, "start": begin + start})
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _by_document(batch[["doc", "start"]].to_numpy())
+    same = ["anchor", "place", "string"]
+    every = materialise(contexts.mapInPandas(strings, "anchor long, place long, string long, doc long, start long"), "strings")
+    first = every.groupBy(same).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    first = materialise(first.drop("last"), "first")
+    return every.join(first, same).filter("doc > first").select("doc", "start").mapInPandas(packed, "doc long, starts binary")
 
 
 def removed_bytes(texts: list[bytes], repeated: list[np.ndarray], starts: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -327,9 +362,14 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     def gathered(rows: DataFrame, column: str, name: str) -> DataFrame:
         return rows.filter(F.length(column) > 0).groupBy("doc").agg(F.collect_list(column).alias(name))
     asked = docs.join(gathered(marks, "compared", "marks"), F.col("doc_id") == F.col("doc")).select("doc_id", "text", "marks")
+    contexts = materialise(asked.mapInPandas(_contexts, "anchor long, doc long, begin long, lead long, bytes binary"), "contexts")
+    crowded = F.broadcast(materialise(
+        contexts.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).filter(F.col("size") > SPREAD_FROM).select("anchor"),
+        "crowded"))
     starts = materialise(
-        asked.mapInPandas(_contexts, "anchor long, doc long, begin long, lead long, bytes binary")
-        .groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInPandas(_compared, "doc long, starts binary"), "starts")
+        contexts.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+        .applyInPandas(_compared, "doc long, starts binary")
+        .unionByName(_spread_out(contexts.join(crowded, "anchor", "left_semi"))), "starts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
