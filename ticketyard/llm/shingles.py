@@ -31,15 +31,21 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of every word (a run of bytes other than the six ASCII white-space characters)."""
-    inside = np.ones(len(data) + 2, dtype=bool)
-    inside[1:-1] = (data == 32) | ((data >= 9) & (data <= 13))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
+def run_hashes(data: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every run of bytes not marked in ``between``; A-Z count as a-z."""
+    outside = np.ones(len(data) + 2, dtype=bool)
+    outside[1:-1] = between
+    edges = np.flatnonzero(outside[1:] != outside[:-1])
     starts, ends = edges[::2], edges[1::2]
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTES[data] * _powers(_STEP, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers(_STEP_BACK, len(data))[starts]), starts
+    return mix((total[ends] - total[starts]) * _powers(_STEP_BACK, len(data))[starts]), starts, ends
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word (a run of bytes other than the six ASCII white-space characters)."""
+    hashes, starts, _ = run_hashes(data, (data == 32) | ((data >= 9) & (data <= 13)))
+    return hashes, starts
 
 
 def _sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
