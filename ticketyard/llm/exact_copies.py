@@ -93,7 +93,8 @@ def _partition_filters(slice_bits: int) -> Callable[[Iterator[pd.DataFrame]], It
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             fresh = batch["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-            held, counts = counted(np.concatenate([held, fresh]), np.concatenate([counts, np.ones(len(fresh), np.int64)]))
+            held, counts = counted(np.concatenate([held, fresh]),
+                                   np.concatenate([counts, np.ones(len(fresh), np.int64)]))
         if not len(held):
             return
         slices = (held >> np.uint64(width)).astype(np.int64) if slice_bits else np.zeros(len(held), np.int64)
@@ -137,13 +138,17 @@ def copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
     described = materialise(texts.select("_key", fingerprint(F.col("_text")).alias("fingerprint"),
                                          F.sha2(F.encode("_text", "UTF-8"), 256).alias("text_sha256")), "fingerprints")
     slice_bits = max(0, (described.count() // SLICE_TEXTS).bit_length())
-    repeated = repeated_fingerprints(described, slice_bits).select("fingerprint")
+    # stored, so that Spark knows its size: a small table is sent to the readers of the texts, and from a large one
+    # they get a Bloom filter, so most unique texts are not shuffled (the condition is what makes Spark build it)
+    repeated = materialise(repeated_fingerprints(described, slice_bits), "repeated").filter("copies > 1")
     # grouping by the text itself is the comparison of bytes; equal texts are combined before the shuffle
     settled = (texts.withColumn("fingerprint", fingerprint(F.col("_text")))
-               .join(repeated, "fingerprint", "left_semi")
+               .join(repeated.select("fingerprint"), "fingerprint", "left_semi")
                .groupBy("_text").agg(F.min("_key").alias("keep_id"), F.count("*").alias("group_size"))
                .filter("group_size > 1")
-               .select(F.sha2(F.encode("_text", "UTF-8"), 256).alias("text_sha256"), "keep_id", "group_size"))
+               # never NULL, or the join would make Spark test the digest of every text it reads
+               .select(F.coalesce(F.sha2(F.encode("_text", "UTF-8"), 256), F.lit("")).alias("text_sha256"),
+                       "keep_id", "group_size"))
     return described.join(settled, "text_sha256", "left").select(
         F.col("_key").alias(key), F.coalesce("keep_id", "_key").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256")
@@ -163,4 +168,5 @@ def without_copies(documents: DataFrame, key: str = "doc_id", text: str = "text"
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which document of equal text stays, and whether it is this one."""
     groups = copy_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return groups.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return groups.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
