@@ -138,18 +138,19 @@ def siblings(proof: Column) -> Column:
 
 
 def verify(documents: DataFrame, known: DataFrame, key: str = "doc_id", fields: tuple[str, ...] = FIELDS) -> DataFrame:
-    """(key, folded_root, verified) of every row of ``documents``, held against a manifest.
+    """Every row of ``documents`` held against a manifest: its entry there, ``folded_root`` and ``verified``.
 
-    A changed row leads to another root. So does any row whose key the
-    manifest lacks: its ``folded_root`` is NULL. Where a manifest has several
-    rows of one key, a row counts as verified if it is one of them.
+    The entry is (leaf, subroot, root, proof) as first recorded. A changed row
+    leads to another root. A row whose key the manifest lacks has no entry and
+    no root. Where a manifest has several rows of one key, a row counts as
+    verified if it is one of them.
     """
     found = documents.select(F.col(key).alias("_key"), leaf_digest(*fields).alias("_leaf"))
     proofs = known.groupBy(F.col(key).alias("_known")).agg(F.sort_array(F.collect_set(
-        F.struct("leaf", "root", "proof"))).alias("_entries"))
+        F.struct("leaf", "subroot", "root", "proof"))).alias("_entries"))
     same = F.filter("_entries", lambda x: x["leaf"] == F.col("_leaf"))
     entry = F.coalesce(F.get(same, F.lit(0)), F.get(F.col("_entries"), F.lit(0)))
     held = found.join(proofs, F.col("_key").eqNullSafe(F.col("_known")), "left").withColumn("_entry", entry)
     root = folded(F.col("_leaf"), F.col("_entry.proof"))
-    return held.select(F.col("_key").alias(key), root.alias("folded_root"),
+    return held.select(F.col("_key").alias(key), "_entry.*", root.alias("folded_root"),
                        F.coalesce(root == F.col("_entry.root"), F.lit(False)).alias("verified"))
