@@ -13,11 +13,13 @@ since the differences cannot reach two in all of these parts. The few sets
 with fewer such parts in a band they sign in also use single shingles as
 signatures. Two such sets meet by a shingle they share, so no pair is lost.
 
-Texts that share a signature are first compared with one of them only;
-what is verified is joined into groups, and members of different groups that
-still share a signature are then compared with each other, in blocks. A
-parity sketch gives a lower bound of the difference, so that full sets are
-read only for pairs that can still link.
+Texts that share a signature are first compared with the first of them only,
+and what is verified is joined into groups. Texts that met the same first one
+are then compared with each other by parity sketches, in blocks. A sketch
+gives a lower bound of the difference that is close to it, so full sets are
+read only for pairs that all but certainly link. Of these, every text passes
+on its nearest few in other groups. That joins a cluster with a few links a
+text; only blocks with pairs left over pass on more of them.
 """
 
 from __future__ import annotations
@@ -35,12 +37,13 @@ from .shingles import mix, shingle_sets
 
 PIECES = 3
 PART_LOAD = 5.5
-#: Signatures that a task gathers before it passes them on, and members of one signature compared at a time.
+#: Signatures that a task gathers before it passes them on, and those of one bucket, on average.
 SIGNATURES_AT_ONCE = 1_000_000
+BUCKET_SIGNATURES = 300_000
+#: Texts compared with each other at a time, and how many of its nearest each passes on by the end of each turn.
 BLOCK = 1000
-#: Members of a shared signature that one stored row lists.
-LISTED = 10_000
-SKETCH_BITS = (64, 8192)
+NEAREST = (2, 30, BLOCK)
+SKETCH_BITS = (64, 32768)
 
 
 def _level_signatures(made: np.ndarray, owner: np.ndarray, parts: np.ndarray,
@@ -92,7 +95,7 @@ def signatures(made: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
 def parity_sketch(made: np.ndarray) -> bytes:
     """For each of a power of two of cells, whether it holds an odd number of the set's shingles."""
     low, high = SKETCH_BITS
-    bits = min(high, max(low, 1 << int(len(made) - 1).bit_length())) if len(made) else low
+    bits = min(high, max(low, 2 << int(len(made) - 1).bit_length())) if len(made) else low
     return np.packbits(np.bincount((made % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -143,22 +146,17 @@ def _signature_rows(buckets: int):
 
 
 def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Members of every signature that two or more texts of a bucket share; equal groups get equal names."""
+    """For every signature that texts of a bucket share: the first of them with each other one, once."""
     key = np.concatenate([np.frombuffer(k, np.uint32) for k in group["keys"]])
     doc = np.concatenate([np.cumsum(np.frombuffer(d, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
                           for d in group["docs"]])
     order = np.lexsort((doc, key))
     key, doc = key[order], doc[order]
-    fresh = np.ones(len(key), dtype=bool)
-    fresh[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
-    key, doc = key[fresh], doc[fresh]
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    sizes = np.diff(starts, append=len(key))
-    names = np.add.reduceat(mix(doc.view(np.uint64) + np.uint64(1)), starts).view(np.int64)
-    rows = [(name, at // LISTED, size, doc[start], doc[start + at:start + min(at + LISTED, size)])
-            for name, start, size in zip(names, starts, sizes) if size > 1 for at in range(0, size, LISTED)]
-    found = pd.DataFrame(rows, columns=["name", "list", "size", "head", "docs"])
-    return found.drop_duplicates(["name", "list"])
+    first = np.repeat(doc[starts], np.diff(starts, append=len(key)))
+    others = first != doc
+    pairs = pd.DataFrame({"a": first[others], "b": doc[others]})
+    return pairs.drop_duplicates()
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,19 +198,63 @@ def _link_test(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataF
     return joined(possible, sets, "shingles").filter(link("shingles_a", "shingles_b")).select("a", "b")
 
 
-def _across(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one block pair that lie in different groups and may link by their sketches."""
-    width = min(map(len, block["sketch"]))
-    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)) for s in block["sketch"]])
-    doc, label, n = (block[c].to_numpy() for c in ("doc", "label", "n"))
-    other = np.flatnonzero(block["side"].to_numpy() >= 1)
-    found = [np.zeros((0, 2), dtype=np.int64)]
-    for i in np.flatnonzero(block["side"].to_numpy() <= 1):
-        near = other[(label[other] != label[i]) & (4 * n[other] >= 3 * n[i]) & (4 * n[i] >= 3 * n[other])]
-        apart = np.bitwise_count(folded[near] ^ folded[i]).sum(axis=1, dtype=np.int64)
-        near = near[7 * apart <= n[near] + n[i]]
-        found.append(np.stack([np.minimum(doc[near], doc[i]), np.maximum(doc[near], doc[i])], axis=1))
-    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+def _across(lo: int, hi: int):
+    """Pairs of different groups that may link by their sketches, block after block.
+
+    Each text passes on those that are its nearest ``lo`` to ``hi`` in a block,
+    counted over all groups. A block with pairs left for later yields a row
+    without ``b``, with the text that its members met first as ``a``.
+    """
+    def near_pairs(block: pd.DataFrame) -> tuple[np.ndarray, bool]:
+        width = min(map(len, block["sketch"]))
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width), axis=0)
+                           for s in block["sketch"]]).view(np.uint64)
+        doc, label, n, side = (block[c].to_numpy() for c in ("doc", "label", "n", "side"))
+        mine, other = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
+        found, more = [], False
+        theirs, n_other, doc_other, label_other = folded[other], n[other], doc[other], label[other]
+        for i in mine:
+            apart = np.bitwise_count(theirs ^ folded[i]).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero((7 * apart <= n_other + n[i]) & (4 * n_other >= 3 * n[i]) & (4 * n[i] >= 3 * n_other)
+                                  & (doc_other != doc[i]))
+            if not len(near):
+                continue
+            near = near[np.lexsort((doc_other[near], apart[near]))]
+            apart_groups = label_other[near] != label[i]
+            more |= bool(apart_groups[hi:].any())
+            chosen = doc_other[near[lo:hi][apart_groups[lo:hi]]]
+            found.append(np.stack([np.minimum(chosen, doc[i]), np.maximum(chosen, doc[i])], axis=1))
+        return np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64), more
+
+    def compare(blocks: pd.DataFrame) -> pd.DataFrame:
+        found, unfinished = [np.zeros((0, 2), dtype=np.int64)], []
+        blocks = blocks.sort_values(["met", "p", "q"], kind="stable")
+        cuts = np.flatnonzero((np.diff(blocks[["met", "p", "q"]].to_numpy(), axis=0, prepend=-1) != 0).any(axis=1))
+        for a, b in zip(cuts, [*cuts[1:], len(blocks)]):
+            pairs, more = near_pairs(blocks.iloc[a:b])
+            found.append(pairs)
+            if more:
+                unfinished.append(blocks["met"].iloc[a])
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pd.DataFrame({"a": np.concatenate([pairs[:, 0], np.array(unfinished, dtype=np.int64)]),
+                             "b": pd.array([*pairs[:, 1].tolist(), *[None] * len(unfinished)], dtype="Int64")})
+    return compare
+
+
+def _blocks(met: DataFrame, labels: DataFrame, described: DataFrame, buckets: int) -> DataFrame:
+    """Texts to compare, in pairs of blocks: those that met the same text and lie in more than one group."""
+    own = (met.select(F.col("a").alias("met"), F.col("b").alias("doc"))
+           .join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc")))
+    mixed = own.groupBy("met").agg((F.min("label") < F.max("label")).alias("mixed"), F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    sketches = described.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
+    return (own.join(mixed.filter("mixed").select("met", blocks.alias("blocks")), "met").join(sketches, "doc")
+            .withColumn("x", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+            .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("side", F.when(F.col("x") == F.col("y"), 1).when(F.col("x") < F.col("y"), 0).otherwise(2))
+            .withColumn("p", F.least("x", "y")).withColumn("q", F.greatest("x", "y"))
+            .select(F.pmod(F.xxhash64("met", "p", "q"), F.lit(buckets)).alias("bucket"),
+                    "met", "p", "q", "side", "doc", "label", "n", "sketch"))
 
 
 def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,30 +279,23 @@ def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "
     equal = described_docs.filter("n_shingles > 0").groupBy("h0", "h1", "n_shingles").agg(F.min("doc_id").alias("a"))
     equal = described_docs.join(equal, ["h0", "h1", "n_shingles"]).filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
 
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = materialise(
-        docs.mapInPandas(_signature_rows(buckets), "bucket long, keys binary, docs binary")
-        .groupBy("bucket").applyInPandas(_shared, "name long, list long, size long, head long, docs array<long>")
-        .dropDuplicates(["name", "list"]), "signatures")
-    stars = groups.select(F.col("head").alias("a"), F.explode("docs").alias("b")).filter("a != b").distinct()
-    links = materialise(_link_test(stars, described_docs, docs).unionByName(equal), "links")
+    # about six signatures for ten shingles
+    shingles = described_docs.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = int(0.6 * shingles / BUCKET_SIGNATURES) + 1
+    met = materialise(docs.mapInPandas(_signature_rows(buckets), "bucket long, keys binary, docs binary")
+                      .groupBy("bucket").applyInPandas(_shared, "a long, b long").distinct(), "met")
+    links = materialise(_link_test(met, described_docs, docs).unionByName(equal), "links")
     labels = component_labels(links, "a", "b", "similar")
-
-    # members of one signature that are in different groups so far
-    own = (groups.filter("size > 2").select("name", "size", F.explode("docs").alias("doc"))
-           .join(labels.withColumnRenamed("node", "doc"), "doc", "left")
-           .withColumn("label", F.coalesce("label", "doc")))
-    mixed = own.groupBy("name").agg((F.min("label") < F.max("label")).alias("mixed")).filter("mixed").select("name")
-    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / BLOCK))
-    spread = (own.join(mixed, "name").withColumn("x", block)
-              .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / BLOCK) - 1)))
-              .withColumn("side", F.when(F.col("x") == F.col("y"), 1).when(F.col("x") < F.col("y"), 0).otherwise(2))
-              .join(described_docs.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch"), "doc")
-              .select("name", F.least("x", "y").alias("p"), F.greatest("x", "y").alias("q"), "side", "doc", "label", "n", "sketch"))
-    more = spread.groupBy("name", "p", "q").applyInPandas(_across, "a long, b long").distinct()
-    more = materialise(_link_test(materialise(more, "pairs"), described_docs, docs), "links")
-    if more.limit(1).count():
-        labels = component_labels(links.unionByName(more), "a", "b", "similar")
+    for lo, hi in zip((0, *NEAREST), NEAREST):
+        near = materialise(_blocks(met, labels, described_docs, buckets).groupBy("bucket")
+                           .applyInPandas(_across(lo, hi), "a long, b long").distinct(), "near")
+        found = _link_test(near.filter("b IS NOT NULL"), described_docs, docs)
+        links = materialise(links.unionByName(found), "links")
+        labels = component_labels(links, "a", "b", "similar")
+        unfinished = near.filter("b IS NULL").select(F.col("a").alias("_unfinished"))
+        if not unfinished.limit(1).count():
+            break
+        met = met.join(unfinished, F.col("a") == F.col("_unfinished"), "left_semi")
     return described_docs.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
 
