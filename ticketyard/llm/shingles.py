@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -25,7 +26,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=2)
+def _first_powers(base: int) -> np.ndarray:
+    return _powers(base, 2 * BYTES_AT_ONCE)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
+    if n < 2 * BYTES_AT_ONCE:
+        return _first_powers(base)[:n]
     steps = np.full(n, base & ((1 << 64) - 1), dtype=np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
@@ -64,7 +72,9 @@ def _sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     # a text with fewer words than a shingle has its whole sequence as one
     kept = (left >= SHINGLE_WORDS) | ((words[owner] < SHINGLE_WORDS) & (left == words[owner]))
     made, owner = mix(made[kept] + np.minimum(left[kept], SHINGLE_WORDS).astype(np.uint64)), owner[kept]
-    order = np.lexsort((made, owner))
+    # texts follow each other, so their number in the upper bits keeps them apart in a single sort
+    bits = np.uint64(len(texts).bit_length())
+    order = np.argsort((owner.astype(np.uint64) << (np.uint64(64) - bits)) | (made >> bits))
     made, owner = made[order], owner[order]
     fresh = np.ones(len(made), dtype=bool)
     fresh[1:] = (made[1:] != made[:-1]) | (owner[1:] != owner[:-1])
