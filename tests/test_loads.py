@@ -25,10 +25,9 @@ def test_stopped_merge_finishes_as_one_complete_merge(spark, small_dir, stop_aft
     build = WarehouseBuild(spark, small_dir)
     complete = {name: _contents(df) for name, df in build.merged_star().items()}
     wh = build.warehouse(f"resume-test-{stop_after}")
-    wh.clear_log()
     star.initial_load(wh, build.silver("first"), build.load_ts)
     star.incremental_load(wh, build.silver("second"), build.load_ts2, "second", stop_after=stop_after)
-    assert len(wh.tables_loaded("second")) == stop_after
+    assert len(wh.tables_loaded("second", star.STAR_ORDER)) == stop_after
     finished = star.incremental_load(wh, build.silver("second"), build.load_ts2, "second")
     for name in star.STAR_ORDER:
         assert _contents(finished[name]) == complete[name], name

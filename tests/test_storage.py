@@ -9,7 +9,7 @@ import sys
 from pyspark.sql import functions as F
 
 from ticketyard.plans import jobs, star
-from ticketyard.plans.layers import WarehouseBuild
+from ticketyard.plans.layers import WarehouseBuild, forget_builds
 from ticketyard.streaming import jobs as streaming
 
 SIDE_BY_SIDE = """
@@ -33,11 +33,11 @@ def test_two_processes_over_the_same_exports_both_finish(small_dir, tmp_path):
 
 
 def test_tables_read_by_name_hold_the_merged_rows(spark, small_dir):
+    forget_builds()
     build = WarehouseBuild(spark, small_dir)
     tables = build.merged_star()
     wh = build.warehouse("merged")
     for name in star.STAR_ORDER:
-        wh._register(name)
         assert spark.table(wh.qualified(name)).count() == tables[name].count() > 0, name
 
 

@@ -232,8 +232,6 @@ def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild",
     """Full refresh from both exports to gold in its own warehouse; returns every table written."""
     build = WarehouseBuild(spark, data_dir)
     wh = build.warehouse(stage)
-    wh.reset()
-    wh.clear_log()
     tables: dict[str, DataFrame] = {}
     for layers in star.in_parallel({w: (lambda w=w: build.write_layers(wh, w)) for w in ("first", "second")}).values():
         tables.update(layers)
@@ -252,7 +250,7 @@ REBUILD_TABLES = ["bronze_first", "bronze_second", "clean_first", "clean_second"
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of every table a full refresh writes (19 tables)."""
+    """Row counts of every table a full refresh writes (18 tables)."""
     return star.table_counts(spark, rebuild(spark, data_dir), REBUILD_TABLES)
 
 
@@ -260,7 +258,6 @@ def resume_incremental_load(spark: SparkSession, data_dir: str, stop_after: int
     """Stop a merge after ``stop_after`` tables, rerun it, and report the star's row counts."""
     build = WarehouseBuild(spark, data_dir)
     wh = build.warehouse("resume")
-    wh.clear_log()
     star.initial_load(wh, build.silver("first"), build.load_ts)
     star.incremental_load(wh, build.silver("second"), build.load_ts2, batch_id="second", stop_after=stop_after)
     tables = star.incremental_load(wh, build.silver("second"), build.load_ts2, batch_id="second")

@@ -31,7 +31,7 @@ _built: dict[tuple, list[str]] = {}
 
 
 # Raised by hand when the layout of stored streaming or ingest state changes.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 class WarehouseBuild:
@@ -103,11 +103,10 @@ class WarehouseBuild:
         key = self._memo("merged")
         if key not in _built:
             wh = self.warehouse("merged")
-            wh.clear_log()
             self.both_layers()
-            # start from the stored initial star instead of computing its keys again
-            initial = self.initial_star()
-            star.in_parallel({name: (lambda n=name: wh.overwrite(n, initial[n])) for name in star.STAR_ORDER})
+            self.initial_star()
+            for name in star.STAR_ORDER:
+                wh.branch(name, self.warehouse("initial"))
             _built[key] = list(star.incremental_load(wh, self.silver("second"), self.load_ts2, batch_id="second"))
         return self._tables("merged", key)
 

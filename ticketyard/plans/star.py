@@ -4,8 +4,8 @@ Dimensions are written before the facts that read them; independent tables
 of one phase load as concurrent Spark jobs. Every written table is read back
 from storage before the next phase uses it, so later plans start from stored
 rows instead of re-deriving them.
-The incremental load records each finished table in the warehouse's load log,
-so a stopped load can be rerun and finishes only what is left.
+Every table records the loads it has absorbed, so a stopped load can be rerun
+and finishes only what is left, and a finished one can be rolled back.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..operators import facts as fx
 from ..operators import gold as gx
 from ..operators.dimensions import DIMENSIONS, build_dimension, max_key, new_members
+from ..operators.keys import materialise
 from ..sources.warehouse import Warehouse, partition_column
 
 FACTS = {"fact_order_transaction": None, "fact_monthly_sales": fx.FACT_MONTHLY,
@@ -63,6 +64,9 @@ def phases(names: list[str]) -> list[list[str]]:
     return [[n for n in names if n in DIMENSIONS], [n for n in names if n in FACTS]]
 
 
+INITIAL_LOAD = "initial"
+
+
 def initial_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime) -> dict[str, DataFrame]:
     """Build and write every star table from the first batch; one stamp for the whole load.
 
@@ -72,7 +76,8 @@ def initial_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime) ->
     tables: dict[str, DataFrame] = {}
     for group in phases(STAR_ORDER):
         tables.update(in_parallel({
-            name: (lambda n=name: wh.overwrite(n, _build_one(n, batch, tables, load_ts))) for name in group}))
+            name: (lambda n=name: wh.overwrite(n, _build_one(n, batch, tables, load_ts), [INITIAL_LOAD]))
+            for name in group}))
     return tables
 
 
@@ -80,49 +85,47 @@ def read_star(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.read(name) for name in STAR_ORDER}
 
 
-def merge_one(wh: Warehouse, name: str, batch: DataFrame, tables: dict[str, DataFrame], load_ts) -> DataFrame:
+def merge_one(wh: Warehouse, name: str, batch: DataFrame, tables: dict[str, DataFrame], load_ts,
+              load: str | None = None) -> DataFrame:
     """Merge a batch into one star table and return the table as stored."""
     if name in DIMENSIONS:
         # insert-only: appending the unseen members is safe to repeat
-        return wh.append(name, new_members(batch, tables[name], DIMENSIONS[name], load_ts))
+        return wh.append(name, new_members(batch, tables[name], DIMENSIONS[name], load_ts), load)
     if name == "fact_order_transaction":
-        return merge_fact_partitions(wh, batch, tables, load_ts)
+        return merge_fact_partitions(wh, batch, tables, load_ts, load=load)
     spec = FACTS[name]
-    return wh.overwrite(name, fx.merge_period_fact(tables[name], batch, tables[spec.dimension.name], spec, load_ts))
+    return wh.merge(name, fx.merge_period_fact(tables[name], batch, tables[spec.dimension.name], spec, load_ts), load)
 
 
 def merge_fact_partitions(wh: Warehouse, batch: DataFrame, tables: dict[str, DataFrame], load_ts,
-                          source: DataFrame | None = None) -> DataFrame:
+                          source: DataFrame | None = None, load: str | None = None) -> DataFrame:
     """Upsert a batch into the transaction fact, rewriting only the event partitions it touches."""
     name = "fact_order_transaction"
     if source is None:
         source = fx.reduce_transaction_source(fx.star_lookup(batch, tables))
+    source = materialise(source, "merge-source")  # read for the touched partitions, the updates and the new rows
     start = max_key(tables[name], fx.TRANSACTION_KEY) + 1
     column = partition_column(wh.partitioned[name])
     merged = fx.merge_transaction_partitions(wh.read_with_partitions(name), column, source, load_ts, start)
-    return wh.overwrite_partitions(name, merged)
+    return wh.overwrite_partitions(name, merged, load)
 
 
 def incremental_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime, batch_id: str,
                      stop_after: int | None = None) -> dict[str, DataFrame]:
-    """Merge a batch into every star table, skipping tables the load log shows as done.
+    """Merge a batch into every star table, skipping tables that have absorbed it.
 
     ``stop_after`` ends the load after that many tables have been merged in
     this call, as an interrupted run would; calling again finishes the rest.
     """
-    done = wh.tables_loaded(batch_id)
+    done = wh.tables_loaded(batch_id, STAR_ORDER)
     tables = read_star(wh)
     pending = [name for name in STAR_ORDER if name not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
 
-    def merge_and_log(name: str) -> DataFrame:
-        table = merge_one(wh, name, batch, tables, load_ts)
-        wh.log_load(name, batch_id, load_ts, table.count())
-        return table
-
     for group in phases(pending):
-        tables.update(in_parallel({name: (lambda n=name: merge_and_log(n)) for name in group}))
+        tables.update(in_parallel({name: (lambda n=name: merge_one(wh, n, batch, tables, load_ts, batch_id))
+                                   for name in group}))
     return tables
 
 

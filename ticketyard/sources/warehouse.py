@@ -1,45 +1,27 @@
-"""Warehouse tables: Parquet folders under one root, registered in a catalog database.
+"""Warehouse tables: versions of Parquet folders under one root, readable by name from a catalog database.
 
-A table is rewritten by a full overwrite. When the new rows are computed from
-the table itself (a merge), they are first written once to the checkpoint
-folder, so the overwrite never reads the files it replaces. A small load log
-records which batch each table has absorbed; an interrupted load reads it to
-finish only the tables it had not reached.
+Every write adds a new version of its table (see ``versions``). An append or a
+merge of some partitions writes only what is new and refers to the earlier
+folders for the rest. A version also lists the loads it has absorbed, so the
+data of a load and the record of it appear together: an interrupted load
+finishes only the tables it had not reached, and a load can be rolled back.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import re
 import threading
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..operators.dimensions import timestamp_literal
-from ..operators.keys import materialise
-
-LOAD_LOG = "_load_log"
-LOAD_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("load_ts", T.TimestampType()),
-    T.StructField("row_count", T.LongType()),
-])
 
+from .versions import Version, VersionFiles
 
 # Tables of one load may be written from several threads; catalog updates take turns.
 _CATALOG_LOCK = threading.Lock()
 
-
-def _plain(path: str) -> str:
-    """A path without its scheme, so 'file:/a', 'file:///a' and '/a' compare equal."""
-    return "/" + re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
-
-
 PART_PREFIX = "_part_"
 
 
@@ -62,6 +44,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.versions = VersionFiles(spark, self.root)
 
     # -- locations and catalog -------------------------------------------------
     def path(self, name: str) -> str:
@@ -70,27 +53,27 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def reset(self) -> None:
-        """Make sure the catalog database exists; each table's name follows its latest write."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-
-    def _register(self, name: str) -> None:
-        """Point the table's name at the files just written, partitions included."""
-        table = self.qualified(name)
+    def _select(self, version: Version) -> str:
+        """SQL that returns the rows of a version."""
+        data = [f for f in version.columns if not f.name.startswith(PART_PREFIX)]
+        columns = ", ".join(f"`{f.name}`" for f in data)
+        folders = [path for folder, live in version.folders.items()
+                   for path in ([folder] if live is None else [f"{folder}/{part}" for part in live])]
+        if not folders:
+            return "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data) + " WHERE false"
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
+
+    def _commit(self, name: str, version: Version) -> DataFrame:
+        """Switch a table, and its name, to a version and return its rows."""
+        self.versions.commit(name, version)
         with _CATALOG_LOCK:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # external: its files stay
-            self.spark.catalog.createTable(table, path=self.path(name), source="parquet")
-            if name in self.partitioned:
-                self.spark.catalog.recoverPartitions(table)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {self._select(version)}")
+        return self.read(name)
 
     # -- reads -------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return bool(self.versions.numbers(name))
 
     def read(self, name: str) -> DataFrame:
         table = self.read_with_partitions(name)
@@ -98,63 +81,79 @@ class Warehouse:
 
     def read_with_partitions(self, name: str) -> DataFrame:
         """The table including its partition folder column, for filters that prune folders."""
-        return self.spark.read.parquet(self.path(name))
-
-    def _writer(self, name: str, df: DataFrame):
-        column = self.partitioned.get(name)
-        if column is None:
-            return df.write
-        return df.withColumn(partition_column(column), F.col(column)).write.partitionBy(partition_column(column))
+        version = self.versions.current(name)
+        if version is None:
+            raise LookupError(f"no table {name} under {self.root}")
+        reader = self.spark.read.schema(version.columns)
+        whole = [folder for folder, live in version.folders.items() if live is None]
+        if name in self.partitioned:
+            parts = [reader.parquet(folder) for folder in whole]
+        else:
+            parts = [reader.parquet(*whole)] if whole else []
+        parts += [self.spark.read.schema(version.columns).option("basePath", folder)
+                  .parquet(*[f"{folder}/{part}" for part in live]) for folder, live in version.folders.items() if live]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], version.columns)
 
     # -- writes ------------------------------------------------------------------
-    def _reads_itself(self, name: str, df: DataFrame) -> bool:
-        target = _plain(self.path(name)) + "/"
-        return any(_plain(f).startswith(target) for f in df.inputFiles())
-
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table with ``df`` and return the table as stored."""
-        if self.exists(name) and self._reads_itself(name, df):
-            df = materialise(df, f"next-{name}")
-        self._writer(name, df).mode("overwrite").parquet(self.path(name))
-        self._register(name)
-        return self.read(name)
-
-    def overwrite_partitions(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace only the partitions ``df`` has rows for; other partitions stay as they are.
-
-        New files are committed after the job has read its input, so ``df``
-        may be computed from the partitions it replaces, and a failed job
-        leaves the old partitions in place.
-        """
-        (self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .parquet(self.path(name)))
-        self._register(name)
-        return self.read(name)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def _write(self, name: str, df: DataFrame) -> tuple[str, str, list[str]]:
+        """Store rows in a new data folder; returns it, the columns as JSON and the folders of its partitions."""
+        folder, column = f"{self.path(name)}/data-{uuid.uuid4().hex}", self.partitioned.get(name)
+        if column is None:
+            df.write.parquet(folder)
+            return folder, df.schema.json(), []
+        df = df.withColumn(partition_column(column), F.col(column))
+        df.write.partitionBy(partition_column(column)).parquet(folder)
+        return folder, df.schema.json(), [n for n in self.versions.names(folder) if n.startswith(PART_PREFIX)]
+
+    def _after(self, name: str, load: str | None) -> list[str]:
+        """The loads a table has absorbed once ``load`` is in."""
+        version = self.versions.current(name)
+        return [*(version.loads if version else []), *([load] if load else [])]
+
+    def overwrite(self, name: str, df: DataFrame, loads: Sequence[str] = ()) -> DataFrame:
+        """Replace a table with ``df``, which may be computed from it, and return the table as stored."""
+        folder, schema, _ = self._write(name, df)
+        return self._commit(name, Version(schema, {folder: None}, list(loads)))
+
+    def merge(self, name: str, df: DataFrame, load: str | None = None) -> DataFrame:
+        """Replace a table with what a load made of it; the loads it had absorbed before stay on record."""
+        return self.overwrite(name, df, self._after(name, load))
+
+    def overwrite_partitions(self, name: str, df: DataFrame, load: str | None = None) -> DataFrame:
+        """Replace only the partitions ``df`` has rows for; other partitions stay as they are."""
+        before, loads = self.versions.current(name), self._after(name, load)
+        folder, schema, fresh = self._write(name, df)
+        folders: dict[str, list[str] | None] = {}
+        for old, live in before.folders.items() if before else ():
+            every = live if live is not None else [n for n in self.versions.names(old) if n.startswith(PART_PREFIX)]
+            kept = [part for part in every if part not in fresh]
+            if kept:
+                folders[old] = kept
+        return self._commit(name, Version(schema, folders | ({folder: None} if fresh else {}), loads))
+
+    def append(self, name: str, df: DataFrame, load: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if needed, and return the whole table."""
-        self._writer(name, df).mode("append").parquet(self.path(name))
-        self._register(name)
-        return self.read(name)
-
-    # -- load log ----------------------------------------------------------------
-    def log_load(self, table: str, batch_id: str, load_ts: str | dt.datetime, row_count: int) -> None:
-        row = self.spark.range(1).select(F.lit(table).alias("table_name"), F.lit(batch_id).alias("batch_id"),
-                                         timestamp_literal(load_ts).alias("load_ts"),
-                                         F.lit(int(row_count)).cast("bigint").alias("row_count"))
-        # one folder per entry, so loads running side by side never share a commit folder
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path(LOAD_LOG)}/entry-{uuid.uuid4().hex}")
-
-    def tables_loaded(self, batch_id: str) -> set[str]:
-        """Names of tables that have already absorbed the batch."""
-        try:
-            log = (self.spark.read.schema(LOAD_LOG_SCHEMA).option("recursiveFileLookup", True)
-                   .parquet(self.path(LOAD_LOG)))
-            rows = log.filter(F.col("batch_id") == batch_id).select("table_name").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {r[0] for r in rows}
-
-    def clear_log(self) -> None:
-        empty = self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-        empty.write.mode("overwrite").parquet(f"{self.path(LOAD_LOG)}")
+        before, loads = self.versions.current(name), self._after(name, load)
+        folder, schema, _ = self._write(name, df)
+        return self._commit(name, Version(schema, (before.folders if before else {}) | {folder: None}, loads))
+
+    # -- loads -------------------------------------------------------------------
+    def tables_loaded(self, load: str, names: Sequence[str]) -> set[str]:
+        """Those of the named tables that have absorbed a load."""
+        current = {name: self.versions.current(name) for name in names}
+        return {name for name, version in current.items() if version and load in version.loads}
+
+    def branch(self, name: str, source: Warehouse) -> DataFrame:
+        """Take over a table of another warehouse with its history. No data are copied; later writes stay apart."""
+        *earlier, last = [source.versions.read(name, n) for n in source.versions.numbers(name)]
+        for version in earlier:
+            self.versions.commit(name, version)
+        return self._commit(name, last)
+
+    def roll_back(self, name: str, load: str) -> DataFrame:
+        """Bring back the table's rows from before a load; the load can then be run again."""
+        for number in reversed(self.versions.numbers(name)):
+            version = self.versions.read(name, number)
+            if load not in version.loads:
+                return self._commit(name, version)
+        raise LookupError(f"{name} has no version from before load {load}")

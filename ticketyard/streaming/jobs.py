@@ -18,7 +18,7 @@ from ..operators import facts as fx
 from ..operators import quality as qa
 from ..operators import reports as rp
 from ..plans.layers import WarehouseBuild
-from ..plans.star import initial_load, read_star
+from ..plans.star import INITIAL_LOAD, STAR_ORDER, initial_load, read_star
 from ..schema import BRONZE_COLUMNS, NO_AFFILIATE, RAW_COLUMNS
 from ..sources.exports import FIRST_EXPORT, LATER_EXPORT
 from . import sources as ss
@@ -99,7 +99,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later export into the star micro-batch by micro-batch: dimensions first, then the fact."""
     build = WarehouseBuild(spark, data_dir)
     wh = build.state("stream-star")
-    if not wh.exists("fact_order_transaction"):
+    if wh.tables_loaded(INITIAL_LOAD, STAR_ORDER) != set(STAR_ORDER):  # an interrupted first load starts again
         initial_load(wh, build.silver("first"), build.load_ts)
     silver = cl.project_silver(_clean_stream(spark, data_dir, [LATER_EXPORT]))
 
@@ -129,7 +129,7 @@ def stream_buyer_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
 
     ss.run_to_completion(clean.writeStream.foreachBatch(update)
                          .option("checkpointLocation", wh.path("_checkpoint")))
-    return spark.read.parquet(wh.path("sessions")).select("buyer", "session_start", "session_end", "orders", "rows")
+    return wh.read("sessions").select("buyer", "session_start", "session_end", "orders", "rows")
 
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.exports import bind_by_position, table_path
@@ -46,10 +45,3 @@ def run_to_completion(writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

@@ -22,7 +22,6 @@ from ..operators.dimensions import (DIMENSIONS, STAMP, DimensionSpec, candidate_
 from ..operators.reports import buyer_sessions
 from ..plans.star import in_parallel, merge_fact_partitions, read_star
 from ..sources.warehouse import Warehouse
-from .sources import read_or_none
 
 STREAM_DIMENSIONS = [spec.name for spec in fx.TRANSACTION_LOOKUPS]
 
@@ -82,7 +81,7 @@ def merge_micro_batch(wh: Warehouse, batch: DataFrame, load_ts, batch_id: int) -
 
 def sessions_for_buyers(wh: Warehouse, batch: DataFrame, batch_id: int, gap_minutes: int) -> None:
     spark = wh.spark
-    rows_path, sessions_path = wh.path("session_rows"), wh.path("sessions")
+    rows_path = wh.path("session_rows")
     (batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
           .parquet(rows_path))
@@ -90,8 +89,8 @@ def sessions_for_buyers(wh: Warehouse, batch: DataFrame, batch_id: int, gap_minu
     touched = batch.select(F.col("buyer").alias("_b")).distinct()
     rows = stored.join(touched, stored["buyer"].eqNullSafe(touched["_b"]), "left_semi")
     fresh = buyer_sessions(rows, gap_minutes)
-    current = read_or_none(spark, sessions_path)
-    if current is not None:
+    if wh.exists("sessions"):
+        current = wh.read("sessions")
         kept = current.join(touched, current["buyer"].eqNullSafe(touched["_b"]), "left_anti")
         fresh = kept.unionByName(fresh)
     wh.overwrite("sessions", fresh)
