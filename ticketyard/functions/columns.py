@@ -99,3 +99,8 @@ def unpack_nulls_last(packed: str | Column, names: list[str]) -> list[Column]:
     """Inverse of :func:`nulls_last_key`: the attribute columns of a packed tuple."""
     p = col(packed)
     return [p.getField(f"a{i}").getField("v").alias(n) for i, n in enumerate(names)]
+
+
+def repaired_location(*parts: str) -> Column:
+    """A location label from the parts that are known; ``No Location`` if none is."""
+    return F.when(F.coalesce(*parts).isNotNull(), F.concat_ws(", ", *parts)).otherwise("No Location")

@@ -228,3 +228,12 @@ def buyer_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
         (F.max("order_date") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.count("*").alias("rows"))
+
+
+def sales_per_location(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Fact rows, tickets and revenue per order location."""
+    per_key = fact.groupBy("order_location_id").agg(
+        F.count("*").alias("fact_rows"), F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("tickets"),
+        F.coalesce(F.sum(F.col("total_paid").cast("decimal(18,2)")), F.lit(0)).cast("double").alias("revenue"))
+    return per_key.join(dim_location.select("order_location_id", "order_location"), "order_location_id", "left").select(
+        "order_location", "fact_rows", "tickets", "revenue")

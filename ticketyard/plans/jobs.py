@@ -7,6 +7,9 @@ result lazily; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +18,19 @@ from ..operators import cleaning as cl
 from ..operators import identity
 from ..operators import facts as fx
 from ..operators import gold as gx
+from ..operators import history as hs
 from ..operators import quality as qa
 from ..operators import reports as rp
-from ..functions.columns import timestamp_text
+from ..functions.columns import repaired_location, timestamp_text
 from ..operators.dimensions import DIMENSIONS, natural_keys, unseen
 from ..operators.keys import assign_keys
+from ..operators.privacy import pseudonymous
 from ..schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from ..sources import csv_export as csvx
 from ..sources.exports import CSV_LINES, FIRST_EXPORT, LATER_EXPORT, read_csv_inferred, table_path
+from . import audit as ld
 from . import star
-from .layers import WarehouseBuild
+from .layers import LOAD_TS, LOAD_TS2, WarehouseBuild
 
 # Parameters the chart queries use by default.
 TOP_K = 10
@@ -99,9 +105,9 @@ def fact_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.show_period_fact(tables["fact_weekly_sales"], tables["dim_week"], fx.FACT_WEEKLY)
 
 
-def initial_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of every star table after the initial load."""
-    return star.table_counts(spark, _initial(spark, data_dir), star.STAR_ORDER)
+def initial_star_load(spark: SparkSession, data_dir: str, load_ts: str = LOAD_TS) -> DataFrame:
+    """Row count of every star table after the initial load, whose rows are stamped ``load_ts``."""
+    return star.table_counts(spark, WarehouseBuild(spark, data_dir, load_ts=load_ts).initial_star(), star.STAR_ORDER)
 
 
 # -- merged star -------------------------------------------------------------------
@@ -143,9 +149,118 @@ def merge_fact_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.show_period_fact(tables["fact_weekly_sales"], tables["dim_week"], fx.FACT_WEEKLY)
 
 
-def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of every star table after merging the later export."""
-    return star.table_counts(spark, _merged(spark, data_dir), star.STAR_ORDER)
+def incremental_star_load(spark: SparkSession, data_dir: str, load_ts: str = LOAD_TS,
+                          load_ts2: str = LOAD_TS2) -> DataFrame:
+    """Row count of every star table after merging the later export, whose changes are stamped ``load_ts2``."""
+    build = WarehouseBuild(spark, data_dir, load_ts=load_ts, load_ts2=load_ts2)
+    return star.table_counts(spark, build.merged_star(), star.STAR_ORDER)
+
+
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the merge of the later export back, in a branch of the merged star, and rebuild gold from the result.
+
+    Reports per table how many rows the merge had inserted and how many earlier rows it had stamped anew.
+    """
+    build = WarehouseBuild(spark, data_dir)
+    build.merged_star()
+    wh = build.warehouse("rolled_back")
+    merged = {name: wh.branch(name, build.warehouse("merged")) for name in star.STAR_ORDER}
+    restored = {name: wh.roll_back(name, "second") for name in star.STAR_ORDER}
+    star.publish_gold(wh, restored, fail_on_error=False)
+    return ld.change_counts(restored, merged, build.load_ts2).select(
+        "table_name", F.col("inserted").alias("removed"), F.col("updated").alias("reverted"),
+        F.col("before").alias("row_count"))
+
+
+def recover_unlocated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge quarantined sales without a whole location into a branch of the star, and report sales per location.
+
+    Per export, the recovered rows are stored, merged like any batch, and then
+    leave the quarantine; rows with a masked e-mail stay there. Every step
+    that has happened is on record, so a run that stopped half-way goes on
+    where it was, and another one changes nothing.
+    """
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse("recovered")
+    build.merged_star()
+    for name in star.STAR_ORDER:
+        if not wh.exists(name):
+            wh.branch(name, build.warehouse("merged"))
+    for which in ("first", "second"):
+        quarantine, recovered = f"quarantine_{which}", f"recovered_{which}"
+        if not wh.exists(quarantine):
+            wh.branch(quarantine, build.warehouse("layers"))
+        masked = F.coalesce(F.contains("email", F.lit("*")), F.lit(False))
+        if not wh.exists(recovered):
+            rows = wh.read(quarantine).filter((F.col("reason") == "no_location") & ~masked)
+            wh.overwrite(recovered, rows.withColumn(
+                "order_location", repaired_location("order_city", "order_state", "order_country")))
+        star.incremental_load(wh, cl.project_silver(wh.read(recovered)), build.load_ts2, batch_id=recovered)
+        if not wh.tables_loaded(recovered, [quarantine]):
+            wh.merge(quarantine, wh.read(quarantine).filter((F.col("reason") != "no_location") | masked), recovered)
+    return rp.sales_per_location(wh.read("fact_order_transaction"), wh.read("dim_order_location"))
+
+
+PSEUDONYM_SECRET = "TICKETYARD_PSEUDONYM_SECRET"
+
+
+def publish_pseudonymous_tickets(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Clean tickets of both exports without personal data, stored apart from the warehouse's tables.
+
+    The secret comes from the environment unless given. Without one, a random
+    secret is used once, and the pseudonyms of two runs can't be compared.
+    """
+    key = (secret or os.environ.get(PSEUDONYM_SECRET) or secrets.token_hex(32)).encode()
+    published = WarehouseBuild(spark, data_dir).warehouse("published")
+    return published.overwrite("tickets", pseudonymous(_both_clean(spark, data_dir), key))
+
+
+def table_row_bounds(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Whether each table of the refreshed warehouse, read by its name, holds no more rows than its source allows."""
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse("rebuild")
+    if _refreshed[-1:] != [wh.root]:
+        rebuild(spark, data_dir, fail_on_error=False)
+    first, rest = cl.split_batches(wh.read("silver_first"), n)
+    wh.overwrite("silver_batch_1", first)
+    wh.overwrite("silver_batch_2", rest)
+    clean = {which: wh.read(f"clean_{which}").count() for which in ("first", "second")}
+    bounds = {"silver_batch_1": n, "silver_batch_2": max(0, clean["first"] - n)}
+    bounds |= dict.fromkeys([*star.FACTS, *star.GOLD_ORDER], sum(clean.values()))
+    found = {name: spark.table(wh.qualified(name)).count() if spark.catalog.tableExists(wh.qualified(name)) else None
+             for name in bounds}
+    return spark.createDataFrame([(name, found[name], most, found[name] is not None and found[name] <= most)
+                                  for name, most in bounds.items()],
+                                 "table_name string, row_count bigint, max_rows bigint, passed boolean")
+
+
+def load_audit(spark: SparkSession, data_dir: str, load_ts: str | None = None, load_ts2: str | None = None) -> DataFrame:
+    """Rows the latest load inserted, updated and left alone in every star table, and the stamps found there.
+
+    Both loads are run for it. A load without a given time is stamped with the time at which it begins.
+    """
+    build = WarehouseBuild(spark, data_dir, load_ts=load_ts or ld.now())
+    before = build.initial_star()
+    build.load_ts2 = load_ts2 or ld.now(after=build.load_ts)
+    return ld.change_counts(before, build.merged_star(), build.load_ts2).select(
+        "table_name", "inserted", "updated", "untouched", "first_stamp", "last_stamp")
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each ticket had over both exports; a load that is in the stored history is not applied again."""
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse("history")
+    build.both_layers()
+    for number, which in enumerate(("first", "second"), 1):
+        if not wh.tables_loaded(which, ["ticket_history"]):
+            stored = wh.read("ticket_history") if wh.exists("ticket_history") else None
+            wh.merge("ticket_history", hs.record_load(stored, hs.ticket_states(build.clean(which)), number), which)
+    return wh.read("ticket_history")
+
+
+def ticket_types_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket types bought in one order, by the latest state of every ticket."""
+    return hs.types_bought_together(ticket_history(spark, data_dir))
 
 
 # -- gold ------------------------------------------------------------------------------
@@ -166,6 +281,12 @@ def sales_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold(spark, data_dir)["sales_over_time"]
 
 
+def sales_over_time_by_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative tickets in the order in which date members were numbered, members of later loads last."""
+    fact, dims = _star(spark, data_dir)
+    return gx.sales_over_time(fact, dims["dim_date"], order_by="date_id")
+
+
 def top_affiliates(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return gx.top_affiliates(_gold(spark, data_dir)["sales_by_affiliate"], k)
 
@@ -223,8 +344,8 @@ def new_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- whole-warehouse runs --------------------------------------------------------------------
 
-# Warehouses a full refresh has rebuilt in this process.
-_refreshed: set[str] = set()
+# Warehouses that full refreshes have rebuilt in this process; the names of tables mean the last one.
+_refreshed: list[str] = []
 
 
 def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild",
@@ -241,7 +362,7 @@ def rebuild(spark: SparkSession, data_dir: str, stage: str = "rebuild",
     tables.update(star.incremental_load(wh, tables["silver_batch_2"], build.load_ts2, batch_id="second"))
     star.publish_gold(wh, tables, fail_on_error)
     tables.update({name: wh.read(name) for name in star.GOLD_ORDER})
-    _refreshed.add(wh.root)
+    _refreshed.append(wh.root)
     return tables
 
 

@@ -4,7 +4,7 @@
 rows and quarantine, silver, the initial star from the first export, the merge
 of the later export, and the gold tables. Queries that need a layer ask for
 it; a layer already built in this process for the same exports and stamps is
-reused instead of being rebuilt. Every process builds in a folder of its own,
+reused instead of being rebuilt, unless the files of an export have changed. Every process builds in a folder of its own,
 so jobs started side by side over the same exports never write into each
 other's tables. Only state that must outlive a process (streaming checkpoints
 with their tables, the ingest log) sits under a fixed folder, named after the
@@ -14,12 +14,14 @@ exports, the stamps and ``STATE_FORMAT``.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_rows, project_silver, quarantined_rows, to_bronze
 from ..session import RUN_ID, prepare_session, warehouse_root
-from ..sources.exports import FIRST_EXPORT, LATER_EXPORT, read_export
+from ..sources.exports import FIRST_EXPORT, LATER_EXPORT, read_export, table_path
+from ..sources.versions import VersionFiles
 from ..sources.warehouse import Warehouse
 from . import star
 
@@ -41,19 +43,25 @@ class WarehouseBuild:
                  load_ts: str = LOAD_TS, load_ts2: str = LOAD_TS2):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
-        digest = hashlib.sha1(f"{self.data_dir}|{load_ts}|{load_ts2}|{STATE_FORMAT}".encode()).hexdigest()[:10]
         base = (root or warehouse_root(spark)).rstrip("/")
-        self.root = f"{base}/run-{RUN_ID}/build-{digest}"
-        self.state_root = f"{base}/state-{digest}"
+        files = VersionFiles(spark, base)
+        exports = [files.state(table_path(self.data_dir, name)) for name in EXPORTS.values()]
+
+        def digest(*parts: str) -> str:
+            return hashlib.sha1("|".join([self.data_dir, load_ts, load_ts2, *parts]).encode()).hexdigest()[:10]
+        self.root = f"{base}/run-{RUN_ID}/build-{digest(*exports)}"
+        self.state_root = f"{base}/state-{digest(str(STATE_FORMAT))}"
         self.load_ts = load_ts
         self.load_ts2 = load_ts2
 
     def warehouse(self, stage: str) -> Warehouse:
-        return Warehouse(self.spark, f"{self.root}/{stage}")
+        """Tables of one stage, with a catalog database of their own; a full refresh writes ``ticket_warehouse``."""
+        database = "ticket_warehouse" if stage == "rebuild" else f"ticket_{re.sub(r'[^a-z0-9]', '_', stage.lower())}"
+        return Warehouse(self.spark, f"{self.root}/{stage}", database)
 
     def state(self, name: str) -> Warehouse:
         """Tables and checkpoints that a later process resumes from."""
-        return Warehouse(self.spark, f"{self.state_root}/{name}")
+        return Warehouse(self.spark, f"{self.state_root}/{name}", f"ticket_{name.replace('-', '_')}")
 
     def _memo(self, stage: str):
         return (self.root, stage)

@@ -544,11 +544,9 @@ WHERE share_estimate >= 0.05"""),
 _VALID_ORDER_TIME = ("coalesce(order_date BETWEEN TIMESTAMP '1000-01-01 00:00:00' "
                      "AND TIMESTAMP '9999-12-31 00:00:00', false)")
 
-# The later export arrives as one file, hence one micro-batch: its watermark is the seed from the first export.
-REFERENCE_SQL["stream_late_ticket_quarantine"] = _with(LAYERS_SQL, f"""SELECT {', '.join(RAW_COLUMNS)}, order_location,
-       CASE WHEN NOT {_VALID_ORDER_TIME} THEN 'bad_order_time' ELSE 'late' END AS reason, w.watermark
-FROM c2, (SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w
-WHERE NOT {_VALID_ORDER_TIME} OR order_date < w.watermark""")
+_WATERMARK = f"(SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w"
+REFERENCE_SQL["stream_late_ticket_quarantine"] = _with(
+    LAYERS_SQL, f"SELECT {', '.join(RAW_COLUMNS)} FROM c2, {_WATERMARK} WHERE order_date < w.watermark")
 
 
 def _quarantine(table: str, bronze: str) -> str:
@@ -576,11 +574,66 @@ REFERENCE_SQL["stream_on_time_hourly_sales"] = _with(LAYERS_SQL, f"""SELECT even
        date_trunc('hour', order_date) AS window_start, date_trunc('hour', order_date) + INTERVAL 1 HOUR AS window_end,
        CAST(count(*) AS BIGINT) AS rows, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets,
        CAST(sum(CAST(total_paid AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
-FROM c2, (SELECT max(order_date) - INTERVAL 72 HOUR AS watermark FROM c1 WHERE {_VALID_ORDER_TIME}) w
-WHERE {_VALID_ORDER_TIME} AND order_date >= w.watermark
+FROM c2, {_WATERMARK}
+WHERE order_date IS NOT NULL AND coalesce(order_date >= w.watermark, true)
 GROUP BY ALL""")
 
 REFERENCE_SQL["additive_period_sales"] = _with(STAR_CTES, """SELECT d.order_date, f.discount,
        CAST(sum(CAST(f.total_paid AS DECIMAL(18, 2))) AS DOUBLE) AS total_paid, CAST(sum(f.quantity) AS BIGINT) AS quantity
 FROM fact_2 f LEFT JOIN dim_date_2 d ON f.date_id = d.date_id
 GROUP BY d.order_date, f.discount""")
+
+
+def _changes(stamp: str) -> str:
+    """Rows of every star table before and after the merge, and after it those with the merge's stamp."""
+    parts = []
+    for name in _STAR_ORDER:
+        first, second = (f"fact_{n}" if name == "fact_order_transaction" else f"{name}_{n}" for n in (1, 2))
+        parts.append(f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {first}) AS earlier, count(*) AS later,
+       count(*) FILTER (WHERE last_updated_on = {stamp}) AS stamped FROM {second}""")
+    return _union(parts)
+
+
+_STATE = "total_paid, quantity, event_id, order_id, order_date, ticket_type, affiliate, discount"
+_HISTORY = f""",
+states AS (
+  SELECT DISTINCT ON (load, attendee_id) load, attendee_id, {_STATE}
+  FROM (SELECT 1 AS load, * FROM c1 UNION ALL SELECT 2, * FROM c2) WHERE attendee_id <> 0
+  ORDER BY load, attendee_id, {', '.join(c + ' DESC NULLS LAST' for c in _STATE.split(', '))}),
+changes AS (
+  SELECT b.* FROM states b LEFT JOIN states a ON a.load = 1 AND a.attendee_id = b.attendee_id
+  WHERE b.load = 1 OR a.load IS NULL
+     OR {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _STATE.split(', '))}),
+history AS (
+  SELECT attendee_id, CAST(row_number() OVER w AS INTEGER) AS version, load AS from_load,
+         lead(load) OVER w AS to_load, lead(load) OVER w IS NULL AS is_current, event_id, order_id, order_date,
+         ticket_type, affiliate, discount, total_paid, quantity
+  FROM changes WINDOW w AS (PARTITION BY attendee_id ORDER BY load)),
+held AS (SELECT DISTINCT order_id, ticket_type FROM history WHERE is_current AND order_id <> 0),
+holders AS (SELECT ticket_type, count(*) AS n FROM held GROUP BY ticket_type)"""
+
+REFERENCE_SQL.update({
+    "roll_back_load": _with(STAR_CTES, f"""SELECT table_name, later - earlier AS removed,
+       stamped - later + earlier AS reverted, earlier AS row_count FROM ({_changes(TS2)})"""),
+    "sales_over_time_by_date_key": _with(STAR_CTES, """SELECT row_number() OVER (ORDER BY date_id) AS sales_over_time_id,
+       date_id, order_date, shortdate, CAST(sum(tickets) OVER (ORDER BY date_id) AS BIGINT) AS tickets_sold
+FROM dim_date_2 LEFT JOIN (SELECT date_id, sum(quantity) AS tickets FROM fact_2 GROUP BY date_id) USING (date_id)
+WHERE order_date IS NOT NULL"""),
+    "ticket_history": _with(LAYERS_SQL + _HISTORY, "SELECT * FROM history"),
+    "ticket_types_bought_together": _with(LAYERS_SQL + _HISTORY, """SELECT a.ticket_type AS type_a,
+       b.ticket_type AS type_b, count(*) AS orders_both, x.n AS orders_a, y.n AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM held) / (x.n * y.n) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.ticket_type < b.ticket_type
+JOIN holders x ON x.ticket_type = a.ticket_type JOIN holders y ON y.ticket_type = b.ticket_type
+GROUP BY a.ticket_type, b.ticket_type, x.n, y.n"""),
+})
+
+_BOUNDED = [("silver_batch_1", "(SELECT * FROM s1 LIMIT 100)", "100"),
+            ("silver_batch_2", "(SELECT * FROM s1 OFFSET 100)", "greatest(0, (SELECT count(*) FROM c1) - 100)"),
+            *[(t, s, "(SELECT count(*) FROM c1) + (SELECT count(*) FROM c2)") for t, s in (
+                ("fact_order_transaction", "fact_2"), ("fact_weekly_sales", "fact_weekly_sales_2"),
+                ("fact_monthly_sales", "fact_monthly_sales_2"), ("sales_by_affiliate", "sales_by_affiliate"),
+                ("sales_by_location", "sales_by_location"), ("sales_over_time", "sales_over_time"))]]
+REFERENCE_SQL["table_row_bounds"] = _with(STAR_CTES + GOLD_CTES, _union(
+    [f"SELECT '{t}' AS table_name, count(*) AS row_count, {most} AS max_rows, count(*) <= {most} AS passed FROM {source}"
+     for t, source, most in _BOUNDED]))

@@ -50,6 +50,13 @@ class VersionFiles:
         store = path.getFileSystem(self._conf)
         return [s.getPath().getName() for s in store.listStatus(path)] if store.exists(path) else []
 
+    def state(self, path: str) -> str:
+        """What tells one content of a file or folder from another: names, sizes and times of change."""
+        at = self._path(path)
+        store = at.getFileSystem(self._conf)
+        found = store.listStatus(at) if store.exists(at) else []
+        return " ".join(sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in found))
+
     def _file(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/_versions/{number:010d}"
 

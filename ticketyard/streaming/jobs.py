@@ -19,10 +19,10 @@ from ..operators import quality as qa
 from ..operators import reports as rp
 from ..plans.layers import WarehouseBuild
 from ..plans.star import INITIAL_LOAD, STAR_ORDER, initial_load, read_star
-from ..schema import BRONZE_COLUMNS, NO_AFFILIATE, RAW_COLUMNS
+from ..schema import NO_AFFILIATE, RAW_COLUMNS, RAW_SCHEMA
 from ..sources.exports import FIRST_EXPORT, LATER_EXPORT
 from . import sources as ss
-from .state import hourly_sums, merge_micro_batch, route_late_rows, sessions_for_buyers, write_batch_partition
+from .state import hourly_sums, merge_micro_batch, read_batches, route_late_rows, sessions_for_buyers, write_batch_partition
 
 
 def _warehouse(spark, data_dir, name: str):
@@ -64,14 +64,17 @@ def stream_affiliate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "affiliate-revenue")
     clean = _clean_stream(spark, data_dir, [LATER_EXPORT])
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)).alias("affiliate")).agg(
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.coalesce(F.col("affiliate"), F.lit(NO_AFFILIATE)).alias("affiliate")).agg(
             F.count("*").alias("rows"), F.sum(money("total_paid")).alias("revenue"))
-        write_batch_partition(partial, wh.path("partials"), batch_id)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(sums(batch), wh.path("partials"), batch_id)
 
     ss.run_to_completion(clean.writeStream.foreachBatch(store)
                          .option("checkpointLocation", wh.path("_checkpoint")))
-    return spark.read.parquet(wh.path("partials")).groupBy("affiliate").agg(
+    schema = sums(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return read_batches(wh, "partials", schema).groupBy("affiliate").agg(
         F.sum("rows").alias("rows"), F.round(F.sum("revenue"), 2).cast("double").alias("revenue"))
 
 
@@ -86,13 +89,11 @@ def stream_hourly_event_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean_stream(spark, data_dir, [LATER_EXPORT]).filter(F.col("order_date").isNotNull())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(hourly_sums(batch), wh.path("partials"), batch_id)
+        write_batch_partition(hourly_sums(batch), wh.path("hourly_partials"), batch_id)
 
     ss.run_to_completion(clean.writeStream.foreachBatch(store)
                          .option("checkpointLocation", wh.path("_checkpoint")))
-    return spark.read.parquet(wh.path("partials")).groupBy("event_id", "window_start", "window_end").agg(
-        F.sum("rows").alias("rows"), F.sum("tickets").alias("tickets"),
-        F.sum("revenue").cast(MONEY).cast("double").alias("revenue"))
+    return _summed_hours(wh)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,37 +137,40 @@ def stream_buyer_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
 def stream_late_ticket_quarantine(spark: SparkSession, data_dir: str, allowed_lateness_hours: int = 72) -> DataFrame:
     """Route arriving rows of the later export that fall behind the event-time watermark to a quarantine.
 
-    The watermark starts from the sales already loaded from the first export
-    and advances with every micro-batch; on-time rows feed hourly totals per
-    event night (``hourly_partials``, summed per window when read), late rows
-    and rows without a valid order time go to ``late_quarantine`` with their
-    reason.
+    The watermark is the latest valid order time of the first export minus the
+    allowed lateness. It is stored before the stream starts and stays, so
+    neither the order nor the split of arriving rows changes what is late. All
+    other rows feed hourly totals per event night.
     """
     build = WarehouseBuild(spark, data_dir)
     wh = build.state("stream-late-quarantine")
-    valid = qa.valid_timestamp("order_date")
-    if not wh.exists("progress"):
-        seed = build.clean("first").filter(valid).agg(F.max("order_date").alias("max_order_date"))
-        seed.withColumn("_batch", F.lit(-1).cast("bigint")).write.mode("overwrite").partitionBy("_batch").parquet(
-            wh.path("progress"))
+    if not wh.exists("watermark"):
+        latest = build.clean("first").filter(qa.valid_timestamp("order_date")).agg(F.max("order_date").alias("latest"))
+        wh.overwrite("watermark", latest.select(
+            (F.col("latest") - F.make_interval(hours=F.lit(allowed_lateness_hours))).alias("watermark")))
     clean = _clean_stream(spark, data_dir, [LATER_EXPORT])
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        route_late_rows(wh, batch, batch_id, allowed_lateness_hours * 3600, valid)
+        route_late_rows(wh, batch, batch_id)
 
     ss.run_to_completion(clean.writeStream.foreachBatch(route)
                          .option("checkpointLocation", wh.path("_checkpoint")))
-    return spark.read.parquet(wh.path("late_quarantine")).select(*BRONZE_COLUMNS, "reason", "watermark")
+    return read_batches(wh, "late_quarantine", RAW_SCHEMA)
 
 
 def stream_on_time_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals per event night of the rows the late-ticket stream accepted (not behind its watermark).
+    """Hourly totals per event night of the rows that the late-ticket stream did not put in quarantine.
 
     Runs the stream first, so the totals include every arrived file.
     """
     stream_late_ticket_quarantine(spark, data_dir)
     wh = WarehouseBuild(spark, data_dir).state("stream-late-quarantine")
-    partials = spark.read.parquet(wh.path("hourly_partials"))
-    return partials.groupBy("event_id", "window_start", "window_end").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.sum("tickets").cast("bigint").alias("tickets"),
-        F.sum("revenue").cast("double").alias("revenue"))
+    return _summed_hours(wh)
+
+
+def _summed_hours(wh) -> DataFrame:
+    """The hourly sums of all micro-batches, added up."""
+    schema = hourly_sums(wh.spark.createDataFrame([], RAW_SCHEMA)).schema
+    return read_batches(wh, "hourly_partials", schema).groupBy("event_id", "window_start", "window_end").agg(
+        F.sum("rows").alias("rows"), F.sum("tickets").alias("tickets"),
+        F.sum("revenue").cast(MONEY).cast("double").alias("revenue"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import facts as fx
 from ..operators.dimensions import (DIMENSIONS, STAMP, DimensionSpec, candidate_members, new_members,
@@ -111,29 +112,23 @@ def hourly_sums(rows: DataFrame) -> DataFrame:
                          "rows", "tickets", "revenue")
 
 
-def route_late_rows(wh: Warehouse, batch: DataFrame, batch_id: int, lateness_seconds: int,
-                    valid: F.Column) -> None:
-    """Quarantine rows behind the watermark, add the others to hourly totals, then advance the watermark.
+def read_batches(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
+    """All that micro-batches have stored under a name; no rows if none has stored any."""
+    if not wh.versions.names(wh.path(name)):
+        return wh.spark.createDataFrame([], schema)
+    return wh.spark.read.schema(schema).parquet(wh.path(name)).select(*schema.names)
 
-    The watermark is the latest valid order time seen before this micro-batch
-    (kept per micro-batch in a progress table, seeded with the sales already
-    loaded) minus the allowed lateness. Rows without a valid order time are
-    quarantined too, since no window can take them.
+
+def route_late_rows(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Quarantine rows whose order time is before the stored watermark, and add the others to the hourly totals.
+
+    A row without an order time is never late, and without a watermark none is.
     """
-    spark = wh.spark
-    progress = spark.read.parquet(wh.path("progress"))
-    latest = progress.filter(F.col("_batch") < batch_id).agg(F.max("max_order_date")).first()[0]
-    watermark = (F.lit(latest).cast("timestamp") - F.make_interval(secs=F.lit(lateness_seconds))
-                 if latest is not None else F.lit(None).cast("timestamp"))
-    rows = batch.withColumn("watermark", watermark)
-    reason = (F.when(~valid, F.lit("bad_order_time"))
-               .when(F.col("order_date") < F.col("watermark"), F.lit("late")))
-    routed = rows.withColumn("reason", reason).persist()
+    watermark = wh.read("watermark").first()["watermark"]
+    late = F.coalesce(F.col("order_date") < F.lit(watermark).cast("timestamp"), F.lit(False))
+    routed = batch.withColumn("_late", late).persist()
     try:
-        write_batch_partition(routed.filter(F.col("reason").isNotNull()), wh.path("late_quarantine"), batch_id)
-        on_time = routed.filter(F.col("reason").isNull())
-        write_batch_partition(hourly_sums(on_time), wh.path("hourly_partials"), batch_id)
-        newest = batch.filter(valid).agg(F.max("order_date").alias("max_order_date"))
-        write_batch_partition(newest, wh.path("progress"), batch_id)
+        write_batch_partition(routed.filter("_late").drop("_late"), wh.path("late_quarantine"), batch_id)
+        write_batch_partition(hourly_sums(routed.filter("NOT _late")), wh.path("hourly_partials"), batch_id)
     finally:
         routed.unpersist()
