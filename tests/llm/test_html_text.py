@@ -14,6 +14,9 @@ PAGES = {
     "<pre>x\n  y</pre>z": "x\n  y\n\nz",
     "</div></p>stray": "stray", "": "", "<td>lone cell": "lone cell",
     "<dl><dt>k<dd>v</dl>": "k\n  v",
+    "<ol start=5><li>a<li>b</ol>": "5. a\n6. b",
+    "<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>": "x=1",
+    "<svg><desc>no</desc><text>Axis</text></svg>": "Axis",
 }
 
 
@@ -23,7 +26,8 @@ def test_layout(html):
 
 
 def test_deep_and_long_pages():
-    assert visible_text("<div>" * 20_000 + "deep") == "deep"
+    for tag in ("div", "span"):
+        assert visible_text(f"<{tag}>" * 200_000 + "deep") == "deep"
     assert visible_text("<b>x</b> " * 50_000).count("x") == 50_000
     assert visible_text(None) is None
 

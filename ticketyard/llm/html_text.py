@@ -9,6 +9,8 @@ so deeply nested pages are no problem.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -16,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object canvas audio video svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object canvas audio video datalist "
+                   # parts of formulas and drawings that are not shown
+                   "annotation annotation-xml desc defs metadata".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd "
                             "figcaption details summary hr caption tr thead tbody tfoot center menu option".split())
@@ -76,6 +80,7 @@ class PageText(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # element, and whether it is hidden
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each kind of element is open
         self.boxes = [Box("page", False)]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -92,10 +97,13 @@ class PageText(HTMLParser):
             return
         values = dict(attrs)
         hidden = hidden or tag in UNSEEN or "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or ""))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, hidden))
         if not hidden and (tag in BLOCKS or tag in ("td", "th")):
             self.boxes[-1].end_line()
             self.boxes.append(Box(tag, tag == "pre" or self.boxes[-1].pre))
+            if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", values.get("start") or ""):
+                self.boxes[-1].items = int(values["start"]) - 1
 
     def _void(self, tag: str, values: dict) -> None:
         box = self.boxes[-1]
@@ -109,28 +117,28 @@ class PageText(HTMLParser):
             box.inline.append(values["value"])
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
-            if name == tag:
-                self._close(at)
-                return
-            if name in ("table", "td", "th") and tag not in TABLE_TAGS:
-                return
+        nearest = self._nearest({tag})
+        if nearest >= 0 and (tag in TABLE_TAGS or nearest > self._nearest({"table", "td", "th"})):
+            self._close(nearest)
+
+    def _nearest(self, tags: set[str]) -> int:
+        """Where the innermost of the named elements is open; -1 if none is."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def _close_near(self, tags: set[str], until: set[str]) -> None:
         """Close the outermost of the named elements that is open inside the nearest of ``until``."""
-        outermost = None
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in until:
-                break
-            if self.open[at][0] in tags:
-                outermost = at
-        if outermost is not None:
-            self._close(outermost)
+        limit, found = self._nearest(until), []
+        for tag in tags:
+            places = self.places[tag]
+            inside = bisect_right(places, limit)
+            found += places[inside:inside + 1]
+        if found:
+            self._close(min(found))
 
     def _close(self, at: int) -> None:
         while len(self.open) > at:
             tag, hidden = self.open.pop()
+            self.places[tag].pop()
             if not hidden and (tag in BLOCKS or tag in ("td", "th")):
                 self._leave(self.boxes.pop())
 
