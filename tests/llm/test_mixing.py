@@ -2,7 +2,51 @@
 
 from collections import Counter
 
-from ticketyard.llm.mixing import KEPT_SHARE, TEMPERED, mixed_sample, sampling, sampling_probabilities
+import pytest
+from pyspark.sql import functions as F
+
+from ticketyard.llm.mixing import (KEPT_SHARE, TEMPERED, mixed_sample, rake, sampling, sampling_probabilities,
+                                   tempered_targets)
+
+
+def filled(have, exponent, share):
+    """Targets in proportion to tempered weights, found by taking out one used-up value after another."""
+    targets, left = {}, share * sum(have.values())
+    rest = {c: n ** exponent for c, n in have.items()}
+    while rest:
+        rate = left / sum(rest.values())
+        short = [c for c in rest if have[c] < rate * rest[c]]
+        if not short:
+            return targets | {c: rate * w for c, w in rest.items()}
+        for c in short:
+            targets[c] = have[c]
+            left -= have[c]
+            del rest[c]
+    return targets
+
+
+def test_targets_of_small_values_go_to_the_others(spark):
+    have = {"hot": 600_000, "a": 9000, "b": 800, "c": 70, None: 5}
+    cells = spark.createDataFrame([(s, n) for s, n in have.items()] + [("none", 0)], "source string, tokens long")
+    for share in (0.5, 0.9, 1.0):
+        got = {r["source"]: r["target_source"] for r in tempered_targets(cells, {"source": 0.5}, share).collect()}
+        assert got.pop("none") == 0
+        want = filled(have, 0.5, share)
+        assert got.keys() == want.keys() and all(abs(got[c] - want[c]) < 1e-6 * want[c] for c in want)
+        assert abs(sum(got.values()) - share * sum(have.values())) < 1
+
+
+def test_targets_out_of_reach_are_told(spark):
+    cells = spark.createDataFrame([("a", "x", 10, 1.0, 9.0), ("b", "y", 10, 9.0, 1.0)],
+                                  "p string, q string, tokens long, target_p double, target_q double")
+    with pytest.warns(UserWarning, match="missed"):
+        assert rake(cells, ["p", "q"]).count() == 2
+
+
+def test_known_token_counts_are_used(spark):
+    docs = spark.createDataFrame([(i, "x", "s", "en", 7 * i) for i in range(5)],
+                                 "doc_id long, text string, source string, lang string, counted int")
+    assert sorted(r[0] for r in sampling(docs, tokens=F.col("counted")).select("_mix.tokens").collect()) == [0, 7, 14, 21, 28]
 
 
 def test_marginals_meet_their_targets(spark, tmp_path):
@@ -17,10 +61,8 @@ def test_marginals_meet_their_targets(spark, tmp_path):
         for r in out:
             have[r[column]] += r["tokens"]
             expected[r[column]] += r["tokens"] * r["probability"]
-        weights = {c: n ** exponent for c, n in have.items()}
-        for c in have:
-            target = min(have[c], KEPT_SHARE * total * weights[c] / sum(weights.values()))
-            assert abs(expected[c] - target) <= 0.01 * target, (column, c)
+        for c, target in filled(have, exponent, KEPT_SHARE).items():
+            assert abs(expected[c] - target) <= 0.002 * target, (column, c)
     drawn = sum(r["tokens"] for r in out if r["sampled"])
     assert abs(drawn - KEPT_SHARE * total) < 0.05 * total
     assert mixed_sample(docs).columns == docs.columns
