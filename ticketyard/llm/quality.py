@@ -90,11 +90,16 @@ def rule_mask(rules: Iterable[str]) -> int:
     return sum(1 << places.index(r) for r in set(rules))
 
 
+def failure_bits() -> Column:
+    """One bit for every rule that a row of measurements fails."""
+    bits = [F.when(F.expr(condition), F.lit(1 << place)).otherwise(0) for place, condition in enumerate(RULES.values())]
+    return sum(bits, F.lit(0)).cast("long")
+
+
 def rule_ledger(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, the measurements, and ``failed``, a bit for every rule it fails."""
     measured = documents.select(F.col(key), measurements(F.col(text)).alias("_m")).select(key, "_m.*")
-    bits = [F.when(F.expr(condition), F.lit(1 << place)).otherwise(0) for place, condition in enumerate(RULES.values())]
-    return measured.withColumn("failed", sum(bits, F.lit(0)).cast("long"))
+    return measured.withColumn("failed", failure_bits())
 
 
 def passes(failed: Column, rules: Iterable[str]) -> Column:
@@ -103,17 +108,10 @@ def passes(failed: Column, rules: Iterable[str]) -> Column:
 
 
 def keep_good(documents: DataFrame, policy: str = CURRENT_POLICY, text: str = "text") -> DataFrame:
-    """The documents that a policy keeps, with all their columns as they were."""
-    measured = documents.withColumn("_measured", measurements(F.col(text)))
-    fails = [F.expr(_qualified(RULES[rule])) for rule in POLICIES[policy]]
-    verdict = fails[0]
-    for f in fails[1:]:
-        verdict = verdict | f
-    return measured.filter(~verdict).drop("_measured")
-
-
-def _qualified(condition: str) -> str:
-    return " ".join(f"_measured.{w}" if w.isidentifier() else w for w in condition.split())
+    """The documents that a policy keeps by their failure bits, with all their columns as they were."""
+    measured = documents.select(F.struct("*").alias("_document"), measurements(F.col(text)).alias("_m"))
+    judged = measured.select("_document", "_m.*").withColumn("failed", failure_bits())
+    return judged.filter(passes(F.col("failed"), POLICIES[policy])).select("_document.*")
 
 
 def ablations(ledger: DataFrame, policies: Mapping[str, tuple[str, ...]] = POLICIES) -> DataFrame:
