@@ -1,6 +1,7 @@
 """Encoding equals the tokenizers library's, and decoding gives the text back."""
 
 import hashlib
+import random
 
 import numpy as np
 
@@ -12,11 +13,16 @@ from .conftest import ODD_TEXTS
 EVERY_BMP = ["".join(f"a{chr(c)}b {chr(c)}" for c in range(at, at + 256) if not 0xD800 <= c < 0xE000)
              for at in range(0, 0x10000, 256)]
 
+# Made-up words of thousands of letters without a blank: runs, repeats, digests and nucleotides.
+LONG_WORDS = ["a" * 4097, "ab" * 3000, "aab" * 2000, "漢字仮名" * 900, "-=" * 999 + "-" * 77,
+              *("".join(random.Random(n).choices(letters, k=6000)) for n, letters in enumerate(
+                  ["acgt", "0123456789abcdef", "aAbBcCdDeE", "etaoinshrdlu"]))]
+
 
 def test_ids_equal_the_librarys(tokenizer_dir):
     for name in (VOCABULARY_FILE, "word_bpe_49k.json"):
         text = open(f"{tokenizer_dir}/{name}", encoding="utf-8").read()
-        texts = [*ODD_TEXTS, *EVERY_BMP]
+        texts = [*ODD_TEXTS, *EVERY_BMP, *LONG_WORDS]
         for t, ids in zip(texts, text_encoder(text).encode_all(texts), strict=True):
             want = library_tokenizer(text).encode(t or "", add_special_tokens=False).ids
             assert np.frombuffer(ids, dtype="<u4").tolist() == want, (name, t and t[:40])

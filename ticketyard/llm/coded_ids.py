@@ -104,8 +104,7 @@ def encode_ids(documents: DataFrame, vocabulary_path: str, key: str, text: str,
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        every = text_encoder(shared.value).encode_all(texts)
-        return pd.Series([np.frombuffer(ids, dtype="<u4").astype(kind).tobytes() + end for ids in every], dtype=object)
+        return pd.Series([ids + end for ids in text_encoder(shared.value, kind).encode_all(texts)], dtype=object)
     return documents.select(F.col(key).alias("key"), encode(F.col(text)).alias("ids")), kind
 
 
