@@ -96,6 +96,18 @@ def test_split_batches_is_complete_when_repeats_straddle_the_cut(spark):
     assert first.columns == SILVER_COLUMNS
 
 
+def test_split_batches_equals_a_sorted_list_at_every_cut(spark):
+    rows = [dict(attendee_id=i, order_id=o, order_city="C", order_state=" S", order_country=" N")
+            for i, o in [(None, 1), (None, None), (2, None), (2, None), (2, 7), (2, 7), (2, 7), (9, 1)]]
+    silver = cl.project_silver(cl.clean_rows(cl.to_bronze(raw_rows(spark, rows)))).cache()
+    nulls_first = lambda row: [(v is not None, v or 0) for v in row]
+    want = sorted([(r["attendee_id"], r["order_id"]) for r in rows], key=nulls_first)
+    for n in (0, 1, 3, 5, 6, 8, 20):
+        got = [sorted([(r["attendee_id"], r["order_id"]) for r in part.collect()], key=nulls_first)
+               for part in cl.split_batches(silver, n)]
+        assert got == [want[:n], want[n:]], n
+
+
 # -- calendar ----------------------------------------------------------------------------
 
 def test_calendar_attributes_at_the_edges(spark):

@@ -55,12 +55,22 @@ def split_batches(silver: DataFrame, n: int = 100) -> tuple[DataFrame, DataFrame
     """The first ``n`` silver rows in silver order, and every other row.
 
     The first batch is a top-n (each partition keeps at most n rows before the
-    merge), and the remainder is the multiset difference, so a repeated row
-    that straddles the cut lands once in each batch and no row is lost.
+    merge). The remainder is every row beyond the last one of that batch, found
+    by comparison, so silver itself is not shuffled. Copies of that last row
+    which the first batch had no room for are counted and added, so no row is
+    lost or doubled.
     """
     first = silver.orderBy(*silver_order()).limit(n)
-    rest = silver.exceptAll(first)
-    return first, rest
+    if n == 0:
+        return first, silver
+    row = F.struct(*SILVER_COLUMNS)  # structs compare column by column, NULL first
+    last = first.groupBy(row.alias("_last")).agg(F.count("*").alias("_taken")).orderBy(F.desc("_last")).limit(1)
+    placed = silver.select(row.alias("_row")).join(F.broadcast(last), F.col("_row") >= F.col("_last"))
+    beyond = placed.filter(F.col("_row") > F.col("_last")).select("_row.*")
+    copies = (placed.filter(F.col("_row") == F.col("_last")).groupBy("_row", "_taken").agg(F.count("*").alias("_all"))
+              .filter(F.col("_all") > F.col("_taken"))
+              .select("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_all") - F.col("_taken")))).select("_row.*"))
+    return first, beyond.unionByName(copies)
 
 
 def tag_batches(first: DataFrame, rest: DataFrame) -> DataFrame:
