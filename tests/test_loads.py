@@ -64,3 +64,10 @@ def test_partition_overwrite_keeps_untouched_partitions(spark, tmp_path):
     assert after == {1: (10, "A"), 2: (10, "B"), 3: (20, "c"), 4: (None, "d")}
     assert before == {3}
     assert wh.read("fact_order_transaction").columns == ["order_transaction_id", "event_id", "v"]
+
+
+def test_cleaning_reports_rows_before_and_after(spark, small_dir, caplog):
+    with caplog.at_level("INFO", logger="ticketyard"):
+        clean = jobs.clean_bronze(spark, small_dir).count()
+    raw = spark.read.parquet(f"{small_dir}/ticket_rows.parquet").count()
+    assert f"cleaning: {raw} rows before, {clean} after" in caplog.messages

@@ -7,6 +7,7 @@ result lazily; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
 import os
 import secrets
 
@@ -32,6 +33,8 @@ from . import audit as ld
 from . import star
 from .layers import LOAD_TS, LOAD_TS2, WarehouseBuild
 
+LOG = logging.getLogger(__name__)
+
 # Parameters the chart queries use by default.
 TOP_K = 10
 AFFILIATE_SLICE = (1, 5)
@@ -48,8 +51,14 @@ def ingest_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows of the first export; deleted rows are kept apart in a quarantine with their reason."""
-    return WarehouseBuild(spark, data_dir).clean("first").select(*BRONZE_COLUMNS)
+    """Clean rows of the first export; deleted rows are kept apart in a quarantine with their reason.
+
+    The numbers of rows before and after are logged; stored tables know theirs without a scan.
+    """
+    layers = WarehouseBuild(spark, data_dir).layers("first")
+    before, clean = layers["bronze_first"], layers["clean_first"]
+    LOG.info("cleaning: %d rows before, %d after", before.count(), clean.count())
+    return clean.select(*BRONZE_COLUMNS)
 
 
 def split_silver_batches(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
