@@ -8,8 +8,9 @@ from functools import lru_cache
 import numpy as np
 
 SHINGLE_WORDS = 5
-#: Bytes of text hashed at a time; a longer text is hashed alone.
+#: Bytes of text hashed at a time; a longer text is hashed alone. Sets need several numbers a byte, so fewer at a time.
 BYTES_AT_ONCE = 2_000_000
+SET_BYTES_AT_ONCE = 500_000
 
 _random = np.random.default_rng(20240229)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -26,19 +27,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _first_powers(base: int) -> np.ndarray:
-    return _powers(base, 2 * BYTES_AT_ONCE)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    if n < 2 * BYTES_AT_ONCE:
-        return _first_powers(base)[:n]
+def _all_powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base & ((1 << 64) - 1), dtype=np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
+_kept_powers = lru_cache(maxsize=4)(_all_powers)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    if n >= 1 << 21:  # a long text; its table is not worth keeping
+        return _all_powers(base, n)
+    return _kept_powers(base, max(1 << 20, 1 << n.bit_length()))[:n]
+
+
 def run_hashes(data: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end of every run of bytes not marked in ``between``; A-Z count as a-z."""
     outside = np.ones(len(data) + 2, dtype=bool)
@@ -87,7 +90,7 @@ def shingle_sets(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray,
     for text in texts:
         held.append((text or "").encode())
         size += len(held[-1])
-        if size >= BYTES_AT_ONCE:
+        if size >= SET_BYTES_AT_ONCE:
             yield first, *_sets(held)
             held, size, first = [], 0, first + len(held)
     if held:

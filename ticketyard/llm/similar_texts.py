@@ -25,6 +25,7 @@ text; only blocks with pairs left over pass on more of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,20 @@ BUCKET_SIGNATURES = 300_000
 BLOCK = 1000
 NEAREST = (2, 30, BLOCK)
 SKETCH_BITS = (64, 32768)
+#: Texts and sets pass between Spark and Python in batches of about this size. A larger value is handed over alone.
+BATCH_BYTES = 8 << 20
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound what a task holds outside the heap, whose default is eight times as much; jobs must end within."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _level_signatures(made: np.ndarray, owner: np.ndarray, parts: np.ndarray,
@@ -275,27 +290,30 @@ def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:first + len(sizes)], "n_shingles": sizes,
                                     "sketch": [parity_sketch(made[a:b]) for a, b in zip(ends - sizes, ends)],
                                     **{f"h{i}": (t[ends] - t[ends - sizes]).view(np.int64) for i, t in enumerate(total)}})
-    described_docs = materialise(docs.mapInPandas(described, "doc_id long, n_shingles long, sketch binary, h0 long, h1 long"), "sets")
-    equal = described_docs.filter("n_shingles > 0").groupBy("h0", "h1", "n_shingles").agg(F.min("doc_id").alias("a"))
-    equal = described_docs.join(equal, ["h0", "h1", "n_shingles"]).filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
-
-    # about six signatures for ten shingles
-    shingles = described_docs.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = int(0.6 * shingles / BUCKET_SIGNATURES) + 1
-    met = materialise(docs.mapInPandas(_signature_rows(buckets), "bucket long, keys binary, docs binary")
-                      .groupBy("bucket").applyInPandas(_shared, "a long, b long").distinct(), "met")
-    links = materialise(_link_test(met, described_docs, docs).unionByName(equal), "links")
-    labels = component_labels(links, "a", "b", "similar")
-    for lo, hi in zip((0, *NEAREST), NEAREST):
-        near = materialise(_blocks(met, labels, described_docs, buckets).groupBy("bucket")
-                           .applyInPandas(_across(lo, hi), "a long, b long").distinct(), "near")
-        found = _link_test(near.filter("b IS NOT NULL"), described_docs, docs)
-        links = materialise(links.unionByName(found), "links")
+    with _small_batches(spark):
+        described_docs = materialise(docs.mapInPandas(
+            described, "doc_id long, n_shingles long, sketch binary, h0 long, h1 long"), "sets")
+        equal = described_docs.filter("n_shingles > 0").groupBy("h0", "h1", "n_shingles").agg(F.min("doc_id").alias("a"))
+        equal = (described_docs.join(equal, ["h0", "h1", "n_shingles"]).filter("doc_id != a")
+                 .select("a", F.col("doc_id").alias("b")))
+
+        # about six signatures for ten shingles
+        shingles = described_docs.agg(F.sum("n_shingles")).first()[0] or 0
+        buckets = int(0.6 * shingles / BUCKET_SIGNATURES) + 1
+        met = materialise(docs.mapInPandas(_signature_rows(buckets), "bucket long, keys binary, docs binary")
+                          .groupBy("bucket").applyInPandas(_shared, "a long, b long").distinct(), "met")
+        links = materialise(_link_test(met, described_docs, docs).unionByName(equal), "links")
         labels = component_labels(links, "a", "b", "similar")
-        unfinished = near.filter("b IS NULL").select(F.col("a").alias("_unfinished"))
-        if not unfinished.limit(1).count():
-            break
-        met = met.join(unfinished, F.col("a") == F.col("_unfinished"), "left_semi")
+        for lo, hi in zip((0, *NEAREST), NEAREST):
+            near = materialise(_blocks(met, labels, described_docs, buckets).groupBy("bucket")
+                               .applyInPandas(_across(lo, hi), "a long, b long").distinct(), "near")
+            found = _link_test(near.filter("b IS NOT NULL"), described_docs, docs)
+            links = materialise(links.unionByName(found), "links")
+            labels = component_labels(links, "a", "b", "similar")
+            unfinished = near.filter("b IS NULL").select(F.col("a").alias("_unfinished"))
+            if not unfinished.limit(1).count():
+                break
+            met = met.join(unfinished, F.col("a") == F.col("_unfinished"), "left_semi")
     return described_docs.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
 
