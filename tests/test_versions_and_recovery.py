@@ -129,3 +129,23 @@ def test_sessions_survive_a_stop_before_they_are_stored(spark, small_dir, tmp_pa
     monkeypatch.undo()
     assert contents(streaming.stream_buyer_sessions(spark, str(tmp_path))) == contents(
         streaming.stream_buyer_sessions(spark, small_dir))
+
+
+def test_settled_tickets_count_once_and_their_old_rows_are_kept_apart(spark, small_dir):
+    build = WarehouseBuild(spark, small_dir)
+    before = build.merged_star()["fact_order_transaction"]
+    settled = contents(jobs.settle_restated_tickets(spark, small_dir))
+    assert contents(jobs.settle_restated_tickets(spark, small_dir)) == settled
+    wh = build.warehouse("settled")
+    after, outdated = wh.read("fact_order_transaction"), wh.read("outdated_tickets")
+    assert outdated.count() > 0
+    assert contents(after.unionByName(outdated)) == contents(before)
+    assert fx.outdated_rows(after, star.read_star(wh)).count() == 0
+
+
+def test_a_partition_that_loses_all_rows_goes(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), "ticket_partition_test")
+    rows = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None)], "k int, event_id int")
+    wh.overwrite("fact_order_transaction", rows)
+    left = wh.overwrite_partitions("fact_order_transaction", rows.filter("k = 1"), values=[1, None])
+    assert sorted(r["k"] for r in left.collect()) == [1, 3]

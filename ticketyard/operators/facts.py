@@ -195,3 +195,24 @@ def show_period_fact(fact: DataFrame, dim: DataFrame, spec: PeriodFactSpec) -> D
     members = dim.select(F.col(spec.foreign_key).alias("_sk"), "order_date")
     out = fact.join(members, fact[spec.foreign_key] == members["_sk"], "left")
     return out.select(spec.key, "order_date", *PERIOD_VALUES, STAMP)
+
+
+# What decides between fact rows of one ticket, after their stamp: the greatest values stay.
+RESTATED_ORDER = ["total_paid", "quantity", "event_number", "order_id", "order_date", "ticket_type", "affiliate", "discount",
+                  "order_location"]
+
+
+def outdated_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows that a later row of the same ticket replaces: all but its latest one.
+
+    A merge matches on all six members, so a ticket restated with another affiliate or type leaves its old row
+    behind. Of rows equal in every value the first stays. Rows without a ticket number, or with 0, are no ticket's.
+    Only tickets with several rows are looked up.
+    """
+    tickets = dims["dim_attendee"].filter("attendee_number != 0").select("attendee_id")
+    repeated = fact.groupBy("attendee_id").count().filter("count > 1").join(tickets, "attendee_id", "left_semi")
+    rows = fact.join(repeated, "attendee_id", "left_semi")
+    latest = show_transaction_fact(rows, dims).groupBy("attendee_number").agg(
+        F.max(F.struct(STAMP, *RESTATED_ORDER, (-F.col(TRANSACTION_KEY)).alias("_first"))).alias("_best"))
+    return rows.join(latest.select((-F.col("_best._first")).alias(TRANSACTION_KEY)), TRANSACTION_KEY, "left_anti").select(
+        *TRANSACTION_COLUMNS)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import MONEY, money
+from ..schema import NO_AFFILIATE
+
 # What makes up a ticket's state, in the order in which rival states of one load are compared: the greatest counts.
 STATE = ["total_paid", "quantity", "event_id", "order_id", "order_date", "ticket_type", "affiliate", "discount"]
 HISTORY = ["attendee_id", "version", "from_load", "to_load", "is_current", "event_id", "order_id", "order_date",
@@ -52,3 +55,54 @@ def types_bought_together(history: DataFrame) -> DataFrame:
     lift = F.col("orders_both") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.crossJoin(F.broadcast(orders)).select(  # one row
         "type_a", "type_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def revenue_change(history: DataFrame, load: int) -> DataFrame:
+    """Per event, how a load changed revenue: new sales, refunds and other corrections, which add up to the change.
+
+    A refund is a ticket that stayed on its event and whose price went to 0. NULL prices count as 0. A ticket
+    moved to another event is a loss there and a gain here, both among the other changes.
+    """
+    state = F.struct("event_id", F.coalesce(money("total_paid"), F.lit(0).cast(MONEY)).alias("paid"))
+    before = (F.col("from_load") < load) & (F.coalesce("to_load", F.lit(load)) >= load)
+    after = (F.col("from_load") <= load) & (F.coalesce("to_load", F.lit(load + 1)) > load)
+    tickets = history.filter(F.col("from_load") <= load).groupBy("attendee_id").agg(
+        F.max(F.when(before, state)).alias("old"), F.max(F.when(after, state)).alias("new"))
+    refunded = (F.col("old.event_id").eqNullSafe(F.col("new.event_id")) & (F.col("old.paid") != 0)
+                & (F.col("new.paid") == 0) & F.col("old").isNotNull())
+    nothing = F.lit(0).cast(MONEY)
+
+    def share(side: str, opening, closing, fresh, refund):
+        return F.when(F.col(side).isNotNull(), F.struct(
+            F.col(f"{side}.event_id").alias("event_id"), opening.alias("opening"), closing.alias("closing"),
+            fresh.alias("new_sales"), F.coalesce(refund, F.lit(False)).alias("refunded")))
+    shares = tickets.select(F.explode(F.array(
+        share("old", F.col("old.paid"), nothing, nothing, refunded),
+        share("new", nothing, F.col("new.paid"), F.when(F.col("old").isNull(), F.col("new.paid")).otherwise(nothing),
+              F.lit(False)))).alias("_s")).filter("_s IS NOT NULL").select("_s.*")
+    sums = shares.groupBy("event_id").agg(
+        *[F.sum(c).alias(c) for c in ("opening", "closing", "new_sales")], F.count_if("refunded").alias("refunded_tickets"),
+        F.coalesce(-F.sum(F.when(F.col("refunded"), F.col("opening"))), nothing).alias("refunds"))
+    other = F.col("closing") - F.col("opening") - F.col("new_sales") - F.col("refunds")
+    return sums.select("event_id", F.col("opening").cast("double"), F.col("new_sales").cast("double"), "refunded_tickets",
+                       F.col("refunds").cast("double"), other.cast("double").alias("other_changes"),
+                       F.col("closing").cast("double"))
+
+
+def buyers_by_first_affiliate(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Buyers per affiliate of their first order, with what they spent on it and on all their orders.
+
+    ``rows`` are the clean rows, which name the buyer of each order. Orders without a time come last, ties go to
+    the smaller order number. Of several affiliates or buyers of one order the smallest by code point counts.
+    """
+    numbered = F.col("order_id").isNotNull() & (F.col("order_id") != 0)
+    orders = history.filter(F.col("is_current") & numbered).groupBy("order_id").agg(
+        F.coalesce(F.min("affiliate"), F.lit(NO_AFFILIATE)).alias("affiliate"), F.min("order_date").alias("at"),
+        F.coalesce(F.sum(money("total_paid")), F.lit(0)).alias("revenue"))
+    buyers = rows.filter(numbered).groupBy("order_id").agg(F.min(F.lower(F.trim("buyer_email"))).alias("buyer"))
+    first = F.min(F.struct(F.col("at").isNull().alias("timeless"), "at", "order_id", "affiliate", "revenue"))
+    per_buyer = orders.join(buyers, "order_id").filter("buyer IS NOT NULL").groupBy("buyer").agg(
+        first.alias("first"), F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+    return per_buyer.groupBy(F.col("first.affiliate").alias("affiliate")).agg(
+        F.count("*").alias("buyers"), F.count_if(F.col("orders") >= 2).alias("repeat_buyers"),
+        F.sum("first.revenue").cast("double").alias("first_revenue"), F.sum("revenue").cast("double").alias("all_revenue"))

@@ -237,3 +237,24 @@ def sales_per_location(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("total_paid").cast("decimal(18,2)")), F.lit(0)).cast("double").alias("revenue"))
     return per_key.join(dim_location.select("order_location_id", "order_location"), "order_location_id", "left").select(
         "order_location", "fact_rows", "tickets", "revenue")
+
+
+def sales_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Totals for every subset of event, ticket type and order location, down to the grand total.
+
+    ``by_event``, ``by_type`` and ``by_location`` tell which columns a row is split by; the others are NULL in it.
+    Fact rows are first added up per order, so only those sums are repeated for the eight subsets.
+    """
+    sides = {"by_event": ("event_id", "dim_event", "event_number"),
+             "by_type": ("ticket_type_id", "dim_ticket_type", "ticket_type"),
+             "by_location": ("order_location_id", "dim_order_location", "order_location")}
+    keys = [key for key, _, _ in sides.values()]
+    per_order = fact.groupBy(*keys, "order_id").agg(
+        F.count("*").alias("fact_rows"), ticket_sum("quantity").alias("tickets"), F.sum(money("total_paid")).alias("revenue"))
+    out = per_order.cube(*keys).agg(
+        *[(F.grouping(key) == 0).alias(flag) for flag, (key, _, _) in sides.items()], F.sum("fact_rows").alias("fact_rows"),
+        F.sum("tickets").alias("tickets"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"))
+    for key, dim, natural in sides.values():
+        out = _label(out, key, dims[dim], natural)
+    return out.select(*sides, *[natural for _, _, natural in sides.values()], "fact_rows", "tickets", "revenue", "orders")

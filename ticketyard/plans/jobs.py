@@ -210,6 +210,19 @@ def recover_unlocated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.sales_per_location(wh.read("fact_order_transaction"), wh.read("dim_order_location"))
 
 
+def settle_restated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact with one row per ticket, in a branch of the merged star whose gold tables follow from it."""
+    build = WarehouseBuild(spark, data_dir)
+    wh = build.warehouse("settled")
+    build.merged_star()
+    for name in star.STAR_ORDER:
+        if not wh.exists(name):
+            wh.branch(name, build.warehouse("merged"))
+    tables = star.settle_tickets(wh, "second")
+    star.publish_gold(wh, tables, fail_on_error=False)
+    return fx.show_transaction_fact(tables["fact_order_transaction"], tables)
+
+
 PSEUDONYM_SECRET = "TICKETYARD_PSEUDONYM_SECRET"
 
 
@@ -272,6 +285,16 @@ def ticket_types_bought_together(spark: SparkSession, data_dir: str) -> DataFram
     return hs.types_bought_together(ticket_history(spark, data_dir))
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event night, what the later export changed: new sales, refunds and other corrections."""
+    return hs.revenue_change(ticket_history(spark, data_dir), 2)
+
+
+def new_buyers_by_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partners bring new buyers, and what those buyers spend over the whole season."""
+    return hs.buyers_by_first_affiliate(ticket_history(spark, data_dir), _both_clean(spark, data_dir))
+
+
 # -- gold ------------------------------------------------------------------------------
 
 def _gold(spark, data_dir):
@@ -512,6 +535,11 @@ def tickets_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.tickets_by_ticket_type(*_star(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and subtotals by event night, ticket type and order location, for dashboards."""
+    return rp.sales_cube(*_star(spark, data_dir))
+
+
 def monthly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.monthly_sales_totals(*_star(spark, data_dir))
 

@@ -637,3 +637,41 @@ _BOUNDED = [("silver_batch_1", "(SELECT * FROM s1 LIMIT 100)", "100"),
 REFERENCE_SQL["table_row_bounds"] = _with(STAR_CTES + GOLD_CTES, _union(
     [f"SELECT '{t}' AS table_name, count(*) AS row_count, {most} AS max_rows, count(*) <= {most} AS passed FROM {source}"
      for t, source, most in _BOUNDED]))
+
+_CENTS = "CAST(coalesce(total_paid, 0) AS DECIMAL(18, 2))"
+REFERENCE_SQL.update({
+    "settle_restated_tickets": f"""SELECT * FROM ({REFERENCE_SQL['merge_fact_order_transaction']})
+QUALIFY coalesce(attendee_number, 0) = 0 OR row_number() OVER (PARTITION BY attendee_number ORDER BY {', '.join(
+        f'{c} DESC NULLS LAST' for c in ('last_updated_on', 'total_paid', 'quantity', 'event_number', 'order_id',
+                                         'order_date', 'ticket_type', 'affiliate', 'discount', 'order_location'))}, order_transaction_id) = 1""",
+    "explain_revenue_change": _with(LAYERS_SQL + _HISTORY + f""",
+earlier AS (SELECT attendee_id, event_id, {_CENTS} AS paid FROM states WHERE load = 1),
+later AS (SELECT attendee_id, event_id, {_CENTS} AS paid FROM history WHERE is_current),
+parts AS (
+  SELECT event_id, paid AS opening, 0 AS fresh, 0 AS n, 0 AS refund, 0 AS closing FROM earlier
+  UNION ALL SELECT event_id, 0, 0, 0, 0, paid FROM later
+  UNION ALL SELECT event_id, 0, paid, 0, 0, 0 FROM later WHERE attendee_id NOT IN (SELECT attendee_id FROM earlier)
+  UNION ALL SELECT a.event_id, 0, 0, 1, -a.paid, 0 FROM earlier a JOIN later b ON a.attendee_id = b.attendee_id
+     AND a.event_id IS NOT DISTINCT FROM b.event_id WHERE a.paid <> 0 AND b.paid = 0)""",
+        """SELECT event_id, CAST(sum(opening) AS DOUBLE) AS opening, CAST(sum(fresh) AS DOUBLE) AS new_sales,
+       CAST(sum(n) AS BIGINT) AS refunded_tickets, CAST(sum(refund) AS DOUBLE) AS refunds,
+       CAST(sum(closing) - sum(opening) - sum(fresh) - sum(refund) AS DOUBLE) AS other_changes,
+       CAST(sum(closing) AS DOUBLE) AS closing FROM parts GROUP BY event_id"""),
+    "new_buyers_by_affiliate": _with(LAYERS_SQL + _HISTORY + f""",
+orders AS (
+  SELECT order_id, coalesce(min(affiliate), 'No Affiliate') AS affiliate, min(order_date) AS at, sum({_CENTS}) AS paid
+  FROM history WHERE is_current AND order_id <> 0 GROUP BY order_id),
+bought AS (
+  SELECT o.*, b.buyer, row_number() OVER (PARTITION BY b.buyer ORDER BY o.at NULLS LAST, o.order_id) AS place
+  FROM orders o JOIN (SELECT order_id, min(lower(trim(buyer_email))) AS buyer
+                      FROM (SELECT * FROM c1 UNION ALL SELECT * FROM c2) GROUP BY order_id) b USING (order_id)),
+spent AS (SELECT buyer, count(*) AS n, sum(paid) AS paid FROM bought GROUP BY buyer)""",
+        """SELECT f.affiliate, count(*) AS buyers, count(*) FILTER (WHERE s.n > 1) AS repeat_buyers,
+       CAST(sum(f.paid) AS DOUBLE) AS first_revenue, CAST(sum(s.paid) AS DOUBLE) AS all_revenue
+FROM bought f JOIN spent s USING (buyer) WHERE f.place = 1 GROUP BY f.affiliate"""),
+    "sales_cube": f"""SELECT grouping(event_number) = 0 AS by_event, grouping(ticket_type) = 0 AS by_type,
+       grouping(order_location) = 0 AS by_location, event_number, ticket_type, order_location, count(*) AS fact_rows,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS tickets, CAST(sum({_CENTS}) AS DOUBLE) AS revenue,
+       count(DISTINCT order_id) AS orders
+FROM ({REFERENCE_SQL['merge_fact_order_transaction']}) GROUP BY CUBE (event_number, ticket_type, order_location)""",
+})

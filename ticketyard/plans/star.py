@@ -129,6 +129,24 @@ def incremental_load(wh: Warehouse, batch: DataFrame, load_ts: str | dt.datetime
     return tables
 
 
+def settle_tickets(wh: Warehouse, batch_id: str) -> dict[str, DataFrame]:
+    """Take outdated rows of restated tickets out of the transaction fact after a batch was merged.
+
+    They are kept in ``outdated_tickets``. Both steps are on record, so a stopped run goes on where it was.
+    """
+    name, load = "fact_order_transaction", f"settled {batch_id}"
+    tables = read_star(wh)
+    if not wh.tables_loaded(load, ["outdated_tickets"]):
+        wh.append("outdated_tickets", fx.outdated_rows(tables[name], tables), load)
+    if not wh.tables_loaded(load, [name]):
+        outdated = wh.read("outdated_tickets")
+        events = fx.touched_values(outdated, "event_id")
+        part = wh.read_with_partitions(name).filter(fx.in_values(partition_column(wh.partitioned[name]), events))
+        kept = part.join(outdated, fx.TRANSACTION_KEY, "left_anti").select(*fx.TRANSACTION_COLUMNS)
+        tables[name] = wh.overwrite_partitions(name, kept, load, events)
+    return tables
+
+
 def table_counts(spark, tables: dict[str, DataFrame], order: list[str]) -> DataFrame:
     """One row per table with its row count; the counts run as concurrent jobs."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -23,6 +23,7 @@ from .versions import Version, VersionFiles
 _CATALOG_LOCK = threading.Lock()
 
 PART_PREFIX = "_part_"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_column(column: str) -> str:
@@ -119,14 +120,15 @@ class Warehouse:
         """Replace a table with what a load made of it; the loads it had absorbed before stay on record."""
         return self.overwrite(name, df, self._after(name, load))
 
-    def overwrite_partitions(self, name: str, df: DataFrame, load: str | None = None) -> DataFrame:
-        """Replace only the partitions ``df`` has rows for; other partitions stay as they are."""
+    def overwrite_partitions(self, name: str, df: DataFrame, load: str | None = None, values: Sequence = ()) -> DataFrame:
+        """Replace only the partitions ``df`` has rows for, and those of ``values``; other partitions stay as they are."""
         before, loads = self.versions.current(name), self._after(name, load)
         folder, schema, fresh = self._write(name, df)
+        replaced = {*fresh, *(f"{partition_column(self.partitioned[name])}={NULL_FOLDER if v is None else v}" for v in values)}
         folders: dict[str, list[str] | None] = {}
         for old, live in before.folders.items() if before else ():
             every = live if live is not None else [n for n in self.versions.names(old) if n.startswith(PART_PREFIX)]
-            kept = [part for part in every if part not in fresh]
+            kept = [part for part in every if part not in replaced]
             if kept:
                 folders[old] = kept
         return self._commit(name, Version(schema, folders | ({folder: None} if fresh else {}), loads))
