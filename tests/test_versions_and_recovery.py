@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticketyard.operators import facts as fx
 from ticketyard.plans import jobs, star
 from ticketyard.plans.layers import WarehouseBuild
-from ticketyard.sources.warehouse import Warehouse
+from ticketyard.sources.warehouse import FOLDERS, Warehouse
 from ticketyard.streaming import jobs as streaming
 
 
@@ -149,3 +149,12 @@ def test_a_partition_that_loses_all_rows_goes(spark, tmp_path):
     wh.overwrite("fact_order_transaction", rows)
     left = wh.overwrite_partitions("fact_order_transaction", rows.filter("k = 1"), values=[1, None])
     assert sorted(r["k"] for r in left.collect()) == [1, 3]
+
+
+def test_many_keys_share_few_partitions(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), "ticket_many_keys_test")
+    rows = spark.range(1000).selectExpr("id AS k", "id AS event_id")
+    wh.overwrite("fact_order_transaction", rows)
+    merged = wh.overwrite_partitions("fact_order_transaction", rows.filter(f"event_id % {FOLDERS} = 1"))
+    assert sum(len(live or [1]) for live in wh.versions.current("fact_order_transaction").folders.values()) <= FOLDERS
+    assert contents(merged) == contents(spark.table("ticket_many_keys_test.fact_order_transaction")) == contents(rows)
