@@ -1,9 +1,11 @@
 """Collocations against plain counting of phrases."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,15 @@ def test_sorted_partitions_count_weighted_suffixes(whole):
     found = {tuple(p): n for w, c in co.frequent_phrases(words, number, 20, whole)
              for p, n in zip(w.T.tolist(), c.tolist())}
     assert found == {p: n for p, n in counts.items() if n >= 20}
+
+
+def test_a_task_holds_few_words_at_a_time():
+    texts = [" ".join(f"w{(i * j) % 9973}" for j in range(1, 2001)) for i in range(1, 1101)]  # 2.2 million words
+    batches = (pd.DataFrame({"text": texts[i:i + 50], "lang": "en"}) for i in range(0, len(texts), 50))
+    tracemalloc.start()
+    try:
+        for _ in co._suffix_rows(10, 3, np.zeros(0, np.uint64))(batches):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 330_000_000
+    finally:
+        tracemalloc.stop()

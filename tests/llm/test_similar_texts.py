@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
+from ticketyard.llm import similar_texts
 from ticketyard.llm.similar_texts import one_of_each_group, signatures, similar_text_groups
 
 from .conftest import ODD_TEXTS
@@ -67,3 +70,15 @@ def test_similar_sets_that_fill_one_part_share_a_signature():
             larger = r.integers(0, 1 << 34, size + size // 3, dtype=np.uint64)  # the upper bits, all 0, choose the part
             keys, of = signatures(np.concatenate([larger[:size], larger]), np.array([size, len(larger)]))
             assert len(np.intersect1d(keys[of == 0], keys[of == 1])), size
+
+
+def test_a_task_holds_few_signatures_at_a_time():
+    texts = [" ".join(f"w{(i * j) % 9973}" for j in range(1, 2001)) for i in range(1, 1101)]
+    batches = (pd.DataFrame({"doc_id": range(i, i + 50), "text": texts[i:i + 50]}) for i in range(0, len(texts), 50))
+    tracemalloc.start()
+    try:
+        for _ in similar_texts._signature_rows(10)(batches):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()

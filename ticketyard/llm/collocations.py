@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.keys import materialise
+from ..session import small_batches
 from .shingles import BYTES_AT_ONCE, mix, run_hashes
 
 UNKNOWN = "und"
@@ -38,7 +39,7 @@ REPORTED = 2000
 #: Share of all words from which a pair is routed apart. At most twice its inverse are sent to the tasks.
 HEAVY_SHARE = 1e-4
 #: Words that a task gathers before it passes their suffixes on, and suffixes per bucket, on average.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 700_000
 BUCKET_SUFFIXES = 1_000_000
 
 _SPACE, _BREAK = 1, 2
@@ -243,8 +244,9 @@ def phrase_counts(documents: DataFrame, longest: int, least: int, text: str, lan
     spark = documents.sparkSession
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
     texts = documents.select(language.alias("lang"), F.col(text).alias("text"))
-    counted = materialise(texts.mapInPandas(_count_words, "lang string, word string, hash long, n long")
-                          .groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "words")
+    with small_batches(spark):
+        counted = materialise(texts.mapInPandas(_count_words, "lang string, word string, hash long, n long")
+                              .groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "words")
     words = counted.filter("word IS NOT NULL")
     total = words.agg(F.sum("n")).first()[0] or 0
     buckets = total // BUCKET_SUFFIXES + 1
@@ -262,7 +264,8 @@ def phrase_counts(documents: DataFrame, longest: int, least: int, text: str, lan
     phrases = (texts.mapInPandas(_suffix_rows(buckets, longest, heavy), "bucket long, words binary, number binary")
                .groupBy("bucket").applyInPandas(count, "phrase array<long>, f long"))
     single = words.filter(F.col("n") >= least).select(F.array("hash").alias("phrase"), F.col("n").alias("f"))
-    return words, materialise(phrases.unionByName(single), "phrases")
+    with small_batches(spark):
+        return words, materialise(phrases.unionByName(single), "phrases")
 
 
 def _weakest_cut(phrases: DataFrame, counts: DataFrame) -> DataFrame:

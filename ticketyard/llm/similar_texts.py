@@ -25,7 +25,6 @@ text; only blocks with pairs left over pass on more of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -34,31 +33,18 @@ from pyspark.sql import functions as F
 
 from ..operators.components import component_labels
 from ..operators.keys import materialise
+from ..session import small_batches
 from .shingles import mix, shingle_sets
 
 PIECES = 3
 PART_LOAD = 5.5
 #: Signatures that a task gathers before it passes them on, and those of one bucket, on average.
-SIGNATURES_AT_ONCE = 1_000_000
+SIGNATURES_AT_ONCE = 400_000
 BUCKET_SIGNATURES = 300_000
 #: Texts compared with each other at a time, and how many of its nearest each passes on by the end of each turn.
 BLOCK = 1000
 NEAREST = (2, 30, BLOCK)
 SKETCH_BITS = (64, 32768)
-#: Texts and sets pass between Spark and Python in batches of about this size. A larger value is handed over alone.
-BATCH_BYTES = 8 << 20
-
-
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Bound what a task holds outside the heap, whose default is eight times as much; jobs must end within."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, BATCH_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def _level_signatures(made: np.ndarray, owner: np.ndarray, parts: np.ndarray,
@@ -290,7 +276,7 @@ def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:first + len(sizes)], "n_shingles": sizes,
                                     "sketch": [parity_sketch(made[a:b]) for a, b in zip(ends - sizes, ends)],
                                     **{f"h{i}": (t[ends] - t[ends - sizes]).view(np.int64) for i, t in enumerate(total)}})
-    with _small_batches(spark):
+    with small_batches(spark):
         described_docs = materialise(docs.mapInPandas(
             described, "doc_id long, n_shingles long, sketch binary, h0 long, h1 long"), "sets")
         equal = described_docs.filter("n_shingles > 0").groupBy("h0", "h1", "n_shingles").agg(F.min("doc_id").alias("a"))
