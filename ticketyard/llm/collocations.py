@@ -39,7 +39,7 @@ REPORTED = 2000
 #: Share of all words from which a pair is routed apart. At most twice its inverse are sent to the tasks.
 HEAVY_SHARE = 1e-4
 #: Words that a task gathers before it passes their suffixes on, and suffixes per bucket, on average.
-WORDS_AT_ONCE = 700_000
+WORDS_AT_ONCE = 250_000
 BUCKET_SUFFIXES = 1_000_000
 
 _SPACE, _BREAK = 1, 2
