@@ -71,3 +71,14 @@ def test_cleaning_reports_rows_before_and_after(spark, small_dir, caplog):
         clean = jobs.clean_bronze(spark, small_dir).count()
     raw = spark.read.parquet(f"{small_dir}/ticket_rows.parquet").count()
     assert f"cleaning: {raw} rows before, {clean} after" in caplog.messages
+
+
+def test_reports_and_star_store_no_layers_they_do_not_need(spark, small_dir, tmp_path):
+    for name in ("ticket_rows", "ticket_rows_next"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    build = WarehouseBuild(spark, str(tmp_path))
+    stored = build.warehouse("layers")
+    assert jobs.restated_tickets(spark, str(tmp_path)).count() == jobs.restated_tickets(spark, small_dir).count()
+    assert not stored.exists("silver_first")
+    assert build.silver("first").count() == build.clean("first").count()
+    assert stored.exists("silver_first") and not stored.exists("bronze_first")

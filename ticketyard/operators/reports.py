@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, is_weekend, money, money_sum, ticket_sum, week_of_month
+from ..functions.columns import MONEY, is_weekend, money, money_sum, row_digest, ticket_sum, week_of_month
 from ..schema import NO_DISCOUNT, RAW_COLUMNS
 from .ordered import running_sum_by, session_starts
 
@@ -197,11 +197,14 @@ def restated_tickets(first_clean: DataFrame, second_clean: DataFrame,
 
     Both exports are reduced to distinct full rows in one aggregate (a row in
     both gets both flags), then grouped per ticket number; no join is needed.
+    Digests stand for the rows, so that whole rows are not shuffled.
     """
-    flagged = (first_clean.select(*columns, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-               .unionByName(second_clean.select(*columns, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+    row = row_digest(columns, ["total_paid"]).alias("_row")
+    flagged = (first_clean.select("attendee_id", "total_paid", row, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+               .unionByName(second_clean.select("attendee_id", "total_paid", row, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
                .filter(F.col("attendee_id").isNotNull())
-               .groupBy(*columns).agg(F.max("_a").alias("_a"), F.max("_b").alias("_b")))
+               .groupBy("attendee_id", "_row").agg(F.max("total_paid").alias("total_paid"), F.max("_a").alias("_a"),
+                                                   F.max("_b").alias("_b")))
     in_a, in_b = F.col("_a") == 1, F.col("_b") == 1
     per_ticket = flagged.groupBy("attendee_id").agg(
         F.count_if(in_a).cast("bigint").alias("first_rows"), F.count_if(in_b).cast("bigint").alias("second_rows"),
