@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import component_labels
+from .keys import assign_keys
 
 
 def normalise_email(c: str) -> F.Column:
@@ -30,9 +31,19 @@ def email_nodes(clean: DataFrame) -> DataFrame:
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label): label = the smallest node of the node's component."""
-    linked = component_labels(edges, "a", "b", "identity")
-    return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    """(node, label): label = the smallest node of the node's component.
+
+    Nodes are distinct. They are numbered in their order, so the links are followed on numbers, not on whole addresses.
+    """
+    numbered = assign_keys(nodes.select("node"), "_id", ["node"])
+    ends = edges.select("a", "b")
+    for end in ("a", "b"):
+        ends = ends.join(numbered.select(F.col("node").alias(end), F.col("_id").alias(f"_{end}")), end).drop(end)
+    linked = component_labels(ends, "_a", "_b", "identity").filter("node != label").select(
+        F.col("node").alias("_id"), F.col("label").alias("_first"))
+    first = numbered.select(F.col("_id").alias("_first"), F.col("node").alias("label"))
+    moved = linked.join(first, "_first").select("_id", "label")
+    return numbered.join(moved, "_id", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def identity_links(clean: DataFrame) -> DataFrame:
