@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..operators import facts as fx
 from ..operators.dimensions import (DIMENSIONS, STAMP, DimensionSpec, candidate_members, new_members,
                                     nulls_last_key, timestamp_literal)
+from ..operators.keys import materialise
 from ..operators.reports import buyer_sessions
 from ..plans.star import in_parallel, merge_fact_partitions, read_star
 from ..sources.warehouse import Warehouse
@@ -88,7 +89,8 @@ def sessions_for_buyers(wh: Warehouse, batch: DataFrame, batch_id: int, gap_minu
           .parquet(rows_path))
     stored = spark.read.parquet(rows_path).drop("_batch")
     touched = batch.select(F.col("buyer").alias("_b")).distinct()
-    rows = stored.join(touched, stored["buyer"].eqNullSafe(touched["_b"]), "left_semi")
+    # sessions read these rows several times over, so they are picked out once
+    rows = materialise(stored.join(touched, stored["buyer"].eqNullSafe(touched["_b"]), "left_semi"), "session-rows")
     fresh = buyer_sessions(rows, gap_minutes)
     if wh.exists("sessions"):
         current = wh.read("sessions")
