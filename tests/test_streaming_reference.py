@@ -67,3 +67,26 @@ def test_micro_batch_merges_end_as_one_merge_whatever_the_split(spark, small_dir
     for name in STREAM_DIMENSIONS:
         drop = [DIMENSIONS[name].key, "last_updated_on"]
         assert natural(merged[name], drop) == natural(complete[name], drop), name
+
+
+def test_many_waiting_files_are_taken_in_few_micro_batches(spark, small_dir, tmp_path):
+    from ticketyard.plans.layers import WarehouseBuild
+    for name in ("ticket_rows", "ticket_rows_next"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same(streaming.stream_buyer_sessions(spark, str(tmp_path)), duck(small_dir), REFERENCE_SQL["stream_buyer_sessions"])
+    sessions = WarehouseBuild(spark, str(tmp_path)).state("stream-buyer-sessions")
+    assert len(sessions.versions.numbers("sessions")) <= 2
+
+
+def test_dedupe_keeps_a_digest_of_each_row_in_its_state(spark, small_dir):
+    from ticketyard.plans.layers import WarehouseBuild
+    streaming.stream_dedupe_tickets(spark, small_dir)
+    checkpoint = WarehouseBuild(spark, small_dir).state("stream-dedupe").path("_checkpoint")
+    assert spark.read.format("statestore").load(checkpoint).select("key.*").columns == ["_row"]
+
+
+def test_digests_tell_rows_apart_as_distinct_does(spark):
+    from ticketyard.functions.columns import row_digest
+    rows = spark.createDataFrame([("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("", "ab", 0.0), (None, "ab", 0.0), ("-", "ab", 0.0),
+                                  ("1:a", None, None), ("1:a", None, None), ("a", "b", float("nan"))], "x string, y string, z double")
+    assert rows.select(row_digest(["x", "y", "z"], ["z"])).distinct().count() == rows.distinct().count() == 7

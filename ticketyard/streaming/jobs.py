@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, money
+from ..functions.columns import MONEY, money, row_digest
 from ..operators import cleaning as cl
 from ..operators import facts as fx
 from ..operators import quality as qa
@@ -40,10 +40,14 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each distinct full row of both exports once; replays and repeats are dropped by keyed state."""
+    """Pass each distinct full row of both exports once; replays and repeats are dropped by keyed state.
+
+    The state holds a digest of every row that has passed, not the row.
+    """
     ss.use_disk_state(spark)
     wh = _warehouse(spark, data_dir, "dedupe")
-    rows = ss.export_stream(spark, data_dir, [FIRST_EXPORT, LATER_EXPORT]).dropDuplicates(RAW_COLUMNS)
+    rows = ss.export_stream(spark, data_dir, [FIRST_EXPORT, LATER_EXPORT])
+    rows = rows.withColumn("_row", row_digest(RAW_COLUMNS, ["total_paid"])).dropDuplicates(["_row"]).drop("_row")
     ss.run_to_completion(rows.writeStream.format("parquet").outputMode("append")
                          .option("checkpointLocation", wh.path("_checkpoint"))
                          .option("path", wh.path("distinct_rows")))
