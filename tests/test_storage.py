@@ -8,8 +8,12 @@ import sys
 
 from pyspark.sql import functions as F
 
+from ticketyard.functions.columns import calendar_columns
+from ticketyard.operators.dimensions import DIM_DATE, unseen
 from ticketyard.plans import jobs, star
 from ticketyard.plans.layers import WarehouseBuild, forget_builds
+from ticketyard.session import prepare_session
+from ticketyard.sources.warehouse import Warehouse
 from ticketyard.streaming import jobs as streaming
 
 SIDE_BY_SIDE = """
@@ -69,3 +73,14 @@ def test_a_very_long_quoted_field_counts_as_one(spark):
     from ticketyard.sources.csv_export import field_count
     row = spark.range(1).select(field_count(F.concat(F.lit('a,"'), F.repeat(F.lit("x,"), 50_000), F.lit('""q",b'))))
     assert row.first()[0] == 3
+
+
+def test_a_dimension_of_many_date_members_is_not_broadcast(spark, tmp_path):
+    wh = Warehouse(prepare_session(spark), str(tmp_path), "many_members")
+    dates = spark.range(0, 2_000_000, 1, 4).select(
+        F.col("id").alias("date_id"), F.timestamp_seconds(F.col("id") + 1_760_000_000).alias("order_date"))
+    attributes = calendar_columns(F.col("order_date"))
+    stored = wh.overwrite("dim_date", dates.select("*", *[attributes[a].alias(a) for a in DIM_DATE.attributes]))
+    found = unseen(spark.range(5).select(F.timestamp_seconds("id").alias("order_date")), stored, DIM_DATE)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "BuildRight" not in plan
