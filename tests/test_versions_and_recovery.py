@@ -81,8 +81,8 @@ def test_recovered_sales_are_merged_once_and_leave_the_quarantine(spark, small_d
 def test_unlocated_sales_are_recovered_before_any_layer_is_built(spark, small_dir, tmp_path):
     for name in ("ticket_rows", "ticket_rows_next"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
-    assert sorted(map(tuple, jobs.recover_unlocated_sales(spark, str(tmp_path)).collect())) == sorted(
-        map(tuple, jobs.recover_unlocated_sales(spark, small_dir).collect()))
+    assert sorted(map(repr, jobs.recover_unlocated_sales(spark, str(tmp_path)).collect())) == sorted(
+        map(repr, jobs.recover_unlocated_sales(spark, small_dir).collect()))
 
 
 def test_pseudonyms_are_keyed_hashes_and_hide_the_secret(spark, small_dir, tmp_path):
