@@ -82,3 +82,23 @@ def test_a_task_holds_few_signatures_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 60_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_a_passage_that_many_texts_share_brings_none_of_them_together():
+    r = np.random.default_rng(6)
+    passage = np.sort(r.integers(0, 1 << 62, 60, dtype=np.uint64))
+    sets = [np.sort(np.concatenate([passage, r.integers(0, 1 << 63, 40, dtype=np.uint64)])) for _ in range(50)]
+    common = passage, np.full(len(passage), 9, np.uint8)
+    keys, of = signatures(np.concatenate(sets), np.full(50, 100), common)
+    assert len(np.unique(keys)) == len(keys) == 50 * 26
+
+
+def test_similar_sets_share_a_signature_whichever_shingles_are_common():
+    r = np.random.default_rng(7)
+    for size in range(1, 80):
+        larger = np.sort(r.integers(0, 1 << 63, size + size // 3, dtype=np.uint64))
+        smaller = np.sort(r.choice(larger, size, replace=False))
+        known = np.sort(r.choice(larger, len(larger) // 2, replace=False))
+        keys, of = signatures(np.concatenate([smaller, larger]), np.array([size, len(larger)]),
+                              (known, r.integers(1, 99, len(known)).astype(np.uint8)))
+        assert len(np.intersect1d(keys[of == 0], keys[of == 1])), size

@@ -1,17 +1,12 @@
-"""Near-duplicate texts: an exact self-join on the Jaccard similarity of word shingles, by PartEnum signatures.
+"""Near-duplicate texts: an exact self-join on the Jaccard similarity of word shingles, by the rarest shingles of each.
 
 Two texts link when their shingle sets have a Jaccard similarity of at least
-3/4. Sets that similar differ in at most (|A| + |B|) / 7 shingles. Texts are
-compared within bands of similar set size. A band splits the domain of all
-shingles into parts, about one per five shingles of its largest sets, and each
-part into three pieces. For every part a set has three signatures: its
-shingles there without those of one piece. If two sets differ by at most one
-shingle in a part, one of these signatures is equal. If in a band either of
-two similar sets has more parts in which each signature holds something than
-half the largest difference to any partner there, the two must meet that way,
-since the differences cannot reach two in all of these parts. The few sets
-with fewer such parts in a band they sign in also use single shingles as
-signatures. Two such sets meet by a shingle they share, so no pair is lost.
+3/4. Each set then has at least 3/4 of its shingles in common with the other.
+So if all shingles stand in one order, the first quarter of each set, and one
+more, holds a shingle of the other's. These are its signatures. The order
+starts with rare shingles, so a passage that very many texts share brings no
+texts together unless they have little else. Any order finds every pair,
+which is why it is enough to count shingles in a part of the texts.
 
 Texts that share a signature are first compared with the first of them only,
 and what is verified is joined into groups. Texts that met the same first one
@@ -28,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,61 +32,49 @@ from ..operators.keys import materialise
 from ..session import small_batches
 from .shingles import mix, shingle_sets
 
-PIECES = 3
-PART_LOAD = 5.5
+#: One text in so many is searched for common shingles; a shingle is common if so many of these texts have it.
+SAMPLED = 32
+COMMON = 3
+MOST_COMMON = 1_000_000
+NONE_COMMON = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
 #: Signatures that a task gathers before it passes them on, and those of one bucket, on average.
 SIGNATURES_AT_ONCE = 400_000
 BUCKET_SIGNATURES = 300_000
 #: Texts compared with each other at a time, and how many of its nearest each passes on by the end of each turn.
 BLOCK = 1000
-NEAREST = (2, 30, BLOCK)
+NEAREST = (8, BLOCK)
 SKETCH_BITS = (64, 32768)
 
 
-def _level_signatures(made: np.ndarray, owner: np.ndarray, parts: np.ndarray,
-                      level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures of sets at one band each, the set of each, and how many parts of a set have no empty signature."""
-    offset = np.cumsum(parts) - parts
-    part = (made >> np.uint64(34)) % parts[owner].astype(np.uint64)
-    cell = (offset[owner] + part.astype(np.int64)) * PIECES + (made & np.uint64(0xFFFF)).astype(np.int64) % PIECES
-    n = int(parts.sum()) * PIECES
-    count = np.bincount(cell, minlength=n).reshape(-1, PIECES)
-    # sums of 40-bit values stay exact as floats
-    sums = np.bincount(cell, weights=(mix(made) >> np.uint64(24)).astype(np.float64), minlength=n).reshape(-1, PIECES)
-    others = sums.sum(axis=1, keepdims=True) - sums
-    of = np.repeat(np.arange(len(parts)), parts)
-    place = (np.arange(len(of)) - offset[of])[:, None] * PIECES + np.arange(PIECES)
-    filled = count.sum(axis=1, keepdims=True) > count
-    key = others.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (
-        (place.astype(np.uint64) << np.uint64(8)) + level[of][:, None].astype(np.uint64))
-    full = np.bincount(of, weights=(count > 0).sum(axis=1) >= 2, minlength=len(parts))
-    return mix(key[filled]), np.repeat(of, filled.sum(axis=1)), full
-
-
-def signatures(made: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of a run of sets, and the set each belongs to."""
-    found, of = [], []
-    band = np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-    every = np.repeat(np.arange(len(sizes)), sizes)
-    # a partner may be larger by a third and so lie in the next band
-    reaches = (4 * sizes >= 3 * (2 << band)) & (sizes > 0)
-    unsure = np.zeros(len(sizes), dtype=bool)
-    for above, chosen in ((0, sizes > 0), (1, reaches)):
-        sets = np.flatnonzero(chosen)
-        if not len(sets):
-            continue
-        level = band[sets] + above
-        parts = np.ceil((2 << level) / PART_LOAD).astype(np.int64)
-        mine = chosen[every]
-        number = np.cumsum(chosen) - 1
-        keys, owner, full = _level_signatures(made[mine], number[every[mine]], parts, level)
-        found.append(keys)
-        of.append(sets[owner])
-        largest = np.minimum(4 * sizes[sets] // 3, (2 << level) - 1)  # partner that is compared at this band
-        unsure[sets] |= 2 * full <= (sizes[sets] + largest) // 7
-    found.append(made[unsure[every]])
-    of.append(every[unsure[every]])
-    return np.concatenate([*found, np.zeros(0, np.uint64)]), np.concatenate([*of, np.zeros(0, np.int64)])
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts share, ascending, and a rank of each that grows with their number of texts.
+
+    They are found in every 32nd text. This only decides which shingles become signatures, never which texts link.
+    """
+    @F.pandas_udf("array<long>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([made[a:b].view(np.int64) for _, made, sizes in shingle_sets(texts)
+                          for a, b in zip(np.cumsum(sizes) - sizes, np.cumsum(sizes))])
+    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select(F.explode(shingles("text")).alias("shingle"))
+    found = (some.groupBy("shingle").count().filter(F.col("count") >= COMMON)
+             .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toPandas())
+    made, count = found["shingle"].to_numpy(dtype=np.int64).view(np.uint64), found["count"].to_numpy(dtype=np.float64)
+    order = np.argsort(made)
+    return made[order], (4 * np.log2(np.maximum(count[order], 1))).astype(np.uint8)
+
+
+def signatures(made: np.ndarray, sizes: np.ndarray,
+               common: tuple[np.ndarray, np.ndarray] = NONE_COMMON) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a run of sets, just enough that similar sets share one, and the set each belongs to."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    known, rank = common
+    if len(known) and len(made):
+        at = np.minimum(np.searchsorted(known, made), len(known) - 1)
+        order = np.argsort(owner * 256 + np.where(known[at] == made, rank[at], 0), kind="stable")
+        made = made[order]
+    place = np.arange(len(made)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    chosen = place < (sizes - (3 * sizes + 3) // 4 + 1)[owner]
+    return made[chosen], owner[chosen]
 
 
 def parity_sketch(made: np.ndarray) -> bytes:
@@ -107,7 +91,7 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, n)) ^ np.bitwise_xor.reduce(y.reshape(-1, n))).sum())
 
 
-def _signature_rows(buckets: int):
+def _signature_rows(buckets: int, common: Broadcast | None = None):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, docs, seen, size = [], [], set(), 0
 
@@ -134,7 +118,7 @@ def _signature_rows(buckets: int):
                     if b > a and name not in seen:
                         seen.add(name)
                         alone[i] = True
-                key, of = signatures(made[np.repeat(alone, sizes)], sizes[alone])
+                key, of = signatures(made[np.repeat(alone, sizes)], sizes[alone], common.value if common else NONE_COMMON)
                 keys.append(key)
                 docs.append(ids[first:first + len(sizes)][alone][of])
                 size += len(key)
@@ -206,33 +190,37 @@ def _across(lo: int, hi: int):
     counted over all groups. A block with pairs left for later yields a row
     without ``b``, with the text that its members met first as ``a``.
     """
-    def near_pairs(block: pd.DataFrame) -> tuple[np.ndarray, bool]:
-        width = min(map(len, block["sketch"]))
-        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width), axis=0)
-                           for s in block["sketch"]]).view(np.uint64)
-        doc, label, n, side = (block[c].to_numpy() for c in ("doc", "label", "n", "side"))
-        mine, other = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
-        found, more = [], False
-        theirs, n_other, doc_other, label_other = folded[other], n[other], doc[other], label[other]
-        for i in mine:
-            apart = np.bitwise_count(theirs ^ folded[i]).sum(axis=1, dtype=np.int64)
-            near = np.flatnonzero((7 * apart <= n_other + n[i]) & (4 * n_other >= 3 * n[i]) & (4 * n[i] >= 3 * n_other)
-                                  & (doc_other != doc[i]))
-            if not len(near):
+    def near_pairs(docs, labels, sizes, sides, widths, sketches) -> tuple[np.ndarray, bool]:
+        found, more = [np.zeros((0, 2), dtype=np.int64)], False
+        # similar sets have sketches of one width, or one is twice as wide
+        for width in np.unique(widths):
+            part = np.flatnonzero((widths == width) | (widths == 2 * width))
+            doc, label, n, side = (values[part] for values in (docs, labels, sizes, sides))
+            if (label == label[0]).all():
                 continue
-            near = near[np.lexsort((doc_other[near], apart[near]))]
-            apart_groups = label_other[near] != label[i]
-            more |= bool(apart_groups[hi:].any())
-            chosen = doc_other[near[lo:hi][apart_groups[lo:hi]]]
-            found.append(np.stack([np.minimum(chosen, doc[i]), np.maximum(chosen, doc[i])], axis=1))
-        return np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64), more
+            narrow = widths[part] == width
+            folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0)
+                               for s in sketches[part]])
+            for i in np.flatnonzero(side <= 1):
+                other = np.flatnonzero((side >= 1) & (narrow | narrow[i]) & (4 * n >= 3 * n[i]) & (4 * n[i] >= 3 * n)
+                                       & (doc != doc[i]))
+                apart = np.bitwise_count(folded[other] ^ folded[i]).sum(axis=1, dtype=np.int64)
+                close = 7 * apart <= n[other] + n[i]
+                near = other[close][np.lexsort((doc[other][close], apart[close]))]
+                apart_groups = label[near] != label[i]
+                more |= bool(apart_groups[hi:].any())
+                chosen = doc[near[lo:hi][apart_groups[lo:hi]]]
+                found.append(np.stack([np.minimum(chosen, doc[i]), np.maximum(chosen, doc[i])], axis=1))
+        return np.concatenate(found), more
 
     def compare(blocks: pd.DataFrame) -> pd.DataFrame:
         found, unfinished = [np.zeros((0, 2), dtype=np.int64)], []
         blocks = blocks.sort_values(["met", "p", "q"], kind="stable")
         cuts = np.flatnonzero((np.diff(blocks[["met", "p", "q"]].to_numpy(), axis=0, prepend=-1) != 0).any(axis=1))
+        columns = [blocks[c].to_numpy() for c in ("doc", "label", "n", "side")]
+        columns += [blocks["sketch"].map(len).to_numpy(), blocks["sketch"].to_numpy()]
         for a, b in zip(cuts, [*cuts[1:], len(blocks)]):
-            pairs, more = near_pairs(blocks.iloc[a:b])
+            pairs, more = near_pairs(*[values[a:b] for values in columns])
             found.append(pairs)
             if more:
                 unfinished.append(blocks["met"].iloc[a])
@@ -283,10 +271,11 @@ def similar_text_groups(documents: DataFrame, key: str = "doc_id", text: str = "
         equal = (described_docs.join(equal, ["h0", "h1", "n_shingles"]).filter("doc_id != a")
                  .select("a", F.col("doc_id").alias("b")))
 
-        # about six signatures for ten shingles
+        # about one signature for four shingles
         shingles = described_docs.agg(F.sum("n_shingles")).first()[0] or 0
-        buckets = int(0.6 * shingles / BUCKET_SIGNATURES) + 1
-        met = materialise(docs.mapInPandas(_signature_rows(buckets), "bucket long, keys binary, docs binary")
+        buckets = int(0.25 * shingles / BUCKET_SIGNATURES) + 1
+        common = spark.sparkContext.broadcast(common_shingles(docs))
+        met = materialise(docs.mapInPandas(_signature_rows(buckets, common), "bucket long, keys binary, docs binary")
                           .groupBy("bucket").applyInPandas(_shared, "a long, b long").distinct(), "met")
         links = materialise(_link_test(met, described_docs, docs).unionByName(equal), "links")
         labels = component_labels(links, "a", "b", "similar")
