@@ -44,6 +44,7 @@ BUCKET_SIGNATURES = 300_000
 BLOCK = 1000
 NEAREST = (8, BLOCK)
 SKETCH_BITS = (64, 32768)
+SLOTS = 1 << 20
 
 
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +179,10 @@ def _link_test(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataF
         (4 * F.col("n_a") >= 3 * F.col("n_b")) & (4 * F.col("n_b") >= 3 * F.col("n_a")))
     possible = materialise(possible.filter(may_link("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b"), "possible")
     ends = possible.select(F.col("a").alias("doc")).unionByName(possible.select(F.col("b").alias("doc"))).distinct()
-    sets = materialise(docs.join(ends, F.col("doc_id") == F.col("doc"), "left_semi")
+    # most texts are in no pair; few of them get past the slots, so few are shuffled
+    slots = F.broadcast(ends.select(F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("_slot")).distinct())
+    asked = docs.join(slots, F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("_slot"), "left_semi")
+    sets = materialise(asked.join(ends, F.col("doc_id") == F.col("doc"), "left_semi")
                        .mapInPandas(_full_sets, "doc long, shingles binary"), "shingles")
     return joined(possible, sets, "shingles").filter(link("shingles_a", "shingles_b")).select("a", "b")
 
