@@ -6,7 +6,8 @@ import random
 import numpy as np
 
 from ticketyard.llm import repeated_text
-from ticketyard.llm.repeated_text import LENGTH, repeats_removed, without_repeated_passages
+from ticketyard.llm.repeated_text import LENGTH, repeats_removed, without_repeated_passages, without_repeats
+from ticketyard.session import BATCH_BYTES
 
 from .conftest import ODD_TEXTS
 
@@ -97,3 +98,11 @@ def test_a_text_longer_than_a_stretch(monkeypatch):
     assert set(place[number == 1].tolist()) == whole
     for i, length in ((1, len(text)), (2, 60)):
         assert sum((end - begin - LENGTH + 1)[number == i]) == length - LENGTH + 1
+
+
+def test_texts_reach_tasks_in_small_batches(spark, monkeypatch):
+    seen, stored = set(), repeated_text.materialise
+    monkeypatch.setattr(repeated_text, "materialise", lambda df, label: seen.add(
+        int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").rstrip("b"))) or stored(df, label))
+    without_repeats(spark.createDataFrame([(1, "a passage " * 9), (2, "a passage " * 9)], "doc_id long, text string"))
+    assert seen == {BATCH_BYTES}
